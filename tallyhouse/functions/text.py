@@ -57,7 +57,8 @@ def transform_names(chain: str) -> list[str]:
 def apply_transforms(text: Column, chain: str) -> Column:
     """Apply a chain of transforms from left to right."""
     for name in transform_names(chain):
-        text = TRANSFORMS[name](text)
+        # Spark would shorten lower(upper(x)) to lower(x), which differs for "ß". The substr prevents that.
+        text = TRANSFORMS[name](F.substr(text, F.lit(1)))
     return text
 
 

@@ -25,7 +25,7 @@ from tallyhouse.quality.keys import require_parents
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.runtime.threads import together
 from tallyhouse.schema.evaluation import NOT_APPLICABLE, UNKNOWN_NUMBER
-from tallyhouse.sources.csv_text import read_cells
+from tallyhouse.sources.csv_text import name_empty_headers, read_cells
 from tallyhouse.sources.files import matching
 from tallyhouse.warehouse import Warehouse
 from tallyhouse.warehouse.changes import constants
@@ -60,14 +60,15 @@ def import_results(
             read_cells(results.select("path", "content"), skip_repeated_headers=True).materialized,
             lambda: _register_files(Context(tx, profile, when), results),
         )
-        headers = pick(cells.rows, "path", "column_no", name="column_name", description=F.lit(NOT_APPLICABLE))
+        named = name_empty_headers(cells.rows)
+        headers = pick(named, "path", "column_no", name="column_name", description=F.lit(NOT_APPLICABLE))
         metrics, _ = together(
             tx.spark,
             lambda: direct_metrics(tx, headers.distinct(), ["path", "column_no"]),
             lambda: tx.set_aside("unreadable", cells.unreadable.join(observations, "path", "left_semi")),
         )
         measures = (
-            cells.rows.withColumnRenamed("column_name", "metric_name")
+            named.withColumnRenamed("column_name", "metric_name")
             .join(pick(metrics, metric_name="name", metric_id="id"), "metric_name")
             .join(observations, "path")
             .withColumn("value", or_placeholder("value"))

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import LoadError
 from tallyhouse.operators.frames import pick
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.runtime.literals import collect_metadata
-from tallyhouse.runtime.scratch import write_report, write_table
+from tallyhouse.runtime.scratch import scratch_folder, write_report, write_table
 from tallyhouse.runtime.threads import together
 from tallyhouse.sources.configs import RunConfigs
 from tallyhouse.warehouse import Transaction, Warehouse
@@ -71,19 +70,28 @@ def write_wide_configs(configs: RunConfigs, folder: str) -> DataFrame:
         name: _COLUMN_TYPES[kinds[0]] if len(kinds) == 1 else "string"
         for name, kinds in sorted(collect_metadata(types, "config columns"))
     }
-    if len({name.lower() for name in ("run_id", *columns)}) <= len(columns):
-        raise LoadError("two config keys differ only in case and cannot both be columns")
-
     by_run = (
         leaves.groupBy("run_id", "name")
         .agg(F.max(_leaf_text()).alias("text"))
         .groupBy("run_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("name", "text"))).alias("leaves"))
     )
+    runs = configs.runs().join(by_run, "run_id", "left")
+    if len({name.lower() for name in columns}) < len(columns):
+        runs = _in_case_sensitive_session(runs)
     cells = [F.col("leaves")[name].cast(data_type).alias(name) for name, data_type in columns.items()]
-    write_table(configs.runs().join(by_run, "run_id", "left").select("run_id", *cells), f"{folder}/configs")
+    write_table(runs.select("run_id", *cells), f"{folder}/configs")
 
     return leaves.groupBy(F.col("name").alias("column_name")).agg(
         F.count("*").alias("filled_runs"),
         F.count_distinct(F.struct("leaf_type", "value_text", "value_num")).alias("distinct_values"),
     )
+
+
+def _in_case_sensitive_session(rows: DataFrame) -> DataFrame:
+    """The same rows in a session of their own, in which columns may differ in case alone."""
+    path = scratch_folder(rows.sparkSession, "step")
+    write_table(rows, path)
+    session = rows.sparkSession.newSession()
+    session.conf.set("spark.sql.caseSensitive", True)
+    return session.read.schema(rows.schema).parquet(path)

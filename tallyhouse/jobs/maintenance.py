@@ -78,7 +78,7 @@ def link_measured_models(warehouse: Warehouse) -> DataFrame:
             .select("left_id", "right_id")
             .distinct()
         )
-        stored = tx["evaluates_eval"]
+        stored = tx["evaluates_eval"].distinct()
         added = add_absent(tx, "evaluates_eval", measured).rows
     return union_all(
         pick(links, eval_id="left_id", element_id="right_id", added=F.lit(links is added))

@@ -11,7 +11,7 @@ from tallyhouse.operators.frames import pick, with_computed
 from tallyhouse.operators.reshape import melt
 from tallyhouse.runtime.literals import collect_metadata, literal
 from tallyhouse.schema import Table
-from tallyhouse.sources.csv_text import header_position, with_columns, with_header, with_records
+from tallyhouse.sources.csv_text import header_position, name_empty_headers, with_columns, with_header, with_records
 from tallyhouse.sources.staging import staged_headers, staged_name
 
 # Numeric columns with these names describe a slice of the results and are no metrics.
@@ -38,7 +38,7 @@ def profile_columns(files: DataFrame) -> DataFrame:
     data_type = data_type.otherwise("text")
     normal_name = normalize_header(F.col("column_name"))
     return pick(
-        counts,
+        name_empty_headers(counts),
         "path",
         "column_no",
         "column_name",

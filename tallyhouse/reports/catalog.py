@@ -48,6 +48,7 @@ def category_summary(tables: Tables) -> DataFrame:
     )
     return (
         pick(tables["metriccategory_metric"], metric_id="left_id", category_id="right_id")
+        .distinct()
         .join(names(tables, "metriccategory", "category_id", "category_name"), "category_id")
         .join(names(tables, "metric", "metric_id", "metric_name"), "metric_id")
         .join(summary, "metric_id")

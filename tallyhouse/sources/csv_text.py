@@ -213,17 +213,19 @@ def _value(field: Field, position: Column) -> Column:
 def with_columns(records: DataFrame, skip_repeated_headers: bool = False) -> DataFrame:
     """Turn the rows of :func:`with_records` into one per header column.
 
-    Adds ``column_no`` (from 1), ``column_name`` (``Unnamed: <column_no - 1>`` for an empty header)
-    and the ``value``, which is null unless the record is well-formed.
+    Adds ``column_no`` (from 1), the header as ``column_name``, and the ``value``, which is null
+    unless the record is well-formed.
     """
-    index, name = F.col("_index"), F.col("_name")
-    columns = records.select("*", F.posexplode("header").alias("_index", "_name"))
+    index = F.col("column_no")
+    columns = records.select("*", F.posexplode("header").alias("column_no", "column_name"))
     if skip_repeated_headers:
-        columns = columns.where(F.array_position("header", name) == index + 1)
+        columns = columns.where(F.array_position("header", F.col("column_name")) == index + 1)
     return columns.withColumns(
-        {
-            "column_no": index.cast("bigint") + 1,
-            "column_name": F.when(name == "", F.concat(F.lit("Unnamed: "), index)).otherwise(name),
-            "value": F.when(F.col("well_formed"), F.get("cells", index)),
-        }
-    ).drop("_index", "_name")
+        {"column_no": index.cast("bigint") + 1, "value": F.when(F.col("well_formed"), F.get("cells", index))}
+    )
+
+
+def name_empty_headers(columns: DataFrame) -> DataFrame:
+    """Call a column without a header ``Unnamed: <column_no - 1>``, as pandas does."""
+    unnamed = F.concat(F.lit("Unnamed: "), F.col("column_no") - 1)
+    return columns.withColumn("column_name", F.coalesce(F.nullif("column_name", F.lit("")), unnamed))

@@ -3,29 +3,46 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.schema import EVALUATION
+from tallyhouse.schema import EVALUATION, Table
 from tallyhouse.warehouse.tables import Tables
 
 _STORED_ALONE = ("measure", "observation", "element", "metric")
 
 
 class Snapshot(Tables):
-    """The four main tables are stored as ``wh_<name>``. The other entities are stacked in
-    ``wh_entity`` and the links in ``wh_bridge``, where ``table_name`` tells them apart.
+    """The warehouse as exported to ``folder``.
+
+    The four main tables are stored as ``wh_<name>``. The other entities are stacked in ``wh_entity``
+    and the links in ``wh_bridge``, where ``table_name`` tells them apart.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, EVALUATION)
         self.folder = folder
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         table = self.schema.table(name)
-        if name in _STORED_ALONE:
-            return self._read(name, table.ddl)
-        stacked = self._read("entity" if table.has_id else "bridge", f"table_name string, {table.ddl}")
-        return stacked.where(F.col("table_name") == name).drop("table_name")
+        rows = self._open(_stored_as(table))
+        return rows if name in _STORED_ALONE else rows.where(f"table_name = '{name}'").selectExpr(*table.columns)
+
+    def _open(self, stored: str) -> DataFrame:
+        """Each stored table is listed only once, however many tables are stacked in it."""
+        if stored not in self._opened:
+            path = f"{self.folder}/{stored}.parquet"
+            self._opened[stored] = self.spark.read.schema(stored_columns(stored)).parquet(path)
+        return self._opened[stored]
+
+
+def _stored_as(table: Table) -> str:
+    if table.name in _STORED_ALONE:
+        return f"wh_{table.name}"
+    return "wh_entity" if table.has_id else "wh_bridge"
+
 
-    def _read(self, name: str, columns: str) -> DataFrame:
-        return self.spark.read.schema(columns).parquet(f"{self.folder}/wh_{name}.parquet")
+def stored_columns(stored: str) -> str:
+    """The columns of one of the six stored tables, as DDL."""
+    tables = [table for table in EVALUATION.values() if _stored_as(table) == stored]
+    columns = dict.fromkeys(f"{each.name} {each.data_type}" for table in tables for each in table.attributes)
+    return ", ".join(columns if len(tables) == 1 else ["table_name string", *columns])

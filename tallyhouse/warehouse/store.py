@@ -19,7 +19,7 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +57,10 @@ class _VersionReader(Tables):
         self.folder = folder
         self.version = version
 
+    @cached_property
+    def _snapshot(self) -> Snapshot:
+        return Snapshot(self.spark, self.version.snapshot)
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
 
@@ -69,7 +73,7 @@ class _VersionReader(Tables):
         columns = self.schema.table(name).ddl + (f", {audit}" if audit else "")
         parts = self.version.tables.get(name, [])
         paths = [f"{self.folder}/{part}" for part in parts if part != _SNAPSHOT]
-        frames = [Snapshot(self.spark, self.version.snapshot)[name]] if _SNAPSHOT in parts else []
+        frames = [self._snapshot[name]] if _SNAPSHOT in parts else []
         if paths:
             frames.append(self.spark.read.schema(columns).parquet(*paths))
         elif audit or not frames:
