@@ -61,19 +61,23 @@ def link_responses(verdicts: DataFrame, responses: DataFrame, configs: RunConfig
     """
     test = [*TEMPLATE_KEY, "model"]
     prompt = ["run_id", "language", "model", "instance"]
-    tests = verdicts.select(*test).where(F.isnotnull("template")).distinct()
-    instances = fill_templates(tests, configs).select(*test, "instance").distinct()
+    tests = verdicts.where(F.isnotnull("template")).groupBy(*test).agg(F.min("row_no").alias("test_no"))
+    instances = fill_templates(tests, configs).select("test_no", *prompt).distinct()
     answers = responses.groupBy(*prompt).agg(
         F.count("*").alias("responses"), F.count_if(F.col("response").startswith("ERROR:")).alias("errors")
     )
-    per_test = instances.join(answers, prompt, "left").groupBy(*test).agg(
-        F.count("*").alias("instances"),
-        F.count("responses").alias("answered"),
-        F.sum("responses").alias("responses"),
-        F.sum("errors").alias("error_responses"),
+    per_test = (
+        instances.join(answers, prompt, "left")
+        .groupBy("test_no")
+        .agg(
+            F.count("*").alias("instances"),
+            F.count("responses").alias("answered"),
+            F.sum("responses").alias("responses"),
+            F.sum("errors").alias("error_responses"),
+        )
     )
-    counts = per_test.columns[len(test) :]
-    linked = join_summary(verdicts, per_test, test, nulls_match=True)
+    counts = per_test.columns[1:]
+    linked = join_summary(verdicts, tests.join(per_test, "test_no"), test, nulls_match=True)
     return linked.select("row_no", "evaluation", *counts).fillna(0, counts)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import SPACE, strip
+from tallyhouse.functions.text import SPACE
 
 DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 INTEGER = r"[+-]?+[0-9]++"
@@ -21,18 +21,19 @@ def finite(value: Column) -> Column:
     return nan_to_null(value + value * 0.0)
 
 
-def _stripped_if(text: Column | str, pattern: str) -> Column:
-    return F.when(F.rlike(text, F.lit(rf"\A{SPACE}*+{pattern}{SPACE}*+\z")), strip(text))
+def _extract(text: Column | str, regex: str) -> Column:
+    """The first group, or null without a match, where ``regexp_extract`` would give empty text."""
+    return F.get(F.regexp_extract_all(text, F.lit(regex), 1), 0)
 
 
 def to_number(text: Column | str) -> Column:
     """Text that, stripped, is a finite decimal with optional sign and exponent; otherwise null."""
-    return finite(_stripped_if(text, DECIMAL).cast("double"))
+    return finite(_extract(text, rf"\A{SPACE}*+({DECIMAL}){SPACE}*+\z").cast("double"))
 
 
 def to_integer(text: Column | str) -> Column:
     """Text that, stripped, is digits with an optional sign and fits 64 bits; otherwise null."""
-    return _stripped_if(text, INTEGER).try_cast("bigint")
+    return _extract(text, rf"\A{SPACE}*+({INTEGER}){SPACE}*+\z").try_cast("bigint")
 
 
 def leading_number(text: Column) -> Column:
@@ -40,10 +41,10 @@ def leading_number(text: Column) -> Column:
 
     This lenient reading turns placeholders into zeros, so reports use :func:`to_number` instead.
     """
-    prefix = F.regexp_extract(text, rf"\A\s*+({DECIMAL})", 1)
+    prefix = _extract(text, rf"\A\s*+({DECIMAL})")
     shorter = F.transform(F.sequence(F.length(prefix), F.lit(1)), lambda n: to_number(F.left(prefix, n)))
     before_overflow = F.get(F.array_compact(shorter), 0)
-    return F.when(prefix == "", 0.0).otherwise(F.coalesce(to_number(prefix), before_overflow))
+    return F.coalesce(finite(prefix.cast("double")), before_overflow, F.when(text.isNotNull(), 0.0))
 
 
 def share(part: Column | str, whole: Column | str) -> Column:

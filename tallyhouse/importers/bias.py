@@ -25,7 +25,7 @@ from tallyhouse.runtime.scratch import materialize
 from tallyhouse.runtime.threads import together
 from tallyhouse.schema.evaluation import NOT_AVAILABLE
 from tallyhouse.sources.configs import RunConfigs
-from tallyhouse.sources.csv_text import header_position, read_records, with_columns, with_header, with_records
+from tallyhouse.sources.csv_text import header_position, malformed_records, with_columns, with_header, with_records
 from tallyhouse.warehouse import Warehouse
 from tallyhouse.warehouse.changes import add_absent, constants, get_or_create, merge_into
 
@@ -115,7 +115,7 @@ def import_summaries(
                 slice_means(files), ["path", "slice", "column_no"], "id", after=tx.highest_id("measure")
             ).rows.withColumns(labels),
             lambda: Context(tx, profile, when),
-            lambda: tx.set_aside("unreadable", read_records(files, {}).unreadable),
+            lambda: tx.set_aside("unreadable", malformed_records(files)),
         )
         headers = pick(means, "path", "column_no", "description", name="metric_name")
         metrics, (datasets, observations) = together(

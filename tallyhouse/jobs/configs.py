@@ -34,7 +34,7 @@ def stage_configs(tx: Transaction, configs: RunConfigs) -> DataFrame:
         lambda: get_or_create(tx, "configuration", candidates, ["name"], ["name"]),
         configs.leaves,
         lambda: tx.highest_id("confparam"),
-        lambda: tx.set_aside("invalid_configs", configs.invalid()),
+        lambda: tx.set_aside("invalid_configs", configs.invalid(for_leaves=True)),
     )
     new_runs = pick(runs.where("created"), "description", run_id="name", conf_id="id")
     parameters = pick(leaves, "run_id", "name", param_type="leaf_type", value=_leaf_text()).join(new_runs, "run_id")
@@ -64,7 +64,9 @@ def write_wide_configs(configs: RunConfigs, folder: str) -> DataFrame:
     to ``<folder>/invalid_configs``.
     """
     spark = configs.files.sparkSession
-    leaves, _ = together(spark, configs.leaves, lambda: write_report(configs.invalid(), f"{folder}/invalid_configs"))
+    leaves, _ = together(
+        spark, configs.leaves, lambda: write_report(configs.invalid(for_leaves=True), f"{folder}/invalid_configs")
+    )
     types = leaves.groupBy("name").agg(F.collect_set("leaf_type"))
     columns = {
         name: _COLUMN_TYPES[kinds[0]] if len(kinds) == 1 else "string"

@@ -15,7 +15,7 @@ from tallyhouse.functions.text import strip
 from tallyhouse.jobs.guards import require_rows
 from tallyhouse.jobs.metric_columns import MetricColumns
 from tallyhouse.operators.frames import pick
-from tallyhouse.operators.numbering import number_rows
+from tallyhouse.operators.numbering import number_rows, spread_evenly
 from tallyhouse.operators.pairing import find_name_column, pair_tools
 from tallyhouse.plans import LoadResult, MappingSpec, Rows
 from tallyhouse.plans.loader import store_mapped
@@ -25,7 +25,7 @@ from tallyhouse.runtime.literals import literal_rows
 from tallyhouse.runtime.scratch import materialize, write_report, write_table
 from tallyhouse.runtime.threads import together
 from tallyhouse.schema.evaluation import NOT_AVAILABLE, UNKNOWN_NUMBER
-from tallyhouse.sources.csv_text import Field, read_cells
+from tallyhouse.sources.csv_text import Field, malformed_records, read_cells
 from tallyhouse.warehouse import Tables, Transaction, Warehouse
 
 PAIRINGS = ("by_name", "by_order")
@@ -82,7 +82,7 @@ def measure_observations(
             row_of_tool = pick(pairs.tools.where(F.isnotnull("row")), "tool_id", _row="row")
             paired = pick(tx["observation"], "tool_id", observation_id="id").join(row_of_tool, "tool_id")
             ordered = number_rows(paired.drop("tool_id"), ["observation_id"], "_position").rows
-            scored = ordered.join(results, ordered["_row"] == results[order_by])
+            scored = spread_evenly(ordered.join(results, ordered["_row"] == results[order_by]), "_position")
             measures = catalog.as_text_measures(scored, ["observation_id", "_position"]).withColumns(
                 {"id": catalog.measure_id(F.col("_position"), highest_id), "measurand_id": F.lit(measurand_id)}
             )
@@ -188,6 +188,6 @@ def melt_board_files(files: DataFrame, catalog: DataFrame, folder: str) -> DataF
     written, _ = together(
         files.sparkSession,
         lambda: write_table(scores, f"{folder}/scores"),
-        lambda: write_report(cells.unreadable, f"{folder}/unreadable"),
+        lambda: write_report(malformed_records(files), f"{folder}/unreadable"),
     )
     return written.rows

@@ -29,8 +29,9 @@ def write_summaries(files: DataFrame, folder: str) -> DataFrame:
         lambda: write_report(configs.invalid(), f"{folder}/invalid_configs"),
     )
 
-    # The cost lies in the number of files, not in their size, so every core gets its share of folders.
+    # The cost lies in the number of folders, not in their size, so every core gets a range of them.
     folders = {"run": "run_id", "lang": "language", "llm": "model"}
-    spread = pick(summaries, **columns, **folders).repartition(spark.sparkContext.defaultParallelism, *folders)
+    cores = spark.sparkContext.defaultParallelism
+    spread = pick(summaries, **columns, **folders).repartitionByRange(cores, *folders)
     write_csv(spread, f"{folder}/summaries", list(folders))
     return summaries

@@ -1,7 +1,8 @@
 """One row per key.
 
 These are aggregates rather than windows: each task reduces its own copies before the shuffle, so
-a key with a billion copies costs no more than any other. Null keys equal each other.
+a key with a billion copies costs no more than any other. Null keys equal each other. The
+``order_by`` columns must not be null.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_FIXED_WIDTH = {"boolean", "int", "bigint", "double", "timestamp_ntz"}
+
 
 def keep_first(rows: DataFrame, key: Sequence[str], order_by: Sequence[str], **also: Column) -> DataFrame:
     """The first row of each key, plus the aggregates ``also`` over all rows of that key."""
@@ -23,15 +26,17 @@ def keep_last(rows: DataFrame, key: Sequence[str], order_by: Sequence[str], **al
 
 
 def _keep(
-    choose: Callable[[Column, Column], Column],
+    choose: Callable[..., Column],
     rows: DataFrame,
     key: Sequence[str],
     order_by: Sequence[str],
     also: dict[str, Column],
 ) -> DataFrame:
-    others = [name for name in rows.columns if name not in key]
-    kept = rows.groupBy(*key).agg(
-        choose(F.struct(*others), F.struct(*order_by)).alias("_kept"),
-        *[aggregate.alias(name) for name, aggregate in also.items()],
-    )
+    others = {name: kind for name, kind in rows.dtypes if name not in key}
+    figures = [aggregate.alias(name) for name, aggregate in also.items()]
+    if others and len(order_by) == 1 and set(others.values()) <= _FIXED_WIDTH:
+        # Choosing column by column lets Spark aggregate in a hash table. A struct makes it sort.
+        chosen = [choose(name, order_by[0]).alias(name) for name in others]
+        return rows.groupBy(*key).agg(*chosen, *figures).select(*rows.columns, *also)
+    kept = rows.groupBy(*key).agg(choose(F.struct(*others), F.struct(*order_by)).alias("_kept"), *figures)
     return kept.select(*key, "_kept.*", *also).select(*rows.columns, *also)

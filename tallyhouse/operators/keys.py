@@ -42,3 +42,8 @@ def resolve_ids(
 def absent_rows(candidates: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The candidates whose key no stored row has."""
     return candidates.join(stored.select(*key), list(key), "left_anti")
+
+
+def rows_with_keys(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key occurs in ``wanted``. Null is a key like any other."""
+    return join_summary(stored, wanted.select(*key).distinct(), key, "left_semi", nulls_match=True)

@@ -77,19 +77,11 @@ def upsert(
     )
 
 
-def replace_by_key(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Merge into a table without ids: incoming rows, one per key, displace stored ones.
+def replace_by_key(stored: DataFrame, incoming: DataFrame, key: Sequence[str], version: str | None = None) -> DataFrame:
+    """Merge two tables that each hold a key once. Null is a key like any other.
 
-    Null is a key like any other.
+    Where both have a key, the incoming row wins, or with ``version`` the row with the higher one.
     """
-    untouched = join_summary(stored, incoming.select(*key), key, "left_anti", nulls_match=True)
-    return untouched.unionByName(incoming)
-
-
-def newer_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str], version: str) -> DataFrame:
-    """Per key, the incoming row with the highest ``version``, unless the stored one is as new."""
-    latest = materialize(keep_last(incoming, key, [version]))
-    current = pick(stored.join(latest, list(key), "left_semi"), *key, _stored_version=version)
-    compared = latest.join(current, list(key), "left")
-    is_newer = F.isnull("_stored_version") | (F.col(version) > F.col("_stored_version"))
-    return compared.where(is_newer).select(*incoming.columns)
+    if version:
+        return keep_last(stored.unionByName(incoming), key, [version])
+    return join_summary(stored, incoming.select(*key), key, "left_anti", nulls_match=True).unionByName(incoming)

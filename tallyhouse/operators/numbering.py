@@ -20,6 +20,7 @@ from tallyhouse.runtime.scratch import write_scratch
 
 # monotonically_increasing_id is the partition's number followed by this many bits of row number.
 _ROW_BITS = 33
+_BLOCK_BITS = 10
 
 
 @dataclass(frozen=True)
@@ -61,6 +62,16 @@ def _partition_sizes(rows: DataFrame, partition: Column, before: int) -> list[in
     return [sizes.get(index, 0) for index in range(before)]
 
 
+def spread_evenly(rows: DataFrame, position: str) -> DataFrame:
+    """Deal rows out to all tasks, in blocks of neighbouring positions, before each is multiplied.
+
+    Spark sizes tasks by the bytes that go in, which says little when every row becomes thirty.
+    """
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, F.shiftright(position, _BLOCK_BITS))
+
+
 def first_lines(rows: DataFrame, order_by: Sequence[str], lines: int, name: str = "line_no") -> DataFrame:
     """The first rows in ascending order, numbered from 1. No task holds more than ``lines`` rows."""
     top = rows.orderBy(*order_by).limit(lines)

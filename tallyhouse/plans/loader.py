@@ -14,7 +14,6 @@ from tallyhouse.errors import LoadError
 from tallyhouse.operators.conform import conform
 from tallyhouse.operators.dedupe import keep_last
 from tallyhouse.operators.frames import all_present
-from tallyhouse.operators.merge import INSERTED, UPDATED
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.plans.inputs import Source
 from tallyhouse.plans.mapping import Mapper
@@ -76,7 +75,10 @@ def load(warehouse: Warehouse, source: Source, spec: Mapping[str, Any], *, stric
                 f"{result.rejected} rejected rows, {result.unreadable} unreadable files or records and "
                 f"{result.unknown_keys} unknown keys; nothing was loaded into {checked.table.name}"
             )
-    log.info("%s: %d rows loaded, %d rejected", checked.table.name, result.loaded, result.rejected)
+    log.info(
+        "%s: %d rows inserted, %d updated, %d rejected",
+        *(checked.table.name, result.inserted, result.updated, result.rejected),
+    )
     return result
 
 
@@ -140,8 +142,8 @@ def _insert(tx: Transaction, accepted: DataFrame, spec: MappingSpec) -> tuple[Da
 
 def _upsert(tx: Transaction, accepted: DataFrame, spec: MappingSpec) -> tuple[DataFrame, int, int]:
     incoming = accepted.select("origin", *spec.columns)
-    written = merge_into(tx, spec.table.name, incoming, spec.key, ["origin"], spec.update)
-    return written.rows, written.figures[INSERTED], written.figures[UPDATED]
+    merged = merge_into(tx, spec.table.name, incoming, spec.key, ["origin"], spec.update)
+    return merged.rows, merged.inserted, merged.updated
 
 
 def _report_unknown_keys(tx: Transaction, accepted: DataFrame, spec: MappingSpec) -> int:

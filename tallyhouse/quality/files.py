@@ -17,6 +17,9 @@ from tallyhouse.sources.staging import staged_headers, staged_name
 # Numeric columns with these names describe a slice of the results and are no metrics.
 NON_METRIC_COLUMNS = ("language", "split", "subset", "run_id")
 
+# One bit for each kind of value that a column may hold.
+_INTEGER, _FRACTION, _BOOLEAN, _TEXT = 1, 2, 4, 8
+
 
 def profile_columns(files: DataFrame) -> DataFrame:
     """For each column of each CSV file: its normalized name, its type, and whether it is a metric.
@@ -24,18 +27,26 @@ def profile_columns(files: DataFrame) -> DataFrame:
     The type is the first of empty, integer, number, boolean and text that fits all its values.
     """
     value = F.col("value")
-    cells = with_columns(with_records(with_header(files)))
-    counts = cells.groupBy("path", "column_no", "column_name").agg(
-        F.count(value).alias("filled"),
-        F.count(to_integer(value)).alias("integer"),
-        F.count(to_number(value)).alias("number"),
-        F.count_if(value.rlike(r"(?i)\A(?:true|false)\z")).alias("boolean"),
+    kind = (
+        F.when(to_integer(value).isNotNull(), _INTEGER)
+        .when(to_number(value).isNotNull(), _FRACTION)
+        .when(value.rlike(r"(?i)\A(?:true|false)\z"), _BOOLEAN)
+        .when(value.isNotNull(), _TEXT)
+    )
+    counts = (
+        with_columns(with_records(with_header(files)))
+        .groupBy("path", "column_no", "column_name")
+        .agg(F.count(value).alias("filled"), F.bit_or(kind).alias("kinds"))
     )
 
-    data_type = F.when(F.col("filled") == 0, "empty")
-    for candidate in ("integer", "number", "boolean"):
-        data_type = data_type.when(F.col(candidate) == F.col("filled"), candidate)
-    data_type = data_type.otherwise("text")
+    kinds = F.col("kinds")
+    data_type = (
+        F.when(kinds.isNull(), "empty")
+        .when(kinds == _INTEGER, "integer")
+        .when(kinds.isin(_FRACTION, _INTEGER | _FRACTION), "number")
+        .when(kinds == _BOOLEAN, "boolean")
+        .otherwise("text")
+    )
     normal_name = normalize_header(F.col("column_name"))
     return pick(
         name_empty_headers(counts),

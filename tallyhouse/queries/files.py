@@ -15,7 +15,7 @@ from tallyhouse.runtime.scratch import write_report
 from tallyhouse.schema import EVALUATION
 from tallyhouse.sources.configs import RunConfigs
 from tallyhouse.sources.csv_files import write_csv
-from tallyhouse.sources.csv_text import name_empty_headers, read_cells, read_records
+from tallyhouse.sources.csv_text import malformed_records, name_empty_headers, read_cells
 from tallyhouse.sources.data_folder import DataFolder
 from tallyhouse.sources.run_tree import deliveries, extract_run_tree
 from tallyhouse.sources.staging import read_staging, write_staging
@@ -28,7 +28,7 @@ BOARD_FILES = "board/*.csv"
 def scan_csv_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read every CSV file cell by cell, whatever its header and delimiter. Malformed records are set aside."""
     files = DataFolder(spark, data_dir).result_files(ALL_CSV_FILES)
-    write_report(read_records(files, {}).unreadable, f"{output_folder(spark, out_dir)}/unreadable")
+    write_report(malformed_records(files), f"{output_folder(spark, out_dir)}/unreadable")
     return name_empty_headers(read_cells(files).rows)
 
 

@@ -38,9 +38,13 @@ class RunConfigs:
     def _checked(self) -> DataFrame:
         return with_computed(matching(self.files, CONFIG_FILES), "valid", is_json_object(F.col("content")))
 
-    def invalid(self) -> DataFrame:
-        """The config files that are cut off or otherwise broken."""
-        return self._checked().where("NOT valid").select("run_id", "path", "content")
+    def invalid(self, for_leaves: bool = False) -> DataFrame:
+        """The config files that are cut off or otherwise broken.
+
+        ``for_leaves`` adds those that give a key twice, which :meth:`leaves` cannot take apart.
+        """
+        repeats_a_key = F.lit(for_leaves) & F.try_parse_json("content").isNull()
+        return self._checked().where(~F.col("valid") | repeats_a_key).select("run_id", "path", "content")
 
     def runs(self) -> DataFrame:
         """``run_id`` and ``path`` of each valid config."""

@@ -97,10 +97,15 @@ def _unquote(field: Column) -> Column:
 
 
 def split_fields(line: Column, delimiter: Column) -> Column:
-    """The unquoted fields of one record."""
+    """The unquoted fields of one record. Most lines quote no field or all of them, and need only a split."""
+    inner, between = F.substring(line, 2, F.length(line) - 2), F.concat(F.lit('"'), delimiter, F.lit('"'))
+    all_quoted = line.startswith('"') & line.endswith('"') & ~F.replace(inner, between).contains('"')
     each_field = _by_delimiter(delimiter, lambda d: f"{d}((?:{_QUOTED})?+[^{d}]*+)")
-    quoted = F.transform(F.regexp_extract_all(F.concat(delimiter, line), each_field, 1), _unquote)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, delimiter))
+    return (
+        F.when(~line.contains('"'), F.split(line, delimiter))
+        .when(all_quoted, F.split(inner, between))
+        .otherwise(F.transform(F.regexp_extract_all(F.concat(delimiter, line), each_field, 1), _unquote))
+    )
 
 
 def null_if_missing(field: Column) -> Column:
@@ -110,7 +115,7 @@ def null_if_missing(field: Column) -> Column:
 def with_header(files: DataFrame) -> DataFrame:
     """Add each file's ``delimiter`` and its ``header``, which is an empty list for an empty file."""
     content, delimiter = F.col("content"), F.col("delimiter")
-    without_mark = F.when(content.startswith("﻿"), F.substr(content, F.lit(2))).otherwise(content)
+    without_mark = F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
     first_line = F.regexp_substr(content, _by_delimiter(delimiter, lambda d: rf"\A{_line_regex(d)}"))
     header = F.when(content == "", F.array()).otherwise(split_fields(F.col("header"), delimiter))
     prepared = (
@@ -121,26 +126,34 @@ def with_header(files: DataFrame) -> DataFrame:
     return with_computed(prepared, "header", header)
 
 
+def _with_lines(headed: DataFrame, only_if: Column | None = None) -> DataFrame:
+    each_record = _by_delimiter(
+        F.col("delimiter"), lambda d: rf"(?:\A{_line_regex(d)}|\G){_LINE_BREAKS}({_line_regex(d)})"
+    )
+    lines = F.regexp_extract_all("content", each_record, 1)
+    lines = lines if only_if is None else F.when(only_if, lines)
+    exploded = headed.select("*", F.posexplode_outer(lines).alias("record_no", "line"))
+    return exploded.drop("content").withColumn("record_no", F.col("record_no").cast("bigint") + 1)
+
+
 def with_records(headed: DataFrame, only_if: Column | None = None) -> DataFrame:
     """Turn the rows of :func:`with_header` into one per record.
 
     Adds ``record_no`` (from 1), the ``line``, its ``cells`` with missing values as null, and
     ``well_formed``. A file without records, or that fails ``only_if``, keeps one row of nulls.
     """
-    delimiter = F.col("delimiter")
-    each_record = _by_delimiter(
-        delimiter, lambda d: rf"(?:\A{_line_regex(d)}|\G){_LINE_BREAKS}({_line_regex(d)})"
-    )
-    lines = F.regexp_extract_all("content", each_record, 1)
-    lines = lines if only_if is None else F.when(only_if, lines)
-    records = headed.select("*", F.posexplode_outer(lines).alias("record_no", "line")).drop("content")
-    cells = F.transform(split_fields(F.col("line"), delimiter), null_if_missing)
-    return with_computed(records, "cells", cells).withColumns(
-        {
-            "record_no": F.col("record_no").cast("bigint") + 1,
-            "well_formed": F.array_size("cells") <= F.array_size("header"),
-        }
-    )
+    cells = F.transform(split_fields(F.col("line"), F.col("delimiter")), null_if_missing)
+    records = with_computed(_with_lines(headed, only_if), "cells", cells)
+    return records.withColumn("well_formed", F.array_size("cells") <= F.array_size("header"))
+
+
+def malformed_records(files: DataFrame) -> DataFrame:
+    """Just the malformed records, shaped like :attr:`Records.unreadable`, without splitting all the others."""
+    line, delimiter, width = F.col("line"), F.col("delimiter"), F.size("header")
+    delimiters = F.octet_length(line) - F.octet_length(F.replace(line, delimiter))
+    too_wide = F.when(delimiters >= width, F.size(split_fields(line, delimiter)) > width)
+    found = _with_lines(with_header(files)).where(too_wide)
+    return pick(found, "path", "record_no", problem=F.lit(MALFORMED), line="line")
 
 
 def header_position(header: Column, names: Sequence[str]) -> Column:

@@ -19,12 +19,15 @@ _WILDCARD_REGEX = {"*": "[^/]*", "**": "(?s:.*)", "#": "[0-9]+"}
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All UTF-8 files below ``folder``, with paths relative to it. Spark skips empty and hidden files."""
+    """All UTF-8 files below ``folder``, with paths relative to it, or a single file under its name.
+
+    Spark skips empty files and those whose name starts with a dot or an underscore.
+    """
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    root = Location(spark, folder).qualified()
+    below = F.substr("path", F.lit(len(Location(spark, folder).qualified()) + 2))
     return pick(
         found,
-        path=F.substr("path", F.lit(len(root) + 2)),
+        path=F.when(below == "", F.substring_index("path", "/", -1)).otherwise(below),
         arrived_at=F.convert_timezone(None, F.lit("UTC"), "modificationTime"),
         content=F.col("content").cast("string"),
     )

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.numbers import to_number
+from tallyhouse.operators.dedupe import keep_last
 from tallyhouse.operators.frames import all_present
-from tallyhouse.operators.merge import newer_rows
 from tallyhouse.runtime.threads import together
 from tallyhouse.schema import Attribute, Schema, Table
 from tallyhouse.schema.model import optional
@@ -37,7 +37,7 @@ def merge_batch(tx: Transaction, batch: DataFrame) -> None:
     keyed = all_present(RESULT_KEY)
 
     def merge() -> None:
-        newer = newer_rows(tx["current_result"], batch.where(keyed), RESULT_KEY, "row_no")
-        overwrite_keys(tx, "current_result", newer.withColumn("value_num", to_number("metric_value")))
+        latest = keep_last(batch.where(keyed), RESULT_KEY, ["row_no"])
+        overwrite_keys(tx, "current_result", latest.withColumn("value_num", to_number("metric_value")), "row_no")
 
     together(tx.spark, merge, lambda: add_absent(tx, "rejected_result", batch.where(~keyed)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -10,13 +11,23 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.conform import conform
 from tallyhouse.operators.frames import all_of
-from tallyhouse.operators.keys import absent_rows, resolve_ids
-from tallyhouse.operators.merge import INSERTED, UPDATED, replace_by_key, update_by_key, upsert
+from tallyhouse.operators.keys import absent_rows, resolve_ids, rows_with_keys
+from tallyhouse.operators.merge import INSERTED, KEPT, UPDATED, replace_by_key, update_by_key, upsert
 from tallyhouse.runtime.literals import literal_rows
 from tallyhouse.runtime.scratch import Written, write_scratch
+from tallyhouse.runtime.threads import together
 from tallyhouse.warehouse.store import Transaction
 
 
+@dataclass(frozen=True)
+class Merged:
+    """A whole table after an upsert, with each row's ``action``, and how many rows changed."""
+
+    rows: DataFrame
+    updated: int
+    inserted: int
+
+
 def constants(**values: Any) -> dict[str, Column]:
     """Constant columns, for attributes that are the same in every new row."""
     return {name: F.lit(value) for name, value in values.items()}
@@ -39,7 +50,8 @@ def ensure_row(
         tx.append(table, literal_rows(tx.spark, [row], tx.schema[table].ddl))
     elif refresh and any(found[name] != value for name, value in values.items()):
         change = literal_rows(tx.spark, [row], tx.schema[table].ddl).select("id", *values)
-        tx.replace(table, update_by_key(tx[table], change, ["id"]))
+        portion = tx.portion_with(table, lambda stored: stored.where(F.col("id") == found.id))
+        tx.replace(table, update_by_key(portion.rows, change, ["id"]), portion=portion)
     return row["id"]
 
 
@@ -65,25 +77,38 @@ def merge_into(
     update: Sequence[str],
     *,
     lowest_id_only: bool = False,
-) -> Written:
-    """Write the table with ``incoming`` upserted; see :func:`tallyhouse.operators.merge.upsert`.
+) -> Merged:
+    """Upsert ``incoming`` as :func:`tallyhouse.operators.merge.upsert` does.
 
-    The written rows tell their ``action``, and the figures count the ``updated`` and ``inserted``.
+    Only the files that hold one of its keys are rewritten.
     """
-    ids_after = tx.highest_id(table) if tx.schema[table].has_id and "id" not in incoming.columns else None
-    merged = upsert(
-        tx[table], incoming, key, order_by, update, ids_after=ids_after, lowest_id_only=lowest_id_only
+    generates_ids = tx.schema[table].has_id and "id" not in incoming.columns
+    portion, ids_after = together(
+        tx.spark,
+        lambda: tx.portion_with(table, lambda stored: rows_with_keys(stored, incoming, key)),
+        lambda: tx.highest_id(table) if generates_ids else None,
     )
+    merged = upsert(portion.rows, incoming, key, order_by, update, ids_after=ids_after, lowest_id_only=lowest_id_only)
     counts = {action: F.count_if(F.col("action") == action) for action in (UPDATED, INSERTED)}
-    return tx.replace(table, merged, ["action"], **counts)
+    written = tx.replace(table, merged, ["action"], portion, **counts)
+    untouched = portion.other_rows.withColumn("action", F.lit(KEPT))
+    return Merged(written.rows.unionByName(untouched), written.figures[UPDATED], written.figures[INSERTED])
 
 
-def overwrite_keys(tx: Transaction, table: str, rows: DataFrame) -> None:
-    """Store whole ``rows``, one per primary key, in place of any stored rows with their keys."""
-    declared = tx.schema[table]
-    changes = write_scratch(conform(rows, declared))
+def overwrite_keys(tx: Transaction, table: str, rows: DataFrame, version: str | None = None) -> None:
+    """Store whole ``rows``, one per primary key, in place of the stored rows with their keys.
+
+    With a ``version`` column, a stored row stays unless the incoming one is newer. Only the files
+    that hold one of the keys are rewritten.
+    """
+    key = tx.schema[table].primary_key
+    if not tx.has_table(table):
+        tx.append(table, rows)
+        return
+    changes = write_scratch(conform(rows, tx.schema[table]))
     if changes.count:
-        tx.replace(table, replace_by_key(tx[table], changes.rows, declared.primary_key))
+        portion = tx.portion_with(table, lambda stored: rows_with_keys(stored, changes.rows, key))
+        tx.replace(table, replace_by_key(portion.rows, changes.rows, key, version), portion=portion)
 
 
 def add_absent(tx: Transaction, table: str, rows: DataFrame, audit: Sequence[str] = ()) -> Written:

@@ -16,7 +16,7 @@ import copy
 import itertools
 import json
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import cached_property, partial
@@ -43,7 +43,7 @@ _SNAPSHOT = "<snapshot>"
 
 @dataclass
 class Version:
-    """The folders that make up each table, and each kind of set-aside rows, at one moment."""
+    """The folders and files that make up each table, and each kind of set-aside rows, at one moment."""
 
     number: int = 0
     snapshot: str | None = None
@@ -51,6 +51,20 @@ class Version:
     set_aside: dict[str, list[str]] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Portion:
+    """The ``rows`` in some of a table's files, and the rest of the table."""
+
+    rows: DataFrame
+    other_rows: DataFrame
+    other_files: list[str]
+
+
+def _part_of(file: str) -> str:
+    """A data file's path within its warehouse: the job's folder, the table's folder and its name."""
+    return "/".join(file.split("/")[-3:])
+
+
 class _VersionReader(Tables):
     def __init__(self, spark: SparkSession, folder: str, schema: Schema, version: Version):
         super().__init__(spark, schema)
@@ -70,8 +84,10 @@ class _VersionReader(Tables):
 
     def read(self, name: str, audit: str = "") -> DataFrame:
         """The table, plus any ``audit`` columns (given as DDL) that loads stored next to its rows."""
+        return self._read_parts(name, self.version.tables.get(name, []), audit)
+
+    def _read_parts(self, name: str, parts: Sequence[str], audit: str = "") -> DataFrame:
         columns = self.schema.table(name).ddl + (f", {audit}" if audit else "")
-        parts = self.version.tables.get(name, [])
         paths = [f"{self.folder}/{part}" for part in parts if part != _SNAPSHOT]
         frames = [self._snapshot[name]] if _SNAPSHOT in parts else []
         if paths:
@@ -162,11 +178,34 @@ class Transaction(_VersionReader):
         log.info("%s: %d rows appended", name, written.count)
         return written
 
-    def replace(self, name: str, rows: DataFrame, audit: Sequence[str] = (), **figures: Column) -> Written:
-        """As :meth:`append`, but the rows become the whole table."""
+    def portion_with(self, name: str, affected: Callable[[DataFrame], DataFrame]) -> Portion:
+        """The files of the table in which ``affected`` finds rows: all that a change has to rewrite.
+
+        A snapshot is always part of the portion, because its files hold other tables too.
+        """
+        parts = self.version.tables.get(name, [])
+        own = [part for part in parts if part != _SNAPSHOT]
+        files = touched = set()
+        if own:
+            stored = self._read_parts(name, own)
+            located = affected(stored.withColumn("_file", F.col("_metadata.file_path")))
+            files = set(map(_part_of, stored.inputFiles()))
+            touched = {_part_of(file) for (file,) in located.select("_file").distinct().collect()}
+        inside, outside = sorted(touched | set(parts).difference(own)), sorted(files - touched)
+        return Portion(self._read_parts(name, inside), self._read_parts(name, outside), outside)
+
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        audit: Sequence[str] = (),
+        portion: Portion | None = None,
+        **figures: Column,
+    ) -> Written:
+        """As :meth:`append`, but the rows take the place of the whole table, or of a ``portion`` of it."""
         part, written = self._stage(name, conform(rows, self.schema.table(name), audit), figures)
-        self.version.tables[name] = [part]
-        log.info("%s: written with %d rows", name, written.count)
+        self.version.tables[name] = [*(portion.other_files if portion else ()), part]
+        log.info("%s: %d rows written", name, written.count)
         return written
 
     def set_aside(self, kind: str, rows: DataFrame) -> int:

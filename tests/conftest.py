@@ -21,13 +21,16 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        metafunc.parametrize("data_dir", metafunc.config.getoption("data").split(","), indirect=True)
+        names = metafunc.config.getoption("data").split(",")
+        metafunc.parametrize("data_dir", names, indirect=True, scope="session")
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "3",
         # Small tables must still span several partitions, or the tests would miss what crosses them.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -45,7 +48,7 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def data_dir(request, awkward_dir) -> str:
     return awkward_dir if request.param == "awkward" else str(Path(os.environ["TEST_DATA_DIR"], request.param))
 

@@ -258,7 +258,7 @@ class _Maker(random.Random):
         for _ in range(self.randint(3, 9)):
             cells = [self.choice(pool) for _, pool in pools]
             lines.append(self.choice([line(cells)] * 8 + [line(cells[:-1]), line([*cells, ""]), "", " \t"]))
-        return self.choice(["", "﻿"]) + newline.join(lines) + self.choice(["", newline])
+        return self.choice(["", "\ufeff"]) + newline.join(lines) + self.choice(["", newline])
 
     def files(self) -> list[dict]:
         some_text, ids = ["x", " y ", 'q"q', "two\nlines", "x", "z", "null"], ["1", "2", " 3 ", "999", "3.7", "+4"]

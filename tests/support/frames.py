@@ -56,9 +56,10 @@ def _same(left, right) -> bool:
     return left == right and type(left) is type(right)
 
 
-def assert_same_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence]) -> None:
     """Compare as multisets, allowing for the order in which doubles were summed."""
-    found = sorted(zip(*[column.to_pylist() for column in actual.toArrow().columns]), key=_sort_key)
+    table = actual if isinstance(actual, pa.Table) else actual.toArrow()
+    found = sorted(zip(*[column.to_pylist() for column in table.columns]), key=_sort_key)
     wanted = sorted(map(tuple, expected), key=_sort_key)
     differing = [(a, b) for a, b in zip(found, wanted) if len(a) != len(b) or not all(map(_same, a, b))]
     assert differing[:2] == []

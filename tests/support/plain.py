@@ -62,7 +62,7 @@ def time(text: str | None) -> str | None:
 
 def split_csv(text: str) -> list[list[str]]:
     """The header and the records of a CSV text, read character by character."""
-    text = text.removeprefix("﻿")
+    text = text.removeprefix("\ufeff")
     delimiter = ";" if ";" in text.partition("\n")[0] else ","
     lines, fields, start, state = [], [""], 0, "start"
     for at, character in enumerate(text):

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.queries.registry import all_queries
 from tallyhouse.queries.sql import statements
@@ -27,24 +27,35 @@ def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
     return duckdb.from_arrow(connection.sql(statement).to_arrow_table())
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dir):
+    """Runs the selected queries side by side, since each spends most of its time waiting on tiny jobs."""
+    calls = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    selected = dict.fromkeys(call["query"] for call in calls if "query" in call)
+    with ThreadPoolExecutor(6) as pool:
+        running = {name: pool.submit(lambda n: QUERIES[n](spark, data_dir).toArrow(), name) for name in selected}
+        yield lambda name: running[name].result()
+        pool.shutdown(cancel_futures=True)
+
+
 def test_every_query_is_checked():
     assert set(QUERIES) == set(STATEMENTS) | set(EXPECTED) | ESTIMATES
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_sql(spark, data_dir, name):
-    actual, expected = QUERIES[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name])
-    assert actual.columns == expected.columns
-    if name == "build_measures":
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_query_matches_sql(result_of, data_dir, query):
+    actual, expected = result_of(query), run_sql(data_dir, STATEMENTS[query])
+    assert actual.column_names == expected.columns
+    if query == "build_measures":
         # The engines spell some doubles differently, so compare what the texts read back as.
-        actual = actual.withColumn("value", F.nullif("value", F.lit("Not Available")).cast("double"))
-        expected = expected.select("* REPLACE (nullif(value, 'Not Available')::DOUBLE AS value)")
+        read_back = "* REPLACE (nullif(value, 'Not Available')::DOUBLE AS value), value IS NULL"
+        actual, expected = duckdb.from_arrow(actual).select(read_back).to_arrow_table(), expected.select(read_back)
     assert_same_rows(actual, expected.fetchall())
 
 
-@pytest.mark.parametrize("name", EXPECTED)
-def test_query_matches_brute_force(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), EXPECTED[name](data_dir))
+@pytest.mark.parametrize("query", EXPECTED)
+def test_query_matches_brute_force(result_of, data_dir, query):
+    assert_same_rows(result_of(query), EXPECTED[query](data_dir))
 
 
 def test_quantile_estimates_are_values_near_their_rank(spark, data_dir):
