@@ -52,10 +52,9 @@ def join_summary(
 ) -> DataFrame:
     """Join ``rows``, where one key may be very frequent, to ``summary``, an aggregate by that key.
 
-    A plain join would reuse the aggregate's partitioning, and adaptive execution cannot split a
-    skewed partition unless both sides come straight from a shuffle. Null-safe keys hash
-    differently, so here the (already reduced) summary is shuffled afresh and hot keys are split.
-    A summary that is small is broadcast as usual.
+    Adaptive execution splits a hot key among tasks only if the join shares its partitioning with
+    no aggregate before or after it, which a plain join on the aggregate's key would. Null-safe keys
+    hash differently, so this join has a shuffle of its own. A small summary is broadcast as usual.
     """
     if not nulls_match:
         summary = summary.where(all_present(key))

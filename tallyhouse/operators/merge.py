@@ -57,7 +57,7 @@ def upsert(
     latest = materialize(keep_last(keyed, [*key, "_unkeyed"], order_by, _first_seen=F.min(arrival)))
 
     match = F.min("id") if lowest_id_only else F.count("*")
-    matches = stored.join(latest, list(key), "left_semi").groupBy(*key).agg(match.alias("_match"))
+    matches = join_summary(stored, latest, key, "left_semi").groupBy(*key).agg(match.alias("_match"))
     changes, is_new = latest.join(matches, list(key), "left"), F.isnull("_match")
     if ids_after is None:
         changes = materialize(changes)

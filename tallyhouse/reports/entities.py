@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import time_text
-from tallyhouse.operators.frames import join_summary, pick, union_all
+from tallyhouse.operators.frames import all_present, join_summary, pick, union_all
 from tallyhouse.reports.measures import names
 from tallyhouse.warehouse import Tables
 
@@ -113,18 +113,23 @@ def requirement_evidence(tables: Tables) -> DataFrame:
 def project_coverage(tables: Tables, sketch_bits: int = 14) -> DataFrame:
     """Per project, its measure count and estimates of its distinct measurands and measurand-metric pairs.
 
-    The HyperLogLog sketches have ``2 ** sketch_bits`` registers; 14 gives a standard error of 0.8%.
+    Measures are sketched per observation before any join, and the sketches are merged per project.
+    They are HyperLogLog with ``2 ** sketch_bits`` registers; 14 gives a standard error of 0.8%.
     """
+    pair = F.when(all_present(["measurand_id", "metric_id"]), F.xxhash64("measurand_id", "metric_id"))
+    counted = {"measurands": F.col("measurand_id"), "measured_pairs": pair}
+    sketches = [F.hll_sketch_agg(value, sketch_bits).alias(name) for name, value in counted.items()]
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
 
-    def distinct(value: Column) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(value, sketch_bits))
-
-    projects = pick(tables["project"], project_id="id")
-    evaluations = pick(tables["evaluation"], "project_id", eval_id="id").join(projects, "project_id", "left_semi")
-    observations = pick(tables["observation"], "eval_id", observation_id="id").join(evaluations, "eval_id")
-    pair = F.when(F.isnotnull("measurand_id") & F.isnotnull("metric_id"), F.xxhash64("measurand_id", "metric_id"))
-    return tables["measure"].join(observations, "observation_id").groupBy("project_id").agg(
-        F.count("*").alias("measure_count"),
-        distinct(F.col("measurand_id")).alias("measurands"),
-        distinct(pair).alias("measured_pairs"),
+    observations = pick(tables["observation"], "eval_id", observation_id="id").join(
+        pick(tables["evaluation"], "project_id", eval_id="id"), "eval_id"
+    )
+    return (
+        tables["measure"]
+        .groupBy("observation_id")
+        .agg(F.count("*").alias("measures"), *sketches)
+        .join(observations, "observation_id")
+        .groupBy("project_id")
+        .agg(F.sum("measures").alias("measure_count"), *estimates)
+        .join(pick(tables["project"], project_id="id"), "project_id")
     )

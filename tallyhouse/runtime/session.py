@@ -12,8 +12,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One observation or model can own a third of all measures: splitting it is worth a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Methods longer than this are never compiled by the JVM, so wide tables run faster unfused.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Lets the sketches of a whole metric catalog be merged in memory rather than by sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

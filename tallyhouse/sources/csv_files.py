@@ -13,8 +13,9 @@ from tallyhouse.sources.csv_text import null_if_missing
 # Where a record of read_csv stands. Together these columns give the order of the files' lines.
 FILE_ORDER = ("_file", "_split", "_record")
 
-# Standard CSV: quotes are doubled, padding is data, and only LF ends a line.
-_EXACT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+# Standard CSV, which is not Spark's default: quotes are doubled and no other character escapes anything.
+_STANDARD = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
+_EXACT = {**_STANDARD, "lineSep": "\n"}
 _KEEP_PADDING = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -24,9 +25,8 @@ def read_csv(spark: SparkSession, path: str, delimiter: str = ",", multiline: bo
     Each file is split among many tasks, unless quoted fields may span lines (``multiline``).
     Missing-value tokens are null. A differing header or a ragged record fails the read.
     """
-    rows = spark.read.csv(
-        path, sep=delimiter, header=True, escape='"', multiLine=multiline, enforceSchema=False, mode="FAILFAST"
-    )
+    reader = spark.read.options(**_STANDARD, enforceSchema=False, mode="FAILFAST")
+    rows = reader.csv(path, sep=delimiter, multiLine=multiline)
     place = (F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
     return rows.select(
         *[null_if_missing(column(name)).alias(name) for name in rows.columns],
