@@ -10,6 +10,7 @@ from tallyhouse.functions.numbers import nan_to_null
 from tallyhouse.functions.text import strip
 from tallyhouse.operators.dedupe import keep_last
 from tallyhouse.operators.frames import pick
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.numbering import with_rank
 from tallyhouse.reports.measures import names, numeric_measures
 from tallyhouse.schema.results import LEVEL_TOTALS
@@ -22,10 +23,9 @@ def latest_scores(tables: Tables) -> DataFrame:
     Recency is the observation's time, so a measure loaded late does not displace a newer one.
     """
     models = pick(tables["element"].where(F.lower("type_spec") == "model"), measurand_id="id", model_name="name")
-    scored = (
-        numeric_measures(tables)
-        .join(pick(tables["observation"], "when_observed", observation_id="id"), "observation_id")
-        .select("measurand_id", "metric_id", "when_observed", "measure_id", "value_num")
+    times = pick(tables["observation"], "when_observed", observation_id="id")
+    scored = join_lookup(numeric_measures(tables), times, "observation_id", keys_like=tables["measure"]).select(
+        "measurand_id", "metric_id", "when_observed", "measure_id", "value_num"
     )
     latest = (
         keep_last(scored, ["measurand_id", "metric_id"], ["when_observed", "measure_id"])

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.lists import is_list_literal, list_items
 from tallyhouse.functions.text import split_literally
-from tallyhouse.operators.frames import join_summary, pick
+from tallyhouse.operators.frames import pick
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.sources.configs import RunConfigs
 
 TEMPLATE_KEY = ("run_id", "concern", "language", "template")
@@ -77,7 +78,7 @@ def link_responses(verdicts: DataFrame, responses: DataFrame, configs: RunConfig
         )
     )
     counts = per_test.columns[1:]
-    linked = join_summary(verdicts, tests.join(per_test, "test_no"), test, nulls_match=True)
+    linked = join_lookup(verdicts, tests.join(per_test, "test_no"), test, "left", nulls_match=True)
     return linked.select("row_no", "evaluation", *counts).fillna(0, counts)
 
 

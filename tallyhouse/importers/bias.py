@@ -16,7 +16,8 @@ from tallyhouse.importers.details import append_details, observe_groups, or_plac
 from tallyhouse.jobs.configs import stage_configs
 from tallyhouse.jobs.metric_columns import MetricColumns
 from tallyhouse.jobs.observations import REFRESHED_COLUMNS
-from tallyhouse.operators.frames import join_summary, pick, union_all
+from tallyhouse.operators.frames import pick, union_all
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.merge import KEPT
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.quality.files import NON_METRIC_COLUMNS
@@ -124,9 +125,9 @@ def import_summaries(
             lambda: _register_slices(context, means),
         )
         measures = (
-            means.join(pick(metrics, metric_name="name", metric_id="id"), "metric_name")
-            .join(datasets, "measurand_name")
-            .transform(join_summary, observations, ["observation_name"])
+            join_lookup(means, datasets, "measurand_name")
+            .transform(join_lookup, observations, "observation_name", keys_like=means)
+            .join(pick(metrics, metric_name="name", metric_id="id"), "metric_name")
             .withColumn("value", F.coalesce(F.col("value_num").cast("string"), F.lit(NOT_AVAILABLE)))
             .withColumns(constants(unit="", error="", uncertainty=0.0))
         )
@@ -143,7 +144,7 @@ def _register_slices(context: Context, means: DataFrame) -> tuple[DataFrame, Dat
     datasets = pick(context.datasets(slices, order), measurand_name="name", measurand_id="id")
 
     candidates = pick(
-        means.join(datasets, "measurand_name"),
+        join_lookup(means, datasets, "measurand_name"),
         *order,
         "description",
         name="observation_name",
@@ -191,10 +192,10 @@ def import_details(
         with_models, evaluations = together(
             tx.spark, lambda: _register_models(context, sittings), lambda: _register_runs(context, configs)
         )
-        observations = observe_groups(context, with_models.join(evaluations, "run_id", "left"), sitting)
+        observations = observe_groups(context, join_lookup(with_models, evaluations, "run_id", "left"), sitting)
 
         def measures_of(name: str) -> DataFrame:
-            keyed = join_summary(sources[name], observations, sitting, nulls_match=True)
+            keyed = join_lookup(sources[name], observations, sitting, nulls_match=True)
             cells = metrics[name].as_text_measures(keyed, ["row_no", *sitting, "observation_id", "measurand_id"])
             return cells.withColumn("source", F.lit(name))
 
@@ -213,7 +214,7 @@ def _register_models(context: Context, sittings: DataFrame) -> DataFrame:
     dataset_id = context.dataset("Bias prompt templates")
     named = sittings.withColumn("name", or_placeholder("model"))
     models = context.models(pick(named, "name", description=F.lit("Model under bias test")), ["name"], dataset_id)
-    return named.join(pick(models, "name", measurand_id="id", dataset_2_id=F.lit(dataset_id)), "name")
+    return join_lookup(named, pick(models, "name", measurand_id="id", dataset_2_id=F.lit(dataset_id)), "name")
 
 
 def _register_runs(context: Context, configs: RunConfigs) -> DataFrame:

@@ -21,6 +21,7 @@ from tallyhouse.functions.text import prefixed
 from tallyhouse.importers.context import Context, Profile, direct_metrics
 from tallyhouse.importers.details import append_details, or_placeholder
 from tallyhouse.operators.frames import pick
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.quality.keys import require_parents
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.runtime.threads import together
@@ -70,7 +71,7 @@ def import_results(
         measures = (
             named.withColumnRenamed("column_name", "metric_name")
             .join(pick(metrics, metric_name="name", metric_id="id"), "metric_name")
-            .join(observations, "path")
+            .transform(join_lookup, observations, "path", keys_like=named)
             .withColumn("value", or_placeholder("value"))
             .withColumns(constants(error=NOT_APPLICABLE, uncertainty=UNKNOWN_NUMBER))
         )
@@ -104,8 +105,8 @@ def _register_files(context: Context, results: DataFrame) -> DataFrame:
         context.dataset("Jailbreak prompts"),
     )
     candidates = (
-        described.join(pick(datasets, dataset="name", dataset_2_id="id"), "dataset")
-        .join(pick(models, model="name", measurand_id="id"), "model")
+        join_lookup(described, pick(datasets, dataset="name", dataset_2_id="id"), "dataset")
+        .transform(join_lookup, pick(models, model="name", measurand_id="id"), "model", keys_like=described)
         .withColumns({"name": F.col("path"), "description": F.lit(context.profile.description)})
     )
     new = context.observations(candidates, ["path"]).where("created")

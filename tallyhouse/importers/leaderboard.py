@@ -15,7 +15,8 @@ from tallyhouse.functions.text import strip
 from tallyhouse.functions.times import observed_at
 from tallyhouse.importers.details import or_placeholder
 from tallyhouse.jobs.metric_columns import MetricColumns
-from tallyhouse.operators.frames import join_summary, pick, union_all
+from tallyhouse.operators.frames import pick, union_all
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.numbering import number_rows, spread_evenly
 from tallyhouse.reports.measures import measures, names
 from tallyhouse.runtime.literals import literal_rows
@@ -141,8 +142,8 @@ def _context_rows(
 
 def _scores(sittings: DataFrame, columns: MetricColumns) -> DataFrame:
     first_by_name = sittings.groupBy(strip("llm").alias("llm")).agg(F.min("id").alias("named_row"))
-    paired = join_summary(sittings.select("id", "llm"), first_by_name, ["llm"])
-    scored = pick(paired, observation_id="id", id=F.coalesce("named_row", "id")).join(sittings, "id")
+    paired = join_lookup(sittings.select("id", "llm"), first_by_name, "llm", "left")
+    scored = join_lookup(pick(paired, observation_id="id", id=F.coalesce("named_row", "id")), sittings, "id")
     return columns.as_text_measures(spread_evenly(scored, "observation_id"), ["observation_id"]).withColumns(
         {"id": columns.measure_id(F.col("observation_id")), "measurand_id": F.lit(_EXAM)}
     )

@@ -16,7 +16,8 @@ from tallyhouse.importers.context import Context, Profile, direct_metrics
 from tallyhouse.importers.details import append_details, observe_groups, or_placeholder
 from tallyhouse.jobs.metric_columns import MetricColumns
 from tallyhouse.operators.dedupe import keep_first
-from tallyhouse.operators.frames import join_summary, pick
+from tallyhouse.operators.frames import pick
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.reshape import melt
 from tallyhouse.quality.keys import require_parents
@@ -150,7 +151,7 @@ def _append_aggregates(
         for at, each in enumerate(RAG_AGGREGATES)
     ]
     origin = list(dict.fromkeys([*order_by, "language"]))
-    measures = melt(ordered.join(languages, "language"), [*origin, "observation_id", "measurand_id"], cells)
+    measures = melt(join_lookup(ordered, languages, "language"), [*origin, "observation_id", "measurand_id"], cells)
     complete = {"value": or_placeholder("value"), "error": F.lit(""), "uncertainty": F.lit(0.0)}
     return tx.append("measure", measures.withColumns(complete), [*origin, "metric_name"]).rows
 
@@ -183,8 +184,8 @@ def import_details(
             lambda: context.datasets(pick(groups, "name", description=F.lit("Language slice")), ["name"]),
             lambda: tx.set_aside("skipped_metrics", metrics.absent),
         )
-        sliced = groups.join(pick(datasets, "name", dataset_2_id="id", measurand_id="id"), "name")
-        keyed = join_summary(rows, observe_groups(context, sliced, group), group, nulls_match=True)
+        sliced = join_lookup(groups, pick(datasets, "name", dataset_2_id="id", measurand_id="id"), "name")
+        keyed = join_lookup(rows, observe_groups(context, sliced, group), group, nulls_match=True)
 
         cells = metrics.as_text_measures(keyed, ["row_no", "run_id", "observation_id", "measurand_id"])
         numeric = [name for name, kind in rows.dtypes if kind not in ("string", "boolean")]

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.conform import conform
-from tallyhouse.operators.frames import join_summary, pick
+from tallyhouse.operators.frames import pick
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.quality.keys import require_parents
 from tallyhouse.runtime.threads import together
@@ -93,8 +94,8 @@ def normalize_bird_surveys(warehouse: Warehouse, files: DataFrame) -> DataFrame:
             lambda: tx.highest_id("individual"),
             lambda: tx.set_aside("unreadable", records.unreadable),
         )
-        birds = join_summary(records.rows, studies, STUDY_KEY, nulls_match=True)
-        birds = join_summary(birds, species, ["species_name"], nulls_match=True)
+        birds = join_lookup(records.rows, studies, STUDY_KEY, nulls_match=True)
+        birds = join_lookup(birds, species, "species_name", nulls_match=True, keys_like=records.rows)
         birds = number_rows(birds, _FILE_ORDER, "id", after=highest_id).rows
         written, _ = together(
             tx.spark,

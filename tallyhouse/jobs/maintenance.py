@@ -11,7 +11,9 @@ from tallyhouse.functions.json_text import json_object
 from tallyhouse.functions.text import strip
 from tallyhouse.operators.dedupe import keep_first, keep_last
 from tallyhouse.operators.frames import all_present, pick, union_all
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.merge import update_by_key
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.runtime.threads import together
 from tallyhouse.schema import Table
 from tallyhouse.warehouse import Warehouse
@@ -68,13 +70,13 @@ def add_missing_subtype_rows(warehouse: Warehouse) -> DataFrame:
 def link_measured_models(warehouse: Warehouse) -> DataFrame:
     """Link each evaluation to the models it has measures of. Returns all links and which were ``added``."""
     with warehouse.transaction() as tx:
-        models = tx["element"].where(F.lower("type_spec") == "model")
+        models = pick(tx["element"].where(F.lower("type_spec") == "model"), right_id="id")
+        observations = pick(tx["observation"], observation_id="id", left_id="eval_id")
+        evaluated = join_lookup(observations, pick(tx["evaluation"], left_id="id"), "left_id", "left_semi")
+        pairs = materialize(pick(tx["measure"], "observation_id", right_id="measurand_id").distinct())
         measured = (
-            pick(tx["measure"], "observation_id", right_id="measurand_id")
-            .distinct()
-            .join(pick(models, right_id="id"), "right_id", "left_semi")
-            .join(pick(tx["observation"], observation_id="id", left_id="eval_id"), "observation_id")
-            .join(pick(tx["evaluation"], left_id="id"), "left_id", "left_semi")
+            join_lookup(pairs, models, "right_id", "left_semi")
+            .transform(join_lookup, evaluated, "observation_id", keys_like=pairs)
             .select("left_id", "right_id")
             .distinct()
         )

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import LoadError, SpecError
 from tallyhouse.functions.numbers import to_number
-from tallyhouse.functions.text import strip
+from tallyhouse.functions.text import column, strip
 from tallyhouse.jobs.guards import require_rows
 from tallyhouse.jobs.metric_columns import MetricColumns
 from tallyhouse.operators.frames import pick
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.numbering import number_rows, spread_evenly
 from tallyhouse.operators.pairing import find_name_column, pair_tools
 from tallyhouse.plans import LoadResult, MappingSpec, Rows
@@ -47,7 +48,7 @@ class Pairing:
         return cls(
             pairs,
             tables["tool"].join(named, "id", "left_anti").select("id", "name"),
-            tables["observation"].join(paired, "tool_id", "left_anti").select("id", "name", "tool_id"),
+            join_lookup(tables["observation"], paired, "tool_id", "left_anti").select("id", "name", "tool_id"),
         )
 
 
@@ -80,9 +81,10 @@ def measure_observations(
 
         def append_measures() -> DataFrame:
             row_of_tool = pick(pairs.tools.where(F.isnotnull("row")), "tool_id", _row="row")
-            paired = pick(tx["observation"], "tool_id", observation_id="id").join(row_of_tool, "tool_id")
+            paired = join_lookup(pick(tx["observation"], "tool_id", observation_id="id"), row_of_tool, "tool_id")
             ordered = number_rows(paired.drop("tool_id"), ["observation_id"], "_position").rows
-            scored = spread_evenly(ordered.join(results, ordered["_row"] == results[order_by]), "_position")
+            scores = results.select(column(order_by).alias("_row"), *map(column, catalog.columns))
+            scored = spread_evenly(join_lookup(ordered, scores, "_row"), "_position")
             measures = catalog.as_text_measures(scored, ["observation_id", "_position"]).withColumns(
                 {"id": catalog.measure_id(F.col("_position"), highest_id), "measurand_id": F.lit(measurand_id)}
             )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -45,19 +45,3 @@ def with_computed(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     filter past the generator that produces the filtered column.
     """
     return rows.withColumn(name, F.explode(F.array(costly)))
-
-
-def join_summary(
-    rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "left", *, nulls_match: bool = False
-) -> DataFrame:
-    """Join ``rows``, where one key may be very frequent, to ``summary``, an aggregate by that key.
-
-    Adaptive execution splits a hot key among tasks only if the join shares its partitioning with
-    no aggregate before or after it, which a plain join on the aggregate's key would. Null-safe keys
-    hash differently, so this join has a shuffle of its own. A small summary is broadcast as usual.
-    """
-    if not nulls_match:
-        summary = summary.where(all_present(key))
-    renamed = {name: f"_summary_{name}" for name in key}
-    same_key = all_of(F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items())
-    return rows.join(summary.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())

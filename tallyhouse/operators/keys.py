@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedupe import keep_first
-from tallyhouse.operators.frames import join_summary
+from tallyhouse.operators.joins import join_lookup, join_null_safe
 from tallyhouse.operators.numbering import Numbered, number_rows
 
 
@@ -33,7 +33,7 @@ def resolve_ids(
     appearance. The other columns come from the key's first candidate. Null is a key like any other.
     """
     wanted = keep_first(candidates, key, order_by)
-    known = join_summary(wanted, key_index(stored, key).drop("matches"), key, nulls_match=True)
+    known = join_null_safe(wanted, key_index(stored, key).drop("matches"), key, "left")
     numbered = number_rows(known, order_by, "id", after=highest_id, where=F.isnull("found"))
     resolved = numbered.rows.withColumns({"id": F.coalesce("found", "id"), "created": F.isnull("found")})
     return Numbered(resolved.drop("found"), numbered.count)
@@ -46,4 +46,4 @@ def absent_rows(candidates: DataFrame, stored: DataFrame, key: Sequence[str]) ->
 
 def rows_with_keys(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs in ``wanted``. Null is a key like any other."""
-    return join_summary(stored, wanted.select(*key).distinct(), key, "left_semi", nulls_match=True)
+    return join_lookup(stored, wanted.select(*key).distinct(), key, "left_semi", nulls_match=True)

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedupe import keep_last
-from tallyhouse.operators.frames import all_present, join_summary, pick, union_all
+from tallyhouse.operators.frames import all_present, pick, union_all
+from tallyhouse.operators.joins import join_lookup, join_null_safe
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.runtime.scratch import materialize
+from tallyhouse.runtime.storage import is_small
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
@@ -28,7 +30,7 @@ def update_by_key(stored: DataFrame, changes: DataFrame, key: Sequence[str]) ->
     """
     columns = [name for name in changes.columns if name in stored.columns and name not in key]
     packed = pick(changes, *key, updated=F.lit(True), **{f"_new_{name}": name for name in columns})
-    joined = join_summary(stored, packed, key).fillna({"updated": False})
+    joined = join_lookup(stored, packed, key, "left").fillna({"updated": False})
     merged = {
         name: F.when(F.col("updated"), F.col(f"_new_{name}")).otherwise(F.col(name)) for name in columns
     }
@@ -57,7 +59,8 @@ def upsert(
     latest = materialize(keep_last(keyed, [*key, "_unkeyed"], order_by, _first_seen=F.min(arrival)))
 
     match = F.min("id") if lowest_id_only else F.count("*")
-    matches = join_summary(stored, latest, key, "left_semi").groupBy(*key).agg(match.alias("_match"))
+    candidates = stored.join(latest, list(key), "left_semi") if is_small(latest) else stored
+    matches = candidates.groupBy(*key).agg(match.alias("_match"))
     changes, is_new = latest.join(matches, list(key), "left"), F.isnull("_match")
     if ids_after is None:
         changes = materialize(changes)
@@ -84,4 +87,4 @@ def replace_by_key(stored: DataFrame, incoming: DataFrame, key: Sequence[str], v
     """
     if version:
         return keep_last(stored.unionByName(incoming), key, [version])
-    return join_summary(stored, incoming.select(*key), key, "left_anti", nulls_match=True).unionByName(incoming)
+    return join_null_safe(stored, incoming.select(*key), key, "left_anti").unionByName(incoming)

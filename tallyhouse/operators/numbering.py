@@ -14,9 +14,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import join_summary
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.runtime.literals import literal
 from tallyhouse.runtime.scratch import write_scratch
+from tallyhouse.runtime.session import task_count
 
 # monotonically_increasing_id is the partition's number followed by this many bits of row number.
 _ROW_BITS = 33
@@ -67,9 +68,7 @@ def spread_evenly(rows: DataFrame, position: str) -> DataFrame:
 
     Spark sizes tasks by the bytes that go in, which says little when every row becomes thirty.
     """
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, F.shiftright(position, _BLOCK_BITS))
+    return rows.repartition(task_count(rows.sparkSession), F.shiftright(position, _BLOCK_BITS))
 
 
 def first_lines(rows: DataFrame, order_by: Sequence[str], lines: int, name: str = "line_no") -> DataFrame:
@@ -97,14 +96,14 @@ def with_rank(rows: DataFrame, group: Sequence[str], score: str, unique: str, na
 
     A place is the distance from the group's first position to the score's first position in one
     global order, so a group may span any number of tasks. ``unique`` spreads equal scores.
+    Group keys and scores must not be null.
     """
     ordered = number_rows(rows, [*group, F.desc(score), unique], "_position").rows
     ties = ordered.groupBy(*group, score).agg(F.min("_position").alias("_tie_start"))
-    groups = ties.groupBy(*group).agg(F.min("_tie_start").alias("_group_start"))
-    places = join_summary(ties, groups, group, nulls_match=True).select(
-        *group, score, (F.col("_tie_start") - F.col("_group_start") + 1).alias(name)
-    )
-    return join_summary(ordered.drop("_position"), places, [*group, score], nulls_match=True)
+    groups = ordered.groupBy(*group).agg(F.min("_position").alias("_group_start"))
+    place = F.col("_tie_start") - F.col("_group_start") + 1
+    places = join_lookup(ties, groups, group, keys_like=ordered).select(*group, score, place.alias(name))
+    return join_lookup(ordered, places, [*group, score]).select(*rows.columns, name)
 
 
 def with_previous(

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import column, strip
-from tallyhouse.operators.frames import any_of, join_summary, pick
+from tallyhouse.operators.frames import any_of, pick
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.reshape import melt
 from tallyhouse.runtime.threads import together
@@ -83,7 +84,7 @@ def pair_tools(
 
     name = strip(column(name_column)) if name_column else F.lit(None).cast("string")
     first_rows = results.groupBy(name.alias("name")).agg(F.min(column(order_by)).alias("name_row"))
-    by_name = join_summary(pick(tools, "name", tool_id="id"), first_rows, ["name"])
+    by_name = join_lookup(pick(tools, "name", tool_id="id"), first_rows, "name", "left")
 
     how = F.when(F.isnotnull("name_row"), "name").when(F.isnotnull("order_row"), "order").otherwise("none")
     return pick(

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.casts import convert
 from tallyhouse.functions.numbers import finite, nan_to_null
 from tallyhouse.functions.text import apply_transforms, column
-from tallyhouse.operators.frames import all_present, any_of, join_summary, pick
+from tallyhouse.operators.frames import all_present, any_of, pick
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.keys import key_index
 from tallyhouse.plans.inputs import Source
 from tallyhouse.plans.spec import ROW_FIELD, Lookup, Rule
@@ -80,9 +81,10 @@ class Mapper:
             whole_table = index.select(F.struct("matches", "found")).scalar()
             return rows.withColumns({matches: whole_table["matches"], found: whole_table["found"]})
         key = {f"_key_{name}": name for name in wanted}
-        keyed = rows.withColumns({alias: wanted[name] for alias, name in key.items()})
+        probes = {alias: wanted[name] for alias, name in key.items()}
         index = pick(index, **key, **{matches: "matches", found: "found"})
-        return join_summary(keyed, index, list(key)).drop(*key)
+        joined = join_lookup(rows.withColumns(probes), index, list(key), "left", keys_like=pick(self._rows, **probes))
+        return joined.drop(*key)
 
     def _create_missing(self, lookup: Lookup, wanted: dict[str, Column]) -> None:
         values = {**self._as_columns_of(lookup.table, lookup.defaults), **wanted}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import IntegrityError
 from tallyhouse.operators.frames import all_present, pick, union_all
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.runtime.literals import literal
 from tallyhouse.schema import ForeignKey, Table
 from tallyhouse.warehouse import Tables, Transaction
@@ -77,12 +78,12 @@ def dependent_orphans(tables: Tables) -> DataFrame:
     for table in tables.schema.parents_first():
         if not table.has_id:
             continue
-        rows = tables[table.name].withColumn("depth", no_depth)
+        rows = stored = tables[table.name].withColumn("depth", no_depth)
         for key in table.foreign_keys:
-            parents = pick(depths[key.parent], parent_id="id", parent_depth="depth")
+            parents = pick(depths[key.parent], parent_id="id", parent_depth="depth", **{key.column: "id"})
             is_orphan = F.isnotnull(key.column) & F.isnull("parent_id")
             through_key = F.when(is_orphan, 0).otherwise(F.col("parent_depth") + 1)
-            rows = rows.join(parents, F.col(key.column) == F.col("parent_id"), "left")
+            rows = join_lookup(rows, parents, key.column, "left", keys_like=stored)
             rows = pick(rows, *table.columns, depth=F.least("depth", through_key))
         depths[table.name] = rows
     labelled = union_all(pick(rows, "id", "depth", table_name=F.lit(name)) for name, rows in depths.items())

@@ -1,6 +1,6 @@
 """Read-only views of the warehouse.
 
 No join here is forced to broadcast: every table but the metric catalog grows with the data, so
-Spark decides by the sizes it measures. Measures are aggregated before they are joined wherever the
-result allows, and adaptive execution splits the hot keys of the remaining joins.
+sizes decide. Measures are aggregated before they are joined wherever the result allows, and the
+remaining joins to growing tables split their hot keys.
 """

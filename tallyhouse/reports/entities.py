@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import time_text
-from tallyhouse.operators.frames import all_present, join_summary, pick, union_all
+from tallyhouse.operators.frames import all_present, pick, union_all
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.reports.measures import names
 from tallyhouse.warehouse import Tables
 
@@ -42,7 +43,7 @@ def configurations(tables: Tables) -> DataFrame:
     # Parameters under a null or placeholder id are dropped first, so they are never gathered.
     parameters = (
         pick(tables["confparam"], "id", config_id="conf_id", text=text)
-        .join(known, "config_id", "left_semi")
+        .transform(join_lookup, known, "config_id", "left_semi")
         .groupBy("config_id")
         .agg(F.sort_array(F.collect_list(F.struct("id", "text")))["text"].alias("params"))
     )
@@ -64,11 +65,13 @@ def evaluated_elements(tables: Tables) -> DataFrame:
         pick(tables[link], eval_id="left_id", element_id="right_id", evaluated=F.lit(link == "evaluates_eval"))
         for link in ("evaluation_element", "evaluates_eval")
     )
+    evaluations = pick(tables["evaluation"], "status", eval_id="id")
+    elements = pick(tables["element"], "type_spec", element_id="id", element_name="name")
     return (
         links.groupBy("eval_id", "element_id")
         .agg(F.bool_or(~F.col("evaluated")).alias("is_referenced"), F.bool_or("evaluated").alias("is_evaluated"))
-        .join(pick(tables["evaluation"], "status", eval_id="id"), "eval_id")
-        .join(pick(tables["element"], "type_spec", element_id="id", element_name="name"), "element_id")
+        .transform(join_lookup, evaluations, "eval_id", keys_like=links)
+        .transform(join_lookup, elements, "element_id", keys_like=links)
         .select("eval_id", "element_id", "status", "element_name", "type_spec", "is_referenced", "is_evaluated")
     )
 
@@ -104,7 +107,7 @@ def requirement_evidence(tables: Tables) -> DataFrame:
         tables["legalrequirement"], "legal_ref", "principle", requirement_id="id", project_id="project_1_id"
     )
     return (
-        join_summary(requirements, projects, ["project_id"], "inner")
+        join_lookup(requirements, projects, "project_id")
         .select("requirement_id", "legal_ref", "principle", "project_name", *counts, "last_observed")
         .fillna(0, counts)
     )
@@ -121,9 +124,8 @@ def project_coverage(tables: Tables, sketch_bits: int = 14) -> DataFrame:
     sketches = [F.hll_sketch_agg(value, sketch_bits).alias(name) for name, value in counted.items()]
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
 
-    observations = pick(tables["observation"], "eval_id", observation_id="id").join(
-        pick(tables["evaluation"], "project_id", eval_id="id"), "eval_id"
-    )
+    evaluations = pick(tables["evaluation"], "project_id", eval_id="id")
+    observations = join_lookup(pick(tables["observation"], "eval_id", observation_id="id"), evaluations, "eval_id")
     return (
         tables["measure"]
         .groupBy("observation_id")

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import SpecError
 from tallyhouse.functions.numbers import to_number
 from tallyhouse.functions.text import like_ignoring_ascii_case, remove
-from tallyhouse.operators.frames import all_present, pick, with_computed
+from tallyhouse.operators.frames import pick, with_computed
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.numbering import first_lines, number_rows
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.warehouse import Tables
 
 REPORT_ORDER = ("observation", "metric", "measure_id")
@@ -32,12 +34,19 @@ def names(tables: Tables, table: str, id_as: str, name_as: str) -> DataFrame:
     return pick(tables[table], **{id_as: "id", name_as: "name"})
 
 
-def named_measures(tables: Tables) -> DataFrame:
-    """Measures with the names of their observation, measurand and metric. Orphans drop out."""
+def named_measures(tables: Tables, observations: Sequence[str] | None = None) -> DataFrame:
+    """Measures with the names of their observation, measurand and metric. Orphans drop out.
+
+    ``observations`` narrows them down to the observations with these names.
+    """
+    stored, chosen = measures(tables), names(tables, "observation", "observation_id", "observation")
+    if observations is not None:
+        # Written out, a few observations are known to be few, and the measures need no shuffle to find them.
+        chosen = materialize(chosen.where(F.col("observation").isin(*observations)))
+    measurands = names(tables, "element", "measurand_id", "measurand")
     return (
-        measures(tables)
-        .join(names(tables, "observation", "observation_id", "observation"), "observation_id")
-        .join(names(tables, "element", "measurand_id", "measurand"), "measurand_id")
+        join_lookup(stored, chosen, "observation_id")
+        .transform(join_lookup, measurands, "measurand_id", keys_like=stored)
         .join(names(tables, "metric", "metric_id", "metric"), "metric_id")
         .select("measure_id", "observation", "measurand", "metric", "value", "unit")
     )
@@ -51,19 +60,25 @@ def full_report(tables: Tables) -> DataFrame:
 
 def preview(tables: Tables, observations: Sequence[str], lines: int = 30) -> DataFrame:
     """The first lines of the report on the observations with these names."""
-    return first_lines(named_measures(tables).where(F.col("observation").isin(*observations)), REPORT_ORDER, lines)
+    return first_lines(named_measures(tables, observations), REPORT_ORDER, lines)
 
 
 def spot_check(tables: Tables, lines: int = 50) -> DataFrame:
-    """The first measures by observation id and metric id, to see at a glance that a load lines up."""
-    joined = (
-        measures(tables)
+    """The first measures by observation id and metric id, to see at a glance that a load lines up.
+
+    They come from at most ``lines`` observations. Finding those first spares shuffling the measures.
+    """
+    stored = measures(tables).join(names(tables, "metric", "metric_id", "metric_name"), "metric_id")
+    first_observations = (
+        stored.select("observation_id")
+        .distinct()
         .join(names(tables, "observation", "observation_id", "observation_name"), "observation_id")
-        .join(names(tables, "metric", "metric_id", "metric_name"), "metric_id")
-        .select("observation_id", "metric_id", "measure_id", "metric_name", "observation_name", "value")
+        .orderBy("observation_id")
+        .limit(lines)
     )
     order = ["observation_id", "metric_id", "measure_id"]
-    return first_lines(joined, order, lines).drop("observation_id", "metric_id")
+    shown = stored.join(first_observations, "observation_id").select(*order, "metric_name", "observation_name", "value")
+    return first_lines(shown, order, lines).drop("observation_id", "metric_id")
 
 
 def above_threshold(tables: Tables, threshold: float) -> DataFrame:
@@ -97,21 +112,16 @@ def dataset_slices(tables: Tables, name_pattern: str, slice_prefix: str) -> Data
     That is the name of the dataset's element without ``slice_prefix``.
     """
     chosen = tables["observation"].where(like_ignoring_ascii_case("name", name_pattern))
+    observations = pick(chosen, "dataset_2_id", observation_id="id", observation="name")
     datasets = tables["element"].join(tables["dataset"], "id", "left_semi")
-    return (
-        pick(chosen, "dataset_2_id", observation_id="id", observation="name")
-        .join(pick(datasets, dataset_2_id="id", language=remove("name", slice_prefix)), "dataset_2_id")
-        .drop("dataset_2_id")
-    )
+    languages = pick(datasets, dataset_2_id="id", language=remove("name", slice_prefix))
+    return join_lookup(observations, languages, "dataset_2_id").drop("dataset_2_id")
 
 
 def by_dataset(tables: Tables, name_pattern: str, slice_prefix: str) -> DataFrame:
     """The measures of :func:`dataset_slices`, as numbers. Placeholders are null, never 0."""
-    joined = (
-        measures(tables)
-        .join(dataset_slices(tables, name_pattern, slice_prefix), "observation_id")
-        .join(names(tables, "metric", "metric_id", "metric"), "metric_id")
-    )
+    sliced = join_lookup(measures(tables), dataset_slices(tables, name_pattern, slice_prefix), "observation_id")
+    joined = sliced.join(names(tables, "metric", "metric_id", "metric"), "metric_id")
     return pick(joined, "measure_id", "observation", "language", "metric", value_num=to_number("value"))
 
 
@@ -121,17 +131,27 @@ def provenance(tables: Tables) -> DataFrame:
     The chain is resolved per observation first, so the measures take one join instead of five.
     """
 
-    def follow(rows: DataFrame, key: str, table: str, *kept: str, **renamed: str) -> DataFrame:
-        parents = pick(tables[table], *kept, **renamed, **{f"found_{table}": "id"})
-        return rows.join(parents, F.col(key) == F.col(f"found_{table}"), "left")
-
-    chain = pick(tables["observation"], "tool_id", "eval_id", observation_id="id", observation_name="name")
-    chain = follow(chain, "tool_id", "tool", tool_name="name")
-    chain = follow(chain, "eval_id", "evaluation", "config_id", "project_id", evaluation_status="status")
-    chain = follow(chain, "config_id", "configuration", configuration_name="name")
-    chain = follow(chain, "project_id", "project", project_name="name")
-
-    shown = ("observation_name", "tool_name", "evaluation_status", "configuration_name", "project_name")
-    complete = all_present(name for name in chain.columns if name.startswith("found_"))
-    traced = measures(tables).join(pick(chain, "observation_id", *shown, complete=complete), "observation_id", "left")
-    return traced.select("measure_id", *shown, "complete").fillna({"complete": False})
+    def follow(rows: DataFrame, **parent_by_key: DataFrame) -> DataFrame:
+        """Attach the parents. A row is ``complete`` if they all exist and are complete themselves."""
+        traced = rows.withColumn("complete", F.lit(True))
+        for key, parent in parent_by_key.items():
+            parent = parent.withColumnsRenamed({"id": key, "complete": "found"})
+            traced = join_lookup(traced, parent, key, "left", keys_like=rows)
+            traced = traced.withColumn("complete", F.expr("complete AND found IS TRUE")).drop(key, "found")
+        return traced
+
+    def end_of_chain(table: str) -> DataFrame:
+        return follow(names(tables, table, "id", f"{table}_name"))
+
+    evaluations = follow(
+        pick(tables["evaluation"], "id", "config_id", "project_id", evaluation_status="status"),
+        config_id=end_of_chain("configuration"),
+        project_id=end_of_chain("project"),
+    )
+    observations = follow(
+        pick(tables["observation"], "id", "tool_id", "eval_id", observation_name="name"),
+        tool_id=end_of_chain("tool"),
+        eval_id=evaluations,
+    )
+    traced = follow(measures(tables).select("measure_id", "observation_id"), observation_id=observations)
+    return traced.select(*[name for name in traced.columns if name != "complete"], "complete")

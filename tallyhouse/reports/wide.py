@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import to_number
 from tallyhouse.operators.frames import pick
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.reshape import pivot_max
 from tallyhouse.reports.measures import dataset_slices, names
 from tallyhouse.schema.results import LEVEL_TOTALS, MetricColumn
@@ -40,20 +41,17 @@ def pivot_exam_totals(tables: Tables) -> DataFrame:
     """The short leaderboard: one row per exam observation with its tool and its six level totals."""
     totals = _with_metric_names(tables).where(F.col("metric").isin(*LEVEL_TOTALS))
     columns = {name: name for name in LEVEL_TOTALS}
-    return (
-        pivot_max(totals, ["observation_id"], "metric", to_number("value"), columns)
-        .join(pick(tables["observation"], "tool_id", observation_id="id"), "observation_id")
-        .join(pick(tables["tool"], "licensing", tool_id="id", tool_name="name"), "tool_id", "left")
-        .select("observation_id", "tool_name", "licensing", *LEVEL_TOTALS)
-    )
+    tools = pick(tables["tool"], "licensing", tool_id="id", tool_name="name")
+    observations = join_lookup(pick(tables["observation"], "tool_id", observation_id="id"), tools, "tool_id", "left")
+    wide = pivot_max(totals, ["observation_id"], "metric", to_number("value"), columns)
+    return wide.join(observations, "observation_id").select("observation_id", "tool_name", "licensing", *LEVEL_TOTALS)
 
 
 def pivot_measurands(tables: Tables, label: Column, columns: Sequence[MetricColumn]) -> DataFrame:
     """One row per ``language``, which ``label`` computes from the measurand's element.
 
     Each of ``columns`` combines the measures of one metric and unit by its own aggregate. Measures
-    are first reduced to partial sums per observation and measurand, so the joins to those two
-    growing tables see each pair once.
+    are reduced to partial sums per measurand before they meet the elements.
     """
     slot = F.coalesce(
         *[
@@ -62,11 +60,11 @@ def pivot_measurands(tables: Tables, label: Column, columns: Sequence[MetricColu
         ]
     )
     slotted = pick(_with_metric_names(tables), "observation_id", "measurand_id", "value", slot=slot)
+    numbers = slotted.withColumn("value", F.when(F.isnotnull("slot"), to_number("value")))
     partial = (
-        slotted.withColumn("number", F.when(F.isnotnull("slot"), to_number("value")))
-        .groupBy("observation_id", "measurand_id", "slot")
-        .agg(F.max("number").alias("max"), F.sum("number").alias("sum"), F.count("number").alias("count"))
-        .join(pick(tables["observation"], observation_id="id"), "observation_id", "left_semi")
+        join_lookup(numbers, pick(tables["observation"], observation_id="id"), "observation_id")
+        .groupBy("measurand_id", "slot")
+        .agg(F.max("value").alias("max"), F.sum("value").alias("sum"), F.count("value").alias("count"))
         .join(pick(tables["element"], measurand_id="id", language=label), "measurand_id")
     )
 

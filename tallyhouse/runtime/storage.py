@@ -1,14 +1,21 @@
 """Small file operations on any file system that the cluster is configured for.
 
-This is the only module that reaches into the JVM. Data never passes through it: it lists folders
-and reads or writes the few kilobytes that say which Parquet folders make up a warehouse.
+This is the only module that reaches into the JVM. Data never passes through it: it asks for sizes,
+lists folders, and reads or writes the few kilobytes that say which files make up a warehouse.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the tables that ``rows`` is computed from together stay below the broadcast threshold."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(tables.apply(at).stats().sizeInBytes())) for at in range(tables.size()))
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 class Location:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_text import STRICT_JSON, is_json_object
 from tallyhouse.operators.frames import pick, with_computed
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.nested import json_leaves
 from tallyhouse.sources.files import matching
 
@@ -86,4 +87,4 @@ class RunConfigs:
         """Add ``columns`` of the requirement that governs each row's ``run_id`` and ``concern``."""
         governing = self.requirements().where("governs").select("run_id", "concern_key", *columns)
         keyed = tests.withColumn("concern_key", F.lower("concern"))
-        return keyed.join(governing, ["run_id", "concern_key"], how).select(*tests.columns, *columns)
+        return join_lookup(keyed, governing, ["run_id", "concern_key"], how).select(*tests.columns, *columns)

@@ -17,6 +17,7 @@ def pytest_addoption(parser):
         default="awkward,sf0.001",
         help="data to check the queries on: 'awkward' or folders in TEST_DATA_DIR, separated by commas",
     )
+    parser.addoption("--no-broadcast", action="store_true", help="run every join as it runs between large tables")
 
 
 def pytest_generate_tests(metafunc):
@@ -26,7 +27,7 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(request):
     settings = {
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
@@ -38,6 +39,8 @@ def spark():
         "spark.sql.session.timeZone": "Europe/Paris",
         "spark.ui.showConsoleProgress": "false",
     }
+    if request.config.getoption("no_broadcast"):
+        settings["spark.sql.autoBroadcastJoinThreshold"] = "-1"
     session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

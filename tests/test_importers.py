@@ -30,7 +30,7 @@ AGGREGATE_FILES = {
 
 
 def catalog(spark, type_spec: str, *names: str):
-    return frame(spark, EVALUATION["metric"].ddl, [(n * 10, name, "unit", type_spec) for n, name in enumerate(names, 1)])
+    return frame(spark, EVALUATION["metric"].ddl, [(n * 10, name, "%", type_spec) for n, name in enumerate(names, 1)])
 
 
 def assert_sound(warehouse: Warehouse, **row_counts: int) -> None:
@@ -90,9 +90,9 @@ def test_bias_summaries_refresh_their_context_and_observations(spark, warehouse)
 
 
 def test_a_leaderboard_of_53_models_gives_1590_measures(spark, warehouse):
-    sittings = [
-        {"row_no": n, "llm": f"m{n}" if n else None, "closed_open": "Open", **dict.fromkeys(results.LEVEL_TOTALS, n / 2)}
-        for n in range(54)
+    sittings = [{"row_no": 0}] + [
+        {"row_no": n, "llm": f"m{n}", "closed_open": "Open", **dict.fromkeys(results.LEVEL_TOTALS, n / 2)}
+        for n in range(1, 54)
     ]
     board, metrics = frame(spark, results.LEADERBOARD, sittings), catalog(spark, "percent", *results.EXAM_SCORES)
     imported = leaderboard.import_exam_results(warehouse, board, metrics)
@@ -133,14 +133,20 @@ def test_rag_details_report_raw_metrics_without_a_column(spark, warehouse):
 
 
 def test_jailbreak_files_are_imported_once_whatever_their_columns(spark, warehouse):
-    original = {"jailbreak/1%pre%m/en/role play/set.csv": 'prompt,score\n"say, please",0.5\nx,1,2', "other/a.csv": "a\n1"}
+    original = {"jailbreak/1%pre%m/en/role play/set.csv": 'prompt,score\n"say, please",0.5\nx,1,2', "a.csv": "a\n1"}
     paraphrased = {"jailbreak/1%pre%m/fr/role play/set_paraphrased_2.csv": "score;refused\n;1"}
     shown = ("model", "language", "paraphrase_number", "metric_name", "value", "value_num")
 
     first = jailbreak.import_results(warehouse, files_frame(spark, original))
-    assert rows_of(first, *shown) == [("m", "en", 0, "prompt", "say, please", None), ("m", "en", 0, "score", "0.5", 0.5)]
+    assert rows_of(first, *shown) == [
+        ("m", "en", 0, "prompt", "say, please", None),
+        ("m", "en", 0, "score", "0.5", 0.5),
+    ]
     second = jailbreak.import_results(warehouse, files_frame(spark, original | paraphrased))
-    assert rows_of(second, *shown) == [("m", "fr", 2, "refused", "1", 1), ("m", "fr", 2, "score", "Not Available", None)]
+    assert rows_of(second, *shown) == [
+        ("m", "fr", 2, "refused", "1", 1),
+        ("m", "fr", 2, "score", "Not Available", None),
+    ]
 
     assert_sound(warehouse, metric=3, direct=3, element=4, dataset=3, model=1, observation=2, measure=4)
     assert rows_of(warehouse.set_aside("unreadable"), "line") == [("x,1,2",)]

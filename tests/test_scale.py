@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import join_summary
+from tallyhouse.operators.joins import hot_keys, join_lookup
 from tallyhouse.operators.keys import key_index
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.queries import analysis, checks, files, reports
 from tallyhouse.sources.csv_text import Field, read_records
 from tallyhouse.sources.data_folder import DataFolder
+from tests.support.frames import frame, rows_of
 from tests.support.plans import plan_of, settings_of
 
 ROWS = 120_000
@@ -46,7 +47,23 @@ def test_a_hot_key_is_split_when_joined_to_an_aggregate(skewed):
         return largest_share(joined.where(F.col("found").isNull() | (F.col("found") >= 0)), F.spark_partition_id())
 
     assert share(skewed.join(index, "key", "left")) > 0.33
-    assert share(join_summary(skewed, index, ["key"])) < 0.1
+    assert share(join_lookup(skewed, index, "key", "left")) < 0.1
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("nulls_match", [False, True])
+def test_splitting_hot_keys_changes_no_result(spark, how, nulls_match):
+    rows = spark.range(900, numPartitions=4).withColumn("key", F.expr("elt(int(id % 4) + 1, 'a', NULL, 'lost', id)"))
+    lookup = frame(spark, "key string, value int", [("a", 1), ("a", 2), (None, 3), ("7", 4), ("unused", 5)])
+    expected = rows_of(join_lookup(rows, lookup, "key", how, nulls_match=nulls_match))
+    with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        salted = join_lookup(rows, lookup, "key", how, nulls_match=nulls_match)
+        assert "_salt" in plan_of(salted)
+        assert rows_of(salted) == expected
+
+
+def test_no_rows_have_no_hot_keys(spark):
+    assert hot_keys(frame(spark, "key int", []), ["key"]) == []
 
 
 def test_a_hot_key_is_split_when_rows_are_numbered(skewed):
