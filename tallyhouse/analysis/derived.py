@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import DECIMAL
 from tallyhouse.operators.frames import pick, with_computed
+from tallyhouse.operators.joins import broadcast_if_tiny
 from tallyhouse.reports.measures import names, numeric_measures
 from tallyhouse.runtime.literals import collect_metadata, literal, literal_rows
 from tallyhouse.warehouse import Tables
@@ -116,7 +117,7 @@ def evaluate(tables: Tables, formulas: Formulas) -> DataFrame:
         [{**vars(each), "stage": at} for at, stage in enumerate(formulas.stages, 1) for each in stage],
         "metric_id bigint, method string, stage bigint",
     ).join(names(tables, "metric", "metric_id", "metric_name"), "metric_id")
-    return values.join(described, "metric_id").select(
+    return values.join(broadcast_if_tiny(described), "metric_id").select(
         *subject, "metric_id", "metric_name", "method", "stage", "value_num"
     )
 

@@ -67,7 +67,9 @@ def fit_total_weights(leaderboard: DataFrame) -> DataFrame:
     )
 
     error = F.col("total") - sum(F.col(f"w_{skill}") * F.col(skill) for skill in EXAM_SKILLS)
-    errors = training.join(weights, "level").groupBy("level").agg(F.sqrt(F.avg(error * error)).alias("rmse"))
+    errors = (
+        training.join(F.broadcast(weights), "level").groupBy("level").agg(F.sqrt(F.avg(error * error)).alias("rmse"))
+    )
     return weights.join(errors, "level", "left")
 
 

@@ -12,7 +12,7 @@ from tallyhouse.operators.dedupe import keep_last
 from tallyhouse.operators.frames import pick
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.numbering import with_rank
-from tallyhouse.reports.measures import names, numeric_measures
+from tallyhouse.reports.measures import metric_names, numeric_measures
 from tallyhouse.schema.results import LEVEL_TOTALS
 from tallyhouse.warehouse import Tables
 
@@ -30,7 +30,7 @@ def latest_scores(tables: Tables) -> DataFrame:
     latest = (
         keep_last(scored, ["measurand_id", "metric_id"], ["when_observed", "measure_id"])
         .join(models, "measurand_id")
-        .join(names(tables, "metric", "metric_id", "metric_name"), "metric_id")
+        .join(metric_names(tables, "metric_name"), "metric_id")
         .select("measurand_id", "metric_id", "model_name", "metric_name", "measure_id", "value_num")
     )
     return with_rank(latest, ["metric_id"], "value_num", "measurand_id", "place")

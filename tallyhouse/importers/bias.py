@@ -127,7 +127,7 @@ def import_summaries(
         measures = (
             join_lookup(means, datasets, "measurand_name")
             .transform(join_lookup, observations, "observation_name", keys_like=means)
-            .join(pick(metrics, metric_name="name", metric_id="id"), "metric_name")
+            .join(metrics, "metric_name")
             .withColumn("value", F.coalesce(F.col("value_num").cast("string"), F.lit(NOT_AVAILABLE)))
             .withColumns(constants(unit="", error="", uncertainty=0.0))
         )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import observed_at
 from tallyhouse.operators.frames import pick
+from tallyhouse.operators.joins import broadcast_if_tiny
 from tallyhouse.runtime.threads import together
 from tallyhouse.schema.evaluation import NOT_AVAILABLE
 from tallyhouse.warehouse import Transaction
@@ -122,7 +123,7 @@ class Context:
 
 
 def direct_metrics(tx: Transaction, candidates: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Get each metric by ``name``, or create it as a direct metric. Returns ``name``, ``id`` and ``created``."""
+    """Get each metric by ``name``, or create it as a direct metric. Returns ``metric_name`` and ``metric_id``."""
     metrics = get_or_create(tx, "metric", candidates.withColumn("type_spec", F.lit("direct")), ["name"], order_by)
     add_absent(tx, "direct", metrics.where("created").select("id"))
-    return metrics.select("name", "id", "created")
+    return broadcast_if_tiny(pick(metrics, metric_name="name", metric_id="id"))

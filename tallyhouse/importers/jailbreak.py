@@ -70,7 +70,7 @@ def import_results(
         )
         measures = (
             named.withColumnRenamed("column_name", "metric_name")
-            .join(pick(metrics, metric_name="name", metric_id="id"), "metric_name")
+            .join(metrics, "metric_name")
             .transform(join_lookup, observations, "path", keys_like=named)
             .withColumn("value", or_placeholder("value"))
             .withColumns(constants(error=NOT_APPLICABLE, uncertainty=UNKNOWN_NUMBER))

@@ -18,7 +18,7 @@ from tallyhouse.jobs.metric_columns import MetricColumns
 from tallyhouse.operators.frames import pick, union_all
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.numbering import number_rows, spread_evenly
-from tallyhouse.reports.measures import measures, names
+from tallyhouse.reports.measures import measures, metric_names
 from tallyhouse.runtime.literals import literal_rows
 from tallyhouse.runtime.threads import together
 from tallyhouse.schema.evaluation import NOT_AVAILABLE
@@ -68,7 +68,7 @@ def import_exam_results(
             lambda: MetricColumns.match(metrics, EXAM_SCORES),
             *[partial(tx.append, name, rows) for name, rows in tables.items()],
         )
-        row_counts = {name: part.count for name, part in zip(tables, written)}
+        row_counts = dict.fromkeys(tx.schema, 0) | {name: part.count for name, part in zip(tables, written)}
         row_counts["measure"] = tx.append("measure", _scores(sittings, columns)).count
     log.info("rows per table: %s", row_counts)
     return LeaderboardImport(row_counts, rejected)
@@ -153,7 +153,7 @@ def stored_scores(tables: Tables) -> DataFrame:
     """The scores of an imported leaderboard, with their tool and metric."""
     return pick(
         measures(tables)
-        .join(names(tables, "metric", "metric_id", "metric_name"), "metric_id")
+        .join(metric_names(tables, "metric_name"), "metric_id")
         .join(
             pick(tables["observation"], "tool_id", observation_id="id").join(
                 pick(tables["tool"], "licensing", tool_id="id", tool_name="name"), "tool_id"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.analysis.rag import aggregate_scores
 from tallyhouse.functions.casts import convert
 from tallyhouse.functions.text import prefixed
-from tallyhouse.importers.context import Context, Profile, direct_metrics
+from tallyhouse.importers.context import Context, Profile
 from tallyhouse.importers.details import append_details, observe_groups, or_placeholder
 from tallyhouse.jobs.metric_columns import MetricColumns
 from tallyhouse.operators.dedupe import keep_first
@@ -29,7 +29,7 @@ from tallyhouse.schema.evaluation import NOT_AVAILABLE
 from tallyhouse.schema.results import RAG_AGGREGATES
 from tallyhouse.sources.csv_text import Field, read_records
 from tallyhouse.warehouse import Transaction, Warehouse
-from tallyhouse.warehouse.changes import add_absent, ensure_row
+from tallyhouse.warehouse.changes import add_absent, ensure_row, get_or_create
 
 AGGREGATE_FILES = "rag/*/agg.csv"
 LANGUAGE_PREFIX, OBSERVATION_PREFIX = "Lang=", "Obs "
@@ -95,11 +95,12 @@ def round_trip(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
 
 def _register_metrics(tx: Transaction) -> dict[str, int]:
     """The ids of the twelve metrics by name, each with a direct row and a link to the category."""
-    wanted = [{"name": each.metric, "description": f"{each.metric} ({each.unit})"} for each in RAG_AGGREGATES]
+    described = [{"name": each.metric, "description": f"{each.metric} ({each.unit})"} for each in RAG_AGGREGATES]
+    wanted = literal_rows(tx.spark, described, "name string, description string")
     category = {"name": AGGREGATE_CATEGORY}
     metrics, category_id = together(
         tx.spark,
-        lambda: direct_metrics(tx, literal_rows(tx.spark, wanted, "name string, description string"), ["name"]),
+        lambda: get_or_create(tx, "metric", wanted.withColumn("type_spec", F.lit("direct")), ["name"], ["name"]),
         lambda: ensure_row(tx, "metriccategory", category, {"description": "Language-level aggregate metrics"}),
     )
     ids, *_ = together(

@@ -15,7 +15,7 @@ from tallyhouse.functions.text import column, strip
 from tallyhouse.jobs.guards import require_rows
 from tallyhouse.jobs.metric_columns import MetricColumns
 from tallyhouse.operators.frames import pick
-from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.joins import broadcast_if_tiny, join_lookup
 from tallyhouse.operators.numbering import number_rows, spread_evenly
 from tallyhouse.operators.pairing import find_name_column, pair_tools
 from tallyhouse.plans import LoadResult, MappingSpec, Rows
@@ -177,7 +177,7 @@ def melt_board_files(files: DataFrame, catalog: DataFrame, folder: str) -> DataF
     cells = read_cells(files, {"model_name": Field(["LLM"], required=False)}, skip_repeated_headers=True)
     metrics = pick(catalog, metric_id="id", column_name="name", unit="description")
     scores = pick(
-        cells.rows.join(metrics, "column_name"),
+        cells.rows.join(broadcast_if_tiny(metrics), "column_name"),
         "path",
         "record_no",
         "metric_id",

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import column
 from tallyhouse.operators.frames import all_of
 from tallyhouse.runtime.session import task_count
-from tallyhouse.runtime.storage import is_small
+from tallyhouse.runtime.storage import input_bytes, is_small
 
 # The sketch follows ten times as many keys as it reports. Rarer hot keys are left to adaptive execution.
 _FREQUENT_KEYS = "approx_top_k(key_hash, 200, 2000)"
 
+_TINY_BYTES = 1 << 20
+
 
 def join_lookup(
     rows: DataFrame,
@@ -36,7 +38,9 @@ def join_lookup(
     table with much the same keys as ``keys_like``. The result never depends on which keys are hot.
     """
     key = [key] if isinstance(key, str) else list(key)
-    hot = [] if is_small(lookup) or is_small(rows) else hot_keys(rows if keys_like is None else keys_like, key)
+    # Equal keys of different types hash differently, so the two sides would disagree on what is hot.
+    plain = is_small(lookup) or is_small(rows) or rows.select(*key).dtypes != lookup.select(*key).dtypes
+    hot = [] if plain else hot_keys(rows if keys_like is None else keys_like, key)
     if hot:
         salts, is_hot = task_count(rows.sparkSession), F.xxhash64(*key).isin(hot)
         rows = rows.withColumn("_salt", F.when(is_hot, F.pmod(_scatter(rows, key), F.lit(salts))).otherwise(0))
@@ -59,6 +63,11 @@ def _scatter(rows: DataFrame, key: Sequence[str]) -> Column:
     return F.hash(F.spark_partition_id(), *counters[:1])
 
 
+def broadcast_if_tiny(rows: DataFrame) -> DataFrame:
+    """Mark a table that is not meant to grow for broadcast, after checking that it has not."""
+    return F.broadcast(rows) if input_bytes(rows) <= _TINY_BYTES else rows
+
+
 def join_null_safe(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null is a key like any other."""
     renamed = {name: f"_other_{name}" for name in key}

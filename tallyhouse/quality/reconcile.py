@@ -11,7 +11,7 @@ from tallyhouse.functions.numbers import nan_to_null, to_number
 from tallyhouse.functions.text import strip
 from tallyhouse.operators.dedupe import keep_first, keep_last
 from tallyhouse.operators.frames import pick
-from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.joins import broadcast_if_tiny, join_lookup
 from tallyhouse.schema.results import EXAM_SCORES
 from tallyhouse.warehouse import Tables
 
@@ -27,7 +27,7 @@ def reconcile(
     board = keep_first(named, ["model_name"], ["row_no"]).unpivot("model_name", list(scores), "metric_name", "score")
 
     metrics = pick(tables["metric"].where(F.col("name").isin(*scores)), metric_id="id", metric_name="name")
-    scored = pick(tables["measure"], "metric_id", "observation_id", "value", measure_id="id").join(metrics, "metric_id")
+    scored = tables["measure"].withColumnRenamed("id", "measure_id").join(broadcast_if_tiny(metrics), "metric_id")
     observations = pick(tables["observation"], observation_id="id", model_name="name")
     measures = join_lookup(scored, observations, "observation_id")
     key = ["model_name", "metric_name"]

@@ -1,6 +1,6 @@
 """Read-only views of the warehouse.
 
-No join here is forced to broadcast: every table but the metric catalog grows with the data, so
-sizes decide. Measures are aggregated before they are joined wherever the result allows, and the
-remaining joins to growing tables split their hot keys.
+Every table but the metric catalog grows with the data. The catalog is broadcast behind a size check.
+Measures are aggregated before they meet any other table wherever the result allows, and the remaining
+joins split their hot keys.
 """

@@ -11,7 +11,7 @@ from tallyhouse.errors import SpecError
 from tallyhouse.functions.numbers import to_number
 from tallyhouse.functions.text import like_ignoring_ascii_case, remove
 from tallyhouse.operators.frames import pick, with_computed
-from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.joins import broadcast_if_tiny, join_lookup
 from tallyhouse.operators.numbering import first_lines, number_rows
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.warehouse import Tables
@@ -34,6 +34,11 @@ def names(tables: Tables, table: str, id_as: str, name_as: str) -> DataFrame:
     return pick(tables[table], **{id_as: "id", name_as: "name"})
 
 
+def metric_names(tables: Tables, name_as: str) -> DataFrame:
+    """The catalog's ``metric_id`` and name, to be joined to measures without shuffling them."""
+    return broadcast_if_tiny(names(tables, "metric", "metric_id", name_as))
+
+
 def named_measures(tables: Tables, observations: Sequence[str] | None = None) -> DataFrame:
     """Measures with the names of their observation, measurand and metric. Orphans drop out.
 
@@ -47,7 +52,7 @@ def named_measures(tables: Tables, observations: Sequence[str] | None = None) ->
     return (
         join_lookup(stored, chosen, "observation_id")
         .transform(join_lookup, measurands, "measurand_id", keys_like=stored)
-        .join(names(tables, "metric", "metric_id", "metric"), "metric_id")
+        .join(metric_names(tables, "metric"), "metric_id")
         .select("measure_id", "observation", "measurand", "metric", "value", "unit")
     )
 
@@ -68,7 +73,7 @@ def spot_check(tables: Tables, lines: int = 50) -> DataFrame:
 
     They come from at most ``lines`` observations. Finding those first spares shuffling the measures.
     """
-    stored = measures(tables).join(names(tables, "metric", "metric_id", "metric_name"), "metric_id")
+    stored = measures(tables).join(metric_names(tables, "metric_name"), "metric_id")
     first_observations = (
         stored.select("observation_id")
         .distinct()
@@ -85,7 +90,7 @@ def above_threshold(tables: Tables, threshold: float) -> DataFrame:
     """The measures that are numerically greater than ``threshold``, with their metric."""
     metrics = pick(tables["metric"], metric_id="id", metric_name="name", metric_description="description")
     high = numeric_measures(tables).where(F.col("value_num") > threshold)
-    return high.join(metrics, "metric_id").select("measure_id", *metrics.columns, "value_num")
+    return high.join(broadcast_if_tiny(metrics), "metric_id").select("measure_id", *metrics.columns, "value_num")
 
 
 def select_metrics(tables: Tables, query: str) -> DataFrame:
@@ -98,7 +103,7 @@ def select_metrics(tables: Tables, query: str) -> DataFrame:
 
 def measures_of(tables: Tables, metrics: DataFrame) -> DataFrame:
     """The measures of the given metrics (``id``, ``name``)."""
-    chosen = pick(metrics, metric_id="id", metric_name="name")
+    chosen = broadcast_if_tiny(materialize(pick(metrics, metric_id="id", metric_name="name")))
     return (
         measures(tables)
         .join(chosen, "metric_id")
@@ -121,7 +126,7 @@ def dataset_slices(tables: Tables, name_pattern: str, slice_prefix: str) -> Data
 def by_dataset(tables: Tables, name_pattern: str, slice_prefix: str) -> DataFrame:
     """The measures of :func:`dataset_slices`, as numbers. Placeholders are null, never 0."""
     sliced = join_lookup(measures(tables), dataset_slices(tables, name_pattern, slice_prefix), "observation_id")
-    joined = sliced.join(names(tables, "metric", "metric_id", "metric"), "metric_id")
+    joined = sliced.join(metric_names(tables, "metric"), "metric_id")
     return pick(joined, "measure_id", "observation", "language", "metric", value_num=to_number("value"))
 
 

@@ -11,13 +11,13 @@ from tallyhouse.functions.numbers import to_number
 from tallyhouse.operators.frames import pick
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.reshape import pivot_max
-from tallyhouse.reports.measures import dataset_slices, names
+from tallyhouse.reports.measures import dataset_slices, metric_names
 from tallyhouse.schema.results import LEVEL_TOTALS, MetricColumn
 from tallyhouse.warehouse import Tables
 
 
 def _with_metric_names(tables: Tables) -> DataFrame:
-    return tables["measure"].join(names(tables, "metric", "metric_id", "metric"), "metric_id")
+    return tables["measure"].join(metric_names(tables, "metric"), "metric_id")
 
 
 def pivot_slices(tables: Tables, name_pattern: str, slice_prefix: str, columns: Mapping[str, str]) -> DataFrame:

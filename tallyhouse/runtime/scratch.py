@@ -7,7 +7,6 @@ really is small.
 
 from __future__ import annotations
 
-import functools
 import logging
 import tempfile
 import uuid
@@ -22,6 +21,8 @@ from tallyhouse.runtime.storage import OwnedFolder
 
 log = logging.getLogger(__name__)
 
+_application_folders: dict[str, str] = {}
+
 
 @dataclass(frozen=True)
 class Written:
@@ -44,16 +45,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@functools.cache
-def _session_folder(spark: SparkSession) -> str:
-    folder = OwnedFolder(spark, shared_folder(spark), "tallyhouse")
-    folder.remove_at_exit()
-    return folder.path
-
-
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path in the shared folder. What is written there lasts until the application ends."""
-    return f"{_session_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        folder = OwnedFolder(spark, shared_folder(spark), "tallyhouse")
+        folder.remove_at_exit()
+        _application_folders[application] = folder.path
+    return f"{_application_folders[application]}/{label}-{uuid.uuid4().hex}"
 
 
 def write_table(rows: DataFrame, path: str, **figures: Column) -> Written:

@@ -11,11 +11,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the tables that ``rows`` is computed from together stay below the broadcast threshold."""
+def input_bytes(rows: DataFrame) -> int:
+    """The size on disk of the tables that ``rows`` is computed from."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(tables.apply(at).stats().sizeInBytes())) for at in range(tables.size()))
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return sum(int(str(tables.apply(at).stats().sizeInBytes())) for at in range(tables.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the inputs of ``rows`` stay below the session's broadcast threshold."""
+    return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 class Location:

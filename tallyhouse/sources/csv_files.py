@@ -18,6 +18,9 @@ _STANDARD = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "e
 _EXACT = {**_STANDARD, "lineSep": "\n"}
 _KEEP_PADDING = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# On a mounted folder Hadoop would add a hidden checksum file to every file, doubling their number.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 
 def read_csv(spark: SparkSession, path: str, delimiter: str = ",", multiline: bool = False) -> DataFrame:
     """Read files with equal headers as text columns, followed by the columns ``FILE_ORDER``.
@@ -36,7 +39,7 @@ def read_csv(spark: SparkSession, path: str, delimiter: str = ",", multiline: bo
 
 def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new folder of UTF-8 files, each with a header. Null and empty text are empty fields."""
-    writer = rows.write.options(**_EXACT, **_KEEP_PADDING, emptyValue="")
+    writer = rows.write.options(**_EXACT, **_KEEP_PADDING, **_NO_CHECKSUM_FILES, emptyValue="")
     writer.partitionBy(*partition_by).csv(folder)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import pick, union_all
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.runtime.scratch import write_table
 from tallyhouse.runtime.threads import together
 from tallyhouse.sources.configs import RunConfigs
@@ -67,7 +68,7 @@ def deliveries(tree: dict[str, Records], configs: RunConfigs) -> DataFrame:
     )
     configured = pick(configs.runs(), "run_id", has_config=F.lit(True))
     return (
-        counts.join(configured, "run_id", "left")
+        join_lookup(counts, configured, "run_id", "left", keys_like=parsed)
         .fillna({"has_config": False})
         .withColumnsRenamed({"folder_language": "language", "folder_model": "model"})
     )

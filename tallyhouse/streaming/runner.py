@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.runtime.scratch import scratch_folder
+from tallyhouse.runtime.storage import Location
 from tallyhouse.warehouse import Transaction, Warehouse
 
 
@@ -17,16 +17,17 @@ def read_inbox(spark: SparkSession, folder: str, columns: str, files_per_batch:
     return spark.readStream.schema(columns).options(**limit).parquet(folder)
 
 
-def replay_table(spark: SparkSession, path: str, columns: str, batches: int) -> DataFrame:
+def replay_table(spark: SparkSession, path: str, columns: str, batches: int, inbox: str) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, to backfill a streaming job.
 
-    Batches are made of whole files, so a table with too few files is first copied into more.
+    Batches are made of whole files, so a table with too few files is first copied into more in the
+    folder ``inbox``. A backfill that is started again finds its copy there and goes on.
     """
     table = spark.read.schema(columns).parquet(path)
     if len(table.inputFiles()) < max(batches, 2):
-        path = scratch_folder(spark, "inbox")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
-        table = spark.read.schema(columns).parquet(path)
+        if not Location(spark, f"{inbox}/_SUCCESS").exists():
+            table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(inbox)
+        path, table = inbox, spark.read.schema(columns).parquet(inbox)
     return read_inbox(spark, path, columns, math.ceil(len(table.inputFiles()) / batches))
 
 

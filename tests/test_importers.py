@@ -38,13 +38,13 @@ def assert_sound(warehouse: Warehouse, **row_counts: int) -> None:
     ids = union_all(warehouse[table.name].select(F.lit(table.name).alias("of"), "id") for table in EVALUATION.entities)
     counts, *problems = together(
         warehouse.spark,
-        warehouse.row_counts().where("row_count > 0").drop("max_id").collect,
+        warehouse.row_counts().drop("max_id").collect,
         ids.groupBy("of", "id").count().where("count > 1").collect,
         orphans(warehouse).collect,
         null_counts(warehouse).where("NOT passed").collect,
     )
     context = dict.fromkeys(["project", "configuration", "evaluation", "tool", "datashape"], 1)
-    assert dict(counts) == context | row_counts
+    assert dict(counts) == dict.fromkeys(EVALUATION, 0) | context | row_counts
     assert problems == [[], [], []]
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.queries.registry import all_queries
@@ -21,9 +23,11 @@ ESTIMATES = {"approx_metric_quantiles", "approx_project_coverage"}
 
 
 def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
+    # Read through Arrow: DuckDB trusts Parquet statistics, which overlook NaN.
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+        if re.search(rf"\b{path.stem}\b", statement):
+            connection.register(path.stem, pq.read_table(path))
     return duckdb.from_arrow(connection.sql(statement).to_arrow_table())
 
 

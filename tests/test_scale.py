@@ -70,6 +70,11 @@ def test_a_hot_key_is_split_when_rows_are_numbered(skewed):
     assert largest_share(number_rows(skewed, ["key", "id"]).rows, F.input_file_name()) < 0.1
 
 
+def test_measures_are_not_shuffled_to_meet_the_catalog(spark, awkward_dir):
+    with settings_of(spark, SMALL_CLUSTER):
+        assert "hashpartitioning" not in plan_of(reports.measures_above_threshold(spark, awkward_dir))
+
+
 def test_top_models_are_cut_before_the_shuffle(spark, awkward_dir):
     assert re.search("WindowGroupLimit .* Partial", plan_of(analysis.leaderboard_top_models(spark, awkward_dir)))
 
@@ -103,9 +108,10 @@ def test_provenance_reads_two_columns_of_the_measures(spark, awkward_dir):
         (files.catalog_coverage, "result_files"),
     ],
 )
-def test_the_largest_table_is_scanned_once_and_nothing_is_forced_to_broadcast(
-    spark, awkward_dir, report, largest_table
+def test_the_largest_table_is_scanned_once_and_no_growing_table_is_forced_to_broadcast(
+    spark, awkward_dir, monkeypatch, report, largest_table
 ):
+    monkeypatch.setattr("tallyhouse.operators.joins.input_bytes", lambda _: 1 << 40)
     with settings_of(spark, {**SMALL_CLUSTER, "spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(report(spark, awkward_dir))
     assert plan.count(f"{largest_table}.parquet") == 1

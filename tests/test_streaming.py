@@ -81,8 +81,9 @@ def test_no_verdict_is_counted_twice(spark, tmp_path):
     ]
 
 
-def test_a_stored_table_is_replayed_whole_in_several_batches(spark, awkward_dir, warehouse):
+def test_a_stored_table_is_replayed_once_in_several_batches(spark, awkward_dir, warehouse, tmp_path):
     sizes = []
-    stream = replay_table(spark, f"{awkward_dir}/bias_verdicts.parquet", BIAS_VERDICTS, 4)
-    catch_up(stream, warehouse, "sizes", lambda _, batch: sizes.append(batch.count()))
+    for _ in range(2):
+        stream = replay_table(spark, f"{awkward_dir}/bias_verdicts.parquet", BIAS_VERDICTS, 4, f"{tmp_path}/inbox")
+        catch_up(stream, warehouse, "sizes", lambda _, batch: sizes.append(batch.count()))
     assert sizes == [150] * 4
