@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.lists import is_list_literal, list_items
-from tallyhouse.functions.text import split_literally
+from tallyhouse.functions.text import fingerprint, replace_at_once
 from tallyhouse.operators.frames import pick
 from tallyhouse.operators.joins import join_lookup
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.sources.configs import RunConfigs
 
 TEMPLATE_KEY = ("run_id", "concern", "language", "template")
@@ -38,14 +39,7 @@ def fill_templates(templates: DataFrame, configs: RunConfigs) -> DataFrame:
         .withColumn("community_1", choices(markers[0], F.col("communities")))
         .withColumn("community_2", choices(markers[1], F.array_except("communities", F.array("community_1"))))
     )
-
-    # Both markers are replaced at once, so a community that looks like a marker stays as it is.
-    def with_second(text: Column) -> Column:
-        return F.coalesce(F.replace(text, markers[1], "community_2"), text)
-
-    around_first = F.transform(split_literally(template, markers[0]), with_second)
-    both = F.call_function("array_join", around_first, "community_1")
-    instance = F.when(F.isnull("community_1"), with_second(template)).otherwise(both)
+    instance = replace_at_once(template, *zip(markers, (F.col("community_1"), F.col("community_2"))))
     return pick(chosen, *templates.columns, "community_1", "community_2", instance=instance)
 
 
@@ -58,17 +52,21 @@ def link_responses(verdicts: DataFrame, responses: DataFrame, configs: RunConfig
     """For each verdict, count its distinct ``instances``, those ``answered``, and their responses.
 
     Repeated verdicts and repeated responses are each reduced to one row before they meet, so the
-    join never multiplies copies.
+    join never multiplies copies. They meet on fingerprints, so no prompt text is shuffled.
     """
     test = [*TEMPLATE_KEY, "model"]
-    prompt = ["run_id", "language", "model", "instance"]
-    tests = verdicts.where(F.isnotnull("template")).groupBy(*test).agg(F.min("row_no").alias("test_no"))
-    instances = fill_templates(tests, configs).select("test_no", *prompt).distinct()
-    answers = responses.groupBy(*prompt).agg(
-        F.count("*").alias("responses"), F.count_if(F.col("response").startswith("ERROR:")).alias("errors")
+    asked = ["run_id", "language", "model", "instance"]
+    prompt = fingerprint(*asked)
+    tests = materialize(verdicts.dropna(subset="template").groupBy(*test).agg(F.min("row_no").alias("test_no")))
+    answers = (
+        pick(responses.dropna(subset=asked), "response", **prompt)
+        .groupBy(*prompt)
+        .agg(F.count("*").alias("responses"), F.count_if(F.col("response").startswith("ERROR:")).alias("errors"))
     )
     per_test = (
-        instances.join(answers, prompt, "left")
+        pick(fill_templates(tests, configs), "test_no", **prompt)
+        .join(answers, list(prompt), "left")
+        .distinct()
         .groupBy("test_no")
         .agg(
             F.count("*").alias("instances"),

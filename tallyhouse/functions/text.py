@@ -82,6 +82,22 @@ def like_ignoring_ascii_case(text: Column | str, pattern: str) -> Column:
     return F.translate(text, *fold).like(pattern.translate(str.maketrans(*fold)).replace("\\", "\\\\"))
 
 
-def split_literally(text: Column, separator: Column) -> Column:
-    """Split at a separator that differs from row to row and is not a regex."""
-    return F.split(text, F.regexp_replace(separator, r"\p{Punct}", r"\\$0"))
+def replace_at_once(text: Column, *replacements: tuple[Column, Column]) -> Column:
+    """Replace every occurrence of each (marker, value), never looking for a marker inside a value.
+
+    Markers must be delimited, like ``{NAME}``. A null marker occurs nowhere.
+    """
+
+    def escaped(part: Column) -> Column:
+        return F.replace(part, F.lit("%"), F.lit("%%"))
+
+    layout = escaped(text)
+    for number, (marker, _) in enumerate(replacements, 1):
+        layout = F.replace(layout, F.coalesce(escaped(marker), F.lit("")), F.lit(f"%{number}$s"))
+    return F.printf(layout, *[value for _, value in replacements])
+
+
+def fingerprint(*columns: str) -> dict[str, Column]:
+    """128 bits, as two columns, that stand in for long texts in a join."""
+    present = [F.isnotnull(name) for name in columns]
+    return {f"fingerprint_{half}": F.xxhash64(F.lit(half), *present, *columns) for half in (1, 2)}

@@ -29,17 +29,17 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``lookup``, which holds each key once or a few times, without a straggler.
 
-    With a side below the broadcast threshold this is a plain join. Otherwise one pass over the key
-    column finds the hot keys; their rows are salted across all tasks and their lookup rows repeated
-    to match. Adaptive execution alone would not do: it goes by compressed size, which hides a hot
-    key's nearly identical rows, and it leaves a join alone that follows an aggregate on its key.
+    This is a plain join if the lookup can be broadcast or the rows are too few to straggle. Otherwise
+    one pass over the key column finds the hot keys; their rows are salted across all tasks and their
+    lookup rows repeated to match. Adaptive execution alone would not do: it goes by compressed size,
+    which hides a hot key's nearly identical rows, and it skips a join that follows an aggregate on its key.
 
     ``how`` is inner, left, left_semi or left_anti. If ``rows`` is costly to compute, pass a cheap
     table with much the same keys as ``keys_like``. The result never depends on which keys are hot.
     """
     key = [key] if isinstance(key, str) else list(key)
     # Equal keys of different types hash differently, so the two sides would disagree on what is hot.
-    plain = is_small(lookup) or is_small(rows) or rows.select(*key).dtypes != lookup.select(*key).dtypes
+    plain = is_small(lookup) or is_small(rows, times=4) or rows.select(*key).dtypes != lookup.select(*key).dtypes
     hot = [] if plain else hot_keys(rows if keys_like is None else keys_like, key)
     if hot:
         salts, is_hot = task_count(rows.sparkSession), F.xxhash64(*key).isin(hot)

@@ -11,7 +11,15 @@ from tallyhouse.operators.frames import pick, with_computed
 from tallyhouse.operators.reshape import melt
 from tallyhouse.runtime.literals import collect_metadata, literal
 from tallyhouse.schema import Table
-from tallyhouse.sources.csv_text import header_position, name_empty_headers, with_columns, with_header, with_records
+from tallyhouse.sources.csv_text import (
+    header_position,
+    name_empty_headers,
+    null_if_missing,
+    record_lines,
+    split_fields,
+    with_header,
+    with_records,
+)
 from tallyhouse.sources.staging import staged_headers, staged_name
 
 # Numeric columns with these names describe a slice of the results and are no metrics.
@@ -24,24 +32,28 @@ _INTEGER, _FRACTION, _BOOLEAN, _TEXT = 1, 2, 4, 8
 def profile_columns(files: DataFrame) -> DataFrame:
     """For each column of each CSV file: its normalized name, its type, and whether it is a metric.
 
-    The type is the first of empty, integer, number, boolean and text that fits all its values.
+    The type is the first of empty, integer, number, boolean and text that fits all its values. Each
+    file is folded into its profile where it is read, so nothing is shuffled.
     """
-    value = F.col("value")
-    kind = (
-        F.when(to_integer(value).isNotNull(), _INTEGER)
-        .when(to_number(value).isNotNull(), _FRACTION)
-        .when(value.rlike(r"(?i)\A(?:true|false)\z"), _BOOLEAN)
-        .when(value.isNotNull(), _TEXT)
-    )
-    counts = (
-        with_columns(with_records(with_header(files)))
-        .groupBy("path", "column_no", "column_name")
-        .agg(F.count(value).alias("filled"), F.bit_or(kind).alias("kinds"))
+
+    def add_field(seen: Column, field: Column) -> Column:
+        filled = null_if_missing(field).isNotNull()
+        counted = _seen(seen["filled"] + 1, seen["kinds"].bitwiseOR(_kind_of(field, seen["kinds"])))
+        return F.when(filled, counted).otherwise(seen)
+
+    def add_record(profile: Column, fields: Column) -> Column:
+        return F.when(F.size(fields) <= F.size(profile), F.zip_with(profile, fields, add_field)).otherwise(profile)
+
+    records = F.transform(record_lines(), lambda line: split_fields(line, F.col("delimiter")))
+    nothing_seen = F.array_repeat(_seen(F.lit(0).cast("bigint"), F.lit(0)), F.size("header"))
+    profiles = with_header(files).select("path", "header", F.posexplode(F.aggregate(records, nothing_seen, add_record)))
+    counts = pick(
+        profiles, "path", "col.*", column_no=F.col("pos").cast("bigint") + 1, column_name=F.get("header", "pos")
     )
 
     kinds = F.col("kinds")
     data_type = (
-        F.when(kinds.isNull(), "empty")
+        F.when(kinds == 0, "empty")
         .when(kinds == _INTEGER, "integer")
         .when(kinds.isin(_FRACTION, _INTEGER | _FRACTION), "number")
         .when(kinds == _BOOLEAN, "boolean")
@@ -60,6 +72,21 @@ def profile_columns(files: DataFrame) -> DataFrame:
     )
 
 
+def _seen(filled: Column, kinds: Column) -> Column:
+    return F.struct(filled.alias("filled"), kinds.alias("kinds"))
+
+
+def _kind_of(value: Column, kinds_so_far: Column) -> Column:
+    """The value's kind. Once a column is known to hold text, its values need no look."""
+    return (
+        F.when(kinds_so_far >= _TEXT, _TEXT)
+        .when(to_integer(value).isNotNull(), _INTEGER)
+        .when(to_number(value).isNotNull(), _FRACTION)
+        .when(value.rlike(r"(?i)\A(?:true|false)\z"), _BOOLEAN)
+        .otherwise(_TEXT)
+    )
+
+
 def required_column_problems(files: DataFrame, table: Table) -> DataFrame:
     """The required fields of ``table`` that a staged file lacks (``no_column``) or leaves unfilled."""
     required = table.required_attributes

@@ -75,6 +75,7 @@ def dependent_orphans(tables: Tables) -> DataFrame:
     """
     depths: dict[str, DataFrame] = {}
     no_depth = F.lit(None).cast("bigint")
+    referred_to = {key.parent for table in tables.schema.entities for key in table.foreign_keys}
     for table in tables.schema.parents_first():
         if not table.has_id:
             continue
@@ -85,7 +86,8 @@ def dependent_orphans(tables: Tables) -> DataFrame:
             through_key = F.when(is_orphan, 0).otherwise(F.col("parent_depth") + 1)
             rows = join_lookup(rows, parents, key.column, "left", keys_like=stored)
             rows = pick(rows, *table.columns, depth=F.least("depth", through_key))
-        depths[table.name] = rows
+        is_reused = table.name in referred_to and table.foreign_keys
+        depths[table.name] = materialize(rows.select("id", "depth")) if is_reused else rows
     labelled = union_all(pick(rows, "id", "depth", table_name=F.lit(name)) for name, rows in depths.items())
     return labelled.where(F.isnotnull("depth")).select("table_name", "id", "depth")
 

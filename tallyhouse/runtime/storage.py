@@ -17,9 +17,9 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(tables.apply(at).stats().sizeInBytes())) for at in range(tables.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the inputs of ``rows`` stay below the session's broadcast threshold."""
-    return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def is_small(rows: DataFrame, times: int = 1) -> bool:
+    """Whether the inputs of ``rows`` stay below so many ``times`` the session's broadcast threshold."""
+    return input_bytes(rows) <= times * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 class Location:

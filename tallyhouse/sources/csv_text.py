@@ -126,12 +126,16 @@ def with_header(files: DataFrame) -> DataFrame:
     return with_computed(prepared, "header", header)
 
 
-def _with_lines(headed: DataFrame, only_if: Column | None = None) -> DataFrame:
+def record_lines() -> Column:
+    """For a row of :func:`with_header`, the text of each of the file's records."""
     each_record = _by_delimiter(
         F.col("delimiter"), lambda d: rf"(?:\A{_line_regex(d)}|\G){_LINE_BREAKS}({_line_regex(d)})"
     )
-    lines = F.regexp_extract_all("content", each_record, 1)
-    lines = lines if only_if is None else F.when(only_if, lines)
+    return F.regexp_extract_all("content", each_record, 1)
+
+
+def _with_lines(headed: DataFrame, only_if: Column | None = None) -> DataFrame:
+    lines = record_lines() if only_if is None else F.when(only_if, record_lines())
     exploded = headed.select("*", F.posexplode_outer(lines).alias("record_no", "line"))
     return exploded.drop("content").withColumn("record_no", F.col("record_no").cast("bigint") + 1)
 

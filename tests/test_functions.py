@@ -16,7 +16,7 @@ from tallyhouse.functions.casts import convert
 from tallyhouse.functions.json_text import is_json_object, json_string
 from tallyhouse.functions.lists import list_items
 from tallyhouse.functions.numbers import leading_number, to_integer, to_number
-from tallyhouse.functions.text import apply_transforms, like_ignoring_ascii_case, normalize_header
+from tallyhouse.functions.text import apply_transforms, like_ignoring_ascii_case, normalize_header, replace_at_once
 from tallyhouse.functions.times import observed_at, time_text, to_time
 from tests.support import plain
 from tests.support.awkward import TIME_TEXTS, VALUES
@@ -67,6 +67,12 @@ def test_headers_are_normalized(apply):
     assert apply(normalize_header, [" Body  Mass (g)\t", ""]) == ["body__mass_g", ""]
 
 
+def test_markers_are_replaced_at_once_and_literally(apply):
+    pairs = [(F.lit("{%1}"), F.lit("{%2}")), (F.lit("{%2}"), F.lit("%s $1\\")), (F.lit(None), F.lit("never"))]
+    texts = ["{%1} {%2} {%1}", "100% %1$s{%1}", "", None]
+    assert apply(lambda x: replace_at_once(x, *pairs), texts) == ["{%2} %s $1\\ {%2}", "100% %1$s{%2}", "", None]
+
+
 def test_like_folds_ascii_only_and_has_no_escape(apply):
     texts = ["K\\🙂", "k\\\n", "\N{KELVIN SIGN}\\x", "k\\"]
     assert apply(lambda x: like_ignoring_ascii_case(x, "K\\_"), texts) == [True, True, False, False]
