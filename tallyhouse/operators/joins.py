@@ -12,8 +12,8 @@ from tallyhouse.operators.frames import all_of
 from tallyhouse.runtime.session import task_count
 from tallyhouse.runtime.storage import input_bytes, is_small
 
-# The sketch follows ten times as many keys as it reports. Rarer hot keys are left to adaptive execution.
-_FREQUENT_KEYS = "approx_top_k(key_hash, 200, 2000)"
+# A sketch of a few kilobytes. It finds keys with a percent of the rows; adaptive execution gets the rest.
+_FREQUENT_KEYS = "approx_top_k(key_hash, 100, 300)"
 
 _TINY_BYTES = 1 << 20
 
