@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import DECIMAL
 from tallyhouse.operators.frames import pick, with_computed
-from tallyhouse.operators.joins import broadcast_if_tiny
-from tallyhouse.reports.measures import names, numeric_measures
+from tallyhouse.reports.measures import metric_names, names, numeric_measures
 from tallyhouse.runtime.literals import collect_metadata, literal, literal_rows
 from tallyhouse.warehouse import Tables
 
 MEAN, WORST, WEIGHTED_SUM = "mean", "worst", "weighted_sum"
 
+_FORMULA = "struct<metric_id: bigint, method: string, stage: bigint, bases: array<bigint>, weights: array<double>>"
+
 
 @dataclass(frozen=True)
 class Formula:
@@ -86,54 +87,56 @@ def skipped_metrics(tables: Tables, formulas: Formulas) -> DataFrame:
 
 
 def evaluate(tables: Tables, formulas: Formulas) -> DataFrame:
-    """The value of each derived metric for each observation and measurand that has all its bases.
+    """One row per derived metric and each observation and measurand that has any of its inputs.
 
-    A base is a value computed at an earlier stage, or else the most recently stored number. The
-    measures are shuffled into one row per observation and measurand, which holds at most one value
-    per base metric; all stages then run on that row.
+    An input is a value computed at an earlier stage, or else the most recently stored number.
+    ``value_num`` is null unless all ``inputs_needed`` were found. The measures are shuffled into one
+    row per observation and measurand, with at most one value per base metric; all stages run on it.
     """
-    every = [formula for stage in formulas.stages for formula in stage]
+    staged = [[{**vars(each), "stage": at} for each in stage] for at, stage in enumerate(formulas.stages, 1)]
+    stages = literal(staged, f"array<array<{_FORMULA}>>")
+    bases = sorted({base for stage in formulas.stages for each in stage for base in each.bases})
+
     subject = ["observation_id", "measurand_id"]
-    inputs = numeric_measures(tables).where(
-        F.isnotnull("observation_id") & F.col("metric_id").isin(sorted({b for each in every for b in each.bases}))
-    )
-    entry = F.struct("metric_id", "value_num")
-    rows = (
-        inputs.groupBy(*subject, "metric_id")
+    stored = (
+        numeric_measures(tables)
+        .where(F.isnotnull("observation_id") & F.col("metric_id").isin(bases))
+        .groupBy(*subject, "metric_id")
         .agg(F.max_by("value_num", "measure_id").alias("value_num"))
         .groupBy(*subject)
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("stored"))
-        .withColumn("computed", F.create_map().cast("map<bigint, double>"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("metric_id", "value_num"))).alias("stored"))
     )
-    shape = "array<struct<metric_id: bigint, method: string, bases: array<bigint>, weights: array<double>>>"
-    stages = literal([[vars(each) for each in stage] for stage in formulas.stages], f"array<{shape}>")
-    computed = F.aggregate(stages, F.col("computed"), _run_stage)
-    values = with_computed(rows, "computed", computed).select(
-        *subject, F.explode("computed").alias("metric_id", "value_num")
+    nothing_yet = F.create_map().cast("map<bigint, double>")
+    evaluated = with_computed(stored, "computed", F.aggregate(stages, nothing_yet, _run_stage))
+
+    def found(bases: Column) -> Column:
+        return F.size(F.filter(bases, lambda base: _input(F.col("computed"), base).isNotNull()))
+
+    started = evaluated.select("*", F.inline(F.filter(F.flatten(stages), lambda each: found(each["bases"]) > 0)))
+    return pick(
+        started.join(metric_names(tables, "metric_name"), "metric_id"),
+        *subject,
+        "metric_id",
+        "metric_name",
+        "method",
+        "stage",
+        inputs_needed=F.size("bases").cast("bigint"),
+        inputs_found=found(F.col("bases")).cast("bigint"),
+        value_num=F.try_element_at("computed", "metric_id"),
     )
 
-    described = literal_rows(
-        tables.spark,
-        [{**vars(each), "stage": at} for at, stage in enumerate(formulas.stages, 1) for each in stage],
-        "metric_id bigint, method string, stage bigint",
-    ).join(names(tables, "metric", "metric_id", "metric_name"), "metric_id")
-    return values.join(broadcast_if_tiny(described), "metric_id").select(
-        *subject, "metric_id", "metric_name", "method", "stage", "value_num"
-    )
+
+def _input(computed: Column, base: Column) -> Column:
+    return F.coalesce(F.try_element_at(computed, base), F.try_element_at("stored", base))
 
 
 def _run_stage(computed: Column, stage: Column) -> Column:
     def value_of(formula: Column) -> Column:
-        inputs = F.zip_with(
-            formula["bases"],
-            formula["weights"],
-            lambda base, weight: weight
-            * F.coalesce(F.try_element_at(computed, base), F.try_element_at("stored", base)),
-        )
-        total = F.aggregate(inputs, F.lit(0.0), lambda so_far, term: so_far + term)
+        terms = F.zip_with(formula["bases"], formula["weights"], lambda base, weight: weight * _input(computed, base))
+        total = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
         return (
-            F.when(formula["method"] == MEAN, total / F.size(inputs))
-            .when(formula["method"] == WORST, F.when(total.isNotNull(), F.array_min(inputs)))
+            F.when(formula["method"] == MEAN, total / F.size(formula["bases"]))
+            .when(formula["method"] == WORST, F.when(total.isNotNull(), F.array_min(terms)))
             .otherwise(total)
         )
 

@@ -15,8 +15,8 @@ from tallyhouse.sources.csv_text import (
     header_position,
     name_empty_headers,
     null_if_missing,
-    record_lines,
     split_fields,
+    with_blocks,
     with_header,
     with_records,
 )
@@ -33,7 +33,7 @@ def profile_columns(files: DataFrame) -> DataFrame:
     """For each column of each CSV file: its normalized name, its type, and whether it is a metric.
 
     The type is the first of empty, integer, number, boolean and text that fits all its values. Each
-    file is folded into its profile where it is read, so nothing is shuffled.
+    block of records is folded into a profile where it lies, so only profiles are shuffled.
     """
 
     def add_field(seen: Column, field: Column) -> Column:
@@ -44,11 +44,15 @@ def profile_columns(files: DataFrame) -> DataFrame:
     def add_record(profile: Column, fields: Column) -> Column:
         return F.when(F.size(fields) <= F.size(profile), F.zip_with(profile, fields, add_field)).otherwise(profile)
 
-    records = F.transform(record_lines(), lambda line: split_fields(line, F.col("delimiter")))
+    records = F.transform("lines", lambda line: split_fields(line, F.col("delimiter")))
     nothing_seen = F.array_repeat(_seen(F.lit(0).cast("bigint"), F.lit(0)), F.size("header"))
-    profiles = with_header(files).select("path", "header", F.posexplode(F.aggregate(records, nothing_seen, add_record)))
-    counts = pick(
-        profiles, "path", "col.*", column_no=F.col("pos").cast("bigint") + 1, column_name=F.get("header", "pos")
+    profile = F.aggregate(records, nothing_seen, add_record)
+    counts = (
+        with_blocks(with_header(files))
+        .select("path", "header", F.posexplode(profile))
+        .transform(pick, "path", "col.*", column_no=F.col("pos").cast("bigint") + 1, column_name=F.get("header", "pos"))
+        .groupBy("path", "column_no", "column_name")
+        .agg(F.sum("filled").alias("filled"), F.bit_or("kinds").alias("kinds"))
     )
 
     kinds = F.col("kinds")

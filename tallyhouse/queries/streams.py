@@ -8,33 +8,34 @@ from tallyhouse.queries.outputs import new_warehouse
 from tallyhouse.schema.results import BIAS_VERDICTS, LONG_RESULTS, RESULT_FILES
 from tallyhouse.streaming.files import RESPONSE_SCHEMA, ingest_responses
 from tallyhouse.streaming.results import RESULT_SCHEMA, keep_results_current
-from tallyhouse.streaming.runner import replay_table
+from tallyhouse.streaming.runner import replay_table, state_session
 from tallyhouse.streaming.verdicts import SUMMARY_SCHEMA, keep_counts_current
 from tallyhouse.warehouse import Warehouse
 
 BATCHES = 3
 
 
-def _replay(warehouse: Warehouse, data_dir: str, table: str, columns: str) -> DataFrame:
-    return replay_table(warehouse.spark, f"{data_dir}/{table}.parquet", columns, BATCHES, f"{warehouse.folder}/inbox")
+def _replay(spark: SparkSession, table: str, columns: str, warehouse: Warehouse) -> DataFrame:
+    return replay_table(spark, f"{table}.parquet", columns, BATCHES, f"{warehouse.folder}/inbox")
 
 
 def stream_ingest_new_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load each bias response file exactly once as it arrives, and return all loaded responses."""
     warehouse = new_warehouse(spark, out_dir, RESPONSE_SCHEMA)
-    ingest_responses(_replay(warehouse, data_dir, "result_files", RESULT_FILES), warehouse)
+    ingest_responses(_replay(spark, f"{data_dir}/result_files", RESULT_FILES, warehouse), warehouse)
     return warehouse["response"]
 
 
 def stream_upsert_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the current value of each logged result up to date, and return the final table."""
     warehouse = new_warehouse(spark, out_dir, RESULT_SCHEMA)
-    keep_results_current(_replay(warehouse, data_dir, "long_results", LONG_RESULTS), warehouse)
+    keep_results_current(_replay(spark, f"{data_dir}/long_results", LONG_RESULTS, warehouse), warehouse)
     return warehouse["current_result"]
 
 
 def stream_verdict_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each run's bias verdict counts current while verdicts arrive, and return the final counts."""
     warehouse = new_warehouse(spark, out_dir, SUMMARY_SCHEMA)
-    keep_counts_current(_replay(warehouse, data_dir, "bias_verdicts", BIAS_VERDICTS), warehouse)
+    verdicts = _replay(state_session(spark), f"{data_dir}/bias_verdicts", BIAS_VERDICTS, warehouse)
+    keep_counts_current(verdicts, warehouse)
     return warehouse["verdict_summary"]

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import to_integer, to_number
 from tallyhouse.functions.text import column
 from tallyhouse.sources.csv_text import null_if_missing
 
@@ -37,6 +38,21 @@ def read_csv(spark: SparkSession, path: str, delimiter: str = ",", multiline: bo
     )
 
 
+def with_inferred_types(rows: DataFrame) -> DataFrame:
+    """Turn each text column whose values are all integers, or all numbers, into that type. Takes one pass."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    readers = (to_integer, to_number)
+
+    def fits(name: str) -> Column:
+        filled = F.count(column(name))
+        return F.array(*[(filled > 0) & (F.count(read(column(name))) == filled) for read in readers])
+
+    verdicts = rows.agg(F.array(*map(fits, texts))).first()[0]
+    return rows.withColumns(
+        {name: readers[fit.index(True)](column(name)) for name, fit in zip(texts, verdicts) if any(fit)}
+    )
+
+
 def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new folder of UTF-8 files, each with a header. Null and empty text are empty fields."""
     writer = rows.write.options(**_EXACT, **_KEEP_PADDING, **_NO_CHECKSUM_FILES, emptyValue="")

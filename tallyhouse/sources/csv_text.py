@@ -1,7 +1,7 @@
 """Reading a table of CSV files, each by its own header and delimiter.
 
 Spark's CSV reader applies one header and one delimiter to all files of a scan. Result files differ
-in both, so their text is split with Spark's string functions instead, in one pass and no shuffle.
+in both, so their text is split with Spark's string functions instead.
 
 The rules: a leading byte order mark is dropped. The first line is the header, and the delimiter is
 ``;`` if it holds one, else ``,``. Quoted fields may hold delimiters, line breaks and doubled quotes.
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import SPACE, normalize_header
 from tallyhouse.operators.frames import all_of, any_of, pick, with_computed
 from tallyhouse.runtime.scratch import materialize
+from tallyhouse.runtime.session import task_count
+from tallyhouse.runtime.storage import is_small
 
 # Fields that stand for a missing value, as pandas and spreadsheets write them.
 MISSING_TOKENS = (
@@ -33,6 +35,9 @@ MISSING_COLUMN = "missing_column"
 NO_USABLE_COLUMN = "no_usable_column"
 COLLIDING_HEADERS = "colliding_headers"
 
+LONG_FILE_BYTES = 1 << 20
+_BLOCK_LINES = 1000
+
 # All loops are possessive, so matching takes linear time and no stack however long a field is.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED = rf'"{_INSIDE_QUOTES}"?+'
@@ -126,18 +131,40 @@ def with_header(files: DataFrame) -> DataFrame:
     return with_computed(prepared, "header", header)
 
 
-def record_lines() -> Column:
-    """For a row of :func:`with_header`, the text of each of the file's records."""
+def with_blocks(headed: DataFrame, only_if: Column | None = None) -> DataFrame:
+    """Replace the ``content`` of :func:`with_header` rows by ``lines``, the texts of the file's records.
+
+    A long file becomes many blocks, dealt out to all tasks, so that one task only has to find its
+    line ends. ``lines_before`` counts the records in a file's earlier blocks. Other files are one
+    block each and are not shuffled. ``lines`` is null for a file that fails ``only_if``.
+    """
     each_record = _by_delimiter(
         F.col("delimiter"), lambda d: rf"(?:\A{_line_regex(d)}|\G){_LINE_BREAKS}({_line_regex(d)})"
     )
-    return F.regexp_extract_all("content", each_record, 1)
+    lines = F.regexp_extract_all("content", each_record, 1)
+    lines = lines if only_if is None else F.when(only_if, lines)
+
+    def whole(files: DataFrame) -> DataFrame:
+        return files.withColumns({"lines": lines, "lines_before": F.lit(0)}).drop("content")
+
+    if is_small(headed):
+        return whole(headed)
+    is_long = F.octet_length("content") > LONG_FILE_BYTES
+    starts = F.sequence(F.lit(0), F.greatest(F.size("all_lines") - 1, F.lit(0)), F.lit(_BLOCK_LINES))
+    blocks = F.transform(starts, lambda start: F.struct(start, F.slice("all_lines", start + 1, _BLOCK_LINES)))
+    dealt = (
+        with_computed(headed.where(is_long), "all_lines", lines)
+        .select("*", F.inline(blocks).alias("lines_before", "lines"))
+        .drop("content", "all_lines")
+        .repartition(task_count(headed.sparkSession), "path", "lines_before")
+    )
+    return whole(headed.where(~is_long)).unionByName(dealt)
 
 
 def _with_lines(headed: DataFrame, only_if: Column | None = None) -> DataFrame:
-    lines = record_lines() if only_if is None else F.when(only_if, record_lines())
-    exploded = headed.select("*", F.posexplode_outer(lines).alias("record_no", "line"))
-    return exploded.drop("content").withColumn("record_no", F.col("record_no").cast("bigint") + 1)
+    exploded = with_blocks(headed, only_if).select("*", F.posexplode_outer("lines").alias("record_no", "line"))
+    record_no = F.col("lines_before").cast("bigint") + F.col("record_no") + 1
+    return exploded.withColumn("record_no", record_no).drop("lines", "lines_before")
 
 
 def with_records(headed: DataFrame, only_if: Column | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import to_integer, to_number
 from tallyhouse.operators.frames import pick, union_all
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.runtime.scratch import write_table
@@ -40,13 +41,18 @@ def files_of_kind(files: DataFrame, kind: str) -> DataFrame:
 
 
 def read_kind(files: DataFrame, kind: str) -> Records:
-    """The records of one kind, with a column per header of that kind; null where a file lacks it."""
+    """The records of one kind, with a typed column per header of that kind; null where a file lacks it."""
     fields = {column_of(header): Field([header], required=False) for header in HEADERS[kind]}
-    return read_records(files_of_kind(files, kind), fields)
+    figures = {
+        column_of(header): (to_integer if header.endswith(("Nr", "Total")) else to_number)(column_of(header))
+        for header in SUMMARY_FIGURES
+        if kind == SUMMARIES
+    }
+    return Records(read_records(files_of_kind(files, kind), fields).parsed.withColumns(figures))
 
 
 def extract_run_tree(files: DataFrame, folder: str) -> dict[str, Records]:
-    """Write one Parquet table per kind into ``folder`` and return the tables."""
+    """Write one Parquet table of :class:`Records` per kind into ``folder``, and return the tables."""
 
     def extract(kind: str) -> Records:
         return Records(write_table(read_kind(files, kind).parsed, f"{folder}/{kind}").rows)

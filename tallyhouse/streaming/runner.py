@@ -11,6 +11,16 @@ from tallyhouse.runtime.storage import Location
 from tallyhouse.warehouse import Transaction, Warehouse
 
 
+def state_session(spark: SparkSession, partitions: int | None = None) -> SparkSession:
+    """A session in which to read a stream that keeps state, by default in one partition per core.
+
+    Every batch commits every state partition, so a count that suits large joins is far too high here.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions or spark.sparkContext.defaultParallelism)
+    return session
+
+
 def read_inbox(spark: SparkSession, folder: str, columns: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that are dropped into ``folder``, as a stream."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}

@@ -411,15 +411,18 @@ def evaluate_derived_metrics(data):
             return math.inf
         return 1 + max(stage(base, (*seen, metric)) for base in bases[metric]) if metric in formulas else 0
 
+    def inputs_of(metric, known):
+        return [known.get(base) if (value := computed(base, known)) is None else value for base in bases[metric]]
+
     def computed(metric, known):
-        if metric not in formulas:
+        if metric not in formulas or None in (inputs := inputs_of(metric, known)):
             return None
-        inputs = [known.get(base) if (value := computed(base, known)) is None else value for base in bases[metric]]
         method, weights = formulas[metric]
         combine = {"mean": fmean, "worst": min, "weighted_sum": sum}[method]
-        return None if None in inputs else combine([weight * value for weight, value in zip(weights, inputs)])
+        return combine([weight * value for weight, value in zip(weights, inputs)])
 
-    stages = {metric: stage(metric) for metric in formulas}
-    for (subject, known), metric in itertools.product(stored.items(), formulas):
-        if stages[metric] < math.inf and (value := computed(metric, known)) is not None:
-            yield *subject, metric, names[metric], formulas[metric][0], stages[metric], value
+    stages = {metric: stage(metric) for metric in formulas if stage(metric) < math.inf}
+    for (subject, known), metric in itertools.product(stored.items(), stages):
+        if found := sum(value is not None for value in inputs_of(metric, known)):
+            about = metric, names[metric], formulas[metric][0], stages[metric]
+            yield *subject, *about, len(bases[metric]), found, computed(metric, known)

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 
 from tallyhouse import EVALUATION, CsvFiles, load
 from tallyhouse.errors import SpecError
-from tallyhouse.sources.csv_files import FILE_ORDER, read_csv
+from tallyhouse.sources.csv_files import FILE_ORDER, read_csv, with_inferred_types
 from tallyhouse.sources.csv_text import Field, malformed_records, read_cells, read_records
 from tallyhouse.sources.files import matching, read_folder
 from tallyhouse.sources.staging import read_staging, staging_spec, write_staging
@@ -87,6 +87,13 @@ def test_a_large_file_is_split_among_tasks_and_keeps_its_order(spark, tmp_path):
     assert ordered == [(str(n), "x" if n % 2 else None) for n in range(3000)]
 
 
+def test_column_types_are_inferred_from_all_values(spark):
+    rows = frame(spark, "a string, b string, c string, d string", [("1", "1", "1", None), (None, ".5", "1d", None)])
+    typed = with_inferred_types(rows)
+    assert [kind for _, kind in typed.dtypes] == ["bigint", "double", "string", "string"]
+    assert rows_of(typed) == [(None, 0.5, "1d", None), (1, 1.0, "1", None)]
+
+
 def test_large_files_with_differing_headers_are_refused(spark, tmp_path):
     (tmp_path / "1.csv").write_text("a,b\n1,2\n")
     (tmp_path / "2.csv").write_text("b,a\n2,1\n")

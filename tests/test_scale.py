@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import hot_keys, join_lookup
 from tallyhouse.operators.keys import key_index
 from tallyhouse.operators.numbering import number_rows
+from tallyhouse.quality.files import profile_columns
 from tallyhouse.queries import analysis, checks, files, reports
 from tallyhouse.sources.csv_text import Field, read_records
 from tallyhouse.sources.data_folder import DataFolder
-from tests.support.frames import frame, rows_of
+from tests.support.frames import files_frame, frame, rows_of
 from tests.support.plans import plan_of, settings_of
 
 ROWS = 120_000
@@ -70,6 +71,18 @@ def test_a_hot_key_is_split_when_rows_are_numbered(skewed):
     assert largest_share(number_rows(skewed, ["key", "id"]).rows, F.input_file_name()) < 0.1
 
 
+def test_the_records_of_one_long_file_are_shared_among_tasks(spark):
+    text = "n,padding\n" + "".join(f"{n},some padding\n" for n in range(1, ROWS + 1))
+    with settings_of(spark, SMALL_CLUSTER):
+        delivered = files_frame(spark, {"long": text, "short": "n\n1", "long but rejected": "x" + text})
+        records = read_records(delivered, {"n": Field(["n"])})
+        assert largest_share(records.rows, F.spark_partition_id()) < 0.1
+        assert records.rows.where("n = record_no").distinct().count() == ROWS + 1
+        assert rows_of(records.unreadable, "path") == [("long but rejected",)]
+        profile = rows_of(profile_columns(delivered).where("path = 'long'"), "column_name", "filled", "data_type")
+    assert profile == [("n", ROWS, "integer"), ("padding", ROWS, "text")]
+
+
 def test_measures_are_not_shuffled_to_meet_the_catalog(spark, awkward_dir):
     with settings_of(spark, SMALL_CLUSTER):
         assert "hashpartitioning" not in plan_of(reports.measures_above_threshold(spark, awkward_dir))
