@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import to_number
+from tallyhouse.functions.placeholders import or_placeholder
 from tallyhouse.functions.text import prefixed
 from tallyhouse.importers.context import Context, Profile, direct_metrics
-from tallyhouse.importers.details import append_details, observe_groups, or_placeholder
+from tallyhouse.importers.details import append_details, observe_groups
 from tallyhouse.jobs.configs import stage_configs
 from tallyhouse.jobs.metric_columns import MetricColumns
 from tallyhouse.jobs.observations import REFRESHED_COLUMNS
@@ -24,7 +25,6 @@ from tallyhouse.quality.files import NON_METRIC_COLUMNS
 from tallyhouse.quality.keys import require_parents
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.runtime.threads import together
-from tallyhouse.schema.evaluation import NOT_AVAILABLE
 from tallyhouse.sources.configs import RunConfigs
 from tallyhouse.sources.csv_text import header_position, malformed_records, with_columns, with_header, with_records
 from tallyhouse.warehouse import Warehouse
@@ -128,7 +128,7 @@ def import_summaries(
             join_lookup(means, datasets, "measurand_name")
             .transform(join_lookup, observations, "observation_name", keys_like=means)
             .join(metrics, "metric_name")
-            .withColumn("value", F.coalesce(F.col("value_num").cast("string"), F.lit(NOT_AVAILABLE)))
+            .withColumn("value", or_placeholder("value_num"))
             .withColumns(constants(unit="", error="", uncertainty=0.0))
         )
         audit = ["path", "slice", "metric_name", "value_num", "observation_name", "measurand_name"]

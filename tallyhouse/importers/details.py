@@ -7,18 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.placeholders import or_placeholder
 from tallyhouse.importers.context import Context
 from tallyhouse.operators.frames import pick
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.runtime.scratch import Written
-from tallyhouse.schema.evaluation import NOT_APPLICABLE, NOT_AVAILABLE
+from tallyhouse.schema.evaluation import NOT_APPLICABLE
 from tallyhouse.warehouse import Transaction
 
 
-def or_placeholder(name: str) -> Column:
-    return F.coalesce(name, F.lit(NOT_AVAILABLE))
-
-
 def observe_groups(context: Context, groups: DataFrame, key: Sequence[str]) -> DataFrame:
     """Append an observation for each row of ``groups``, named after its ``key``.
 

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import to_number
+from tallyhouse.functions.placeholders import or_placeholder
 from tallyhouse.functions.text import prefixed
 from tallyhouse.importers.context import Context, Profile, direct_metrics
-from tallyhouse.importers.details import append_details, or_placeholder
+from tallyhouse.importers.details import append_details
 from tallyhouse.operators.frames import pick
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.quality.keys import require_parents

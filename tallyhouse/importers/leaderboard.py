@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import LoadError
+from tallyhouse.functions.placeholders import or_placeholder, stored_score
 from tallyhouse.functions.text import strip
 from tallyhouse.functions.times import observed_at
-from tallyhouse.importers.details import or_placeholder
 from tallyhouse.jobs.metric_columns import MetricColumns
-from tallyhouse.operators.frames import pick, union_all
+from tallyhouse.operators.frames import pick
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.numbering import number_rows, spread_evenly
 from tallyhouse.reports.measures import measures, metric_names
@@ -62,81 +62,47 @@ def import_exam_results(
             lambda: number_rows(catalog, ["id"], "id").rows,
             lambda: tx.set_aside("unnamed_models", leaderboard.where(F.isnull("llm"))),
         )
-        tables = {"metric": metrics, **_context_rows(tx, exam, sittings, when)}
-        columns, *written = together(
+        parts = [("metric", metrics), *_exam_rows(tx, exam).items(), *_sitting_rows(sittings, exam, when).items()]
+        columns, *_ = together(
             tx.spark,
             lambda: MetricColumns.match(metrics, EXAM_SCORES),
-            *[partial(tx.append, name, rows) for name, rows in tables.items()],
+            *[partial(tx.append, name, rows) for name, rows in parts],
         )
-        row_counts = dict.fromkeys(tx.schema, 0) | {name: part.count for name, part in zip(tables, written)}
-        row_counts["measure"] = tx.append("measure", _scores(sittings, columns)).count
+        tx.append("measure", _scores(sittings, columns))
+    row_counts = {name: tx.appended_count(name) for name in tx.schema}
     log.info("rows per table: %s", row_counts)
     return LeaderboardImport(row_counts, rejected)
 
 
-def _context_rows(
-    tables: Tables, exam: str, sittings: DataFrame, when: datetime | str | None
-) -> dict[str, DataFrame]:
-    def fixed(table: str, *rows: dict) -> DataFrame:
-        return literal_rows(tables.spark, rows, tables.schema[table].ddl)
+def _exam_rows(tables: Tables, exam: str) -> dict[str, DataFrame]:
+    """The rows that describe the exam itself, by table."""
+    named = {"name": exam, "description": exam}
+    dataset = {"source": exam, "version": NOT_AVAILABLE, "licensing": "Proprietary", "dataset_type": "Test"}
+    rows = {
+        "project": [{"id": _PROJECT, "name": exam, "status": "Ready"}],
+        "configuration": [{"id": _CONFIGURATION, **named}],
+        "datashape": [{"id": _DATASHAPE, "accepted_target_values": NOT_AVAILABLE}],
+        "dataset": [{"id": _DATASET, "datashape_id": _DATASHAPE, **dataset}],
+        "element": [
+            {"id": _DATASET, "type_spec": "dataset", "project_id": _PROJECT, **named},
+            {"id": _EXAM, "type_spec": "exam", "project_id": _PROJECT, **named},
+        ],
+    }
+    return {name: literal_rows(tables.spark, listed, tables.schema[name].ddl) for name, listed in rows.items()}
+
 
-    about_exam = {"name": exam, "description": exam, "project_id": _PROJECT}
-    model_id = F.col("id") + _EXAM
+def _sitting_rows(sittings: DataFrame, exam: str, when: datetime | str | None) -> dict[str, DataFrame]:
+    """The rows that each sitting gives, by table."""
+    model_id, size = F.col("id") + _EXAM, or_placeholder("size")
+    as_model = constants(type_spec="model", project_id=_PROJECT)
+    published = {"source": "llm", "licensing": "closed_open"}
+    observed = constants(description=exam, observer="system", dataset_2_id=_DATASET, when_observed=observed_at(when))
     return {
-        "project": fixed("project", {"id": _PROJECT, "name": exam, "status": "Ready"}),
-        "configuration": fixed("configuration", {"id": _CONFIGURATION, "name": exam, "description": exam}),
-        "datashape": fixed("datashape", {"id": _DATASHAPE, "accepted_target_values": NOT_AVAILABLE}),
-        "element": union_all(
-            [
-                fixed(
-                    "element",
-                    {"id": _DATASET, "type_spec": "dataset", **about_exam},
-                    {"id": _EXAM, "type_spec": "exam", **about_exam},
-                ),
-                pick(
-                    sittings,
-                    id=model_id,
-                    name="llm",
-                    description=or_placeholder("family"),
-                    **constants(type_spec="model", project_id=_PROJECT),
-                ),
-            ]
-        ),
-        "dataset": fixed(
-            "dataset",
-            {
-                "id": _DATASET,
-                "source": exam,
-                "version": NOT_AVAILABLE,
-                "licensing": "Proprietary",
-                "dataset_type": "Test",
-                "datashape_id": _DATASHAPE,
-            },
-        ),
-        "model": pick(
-            sittings,
-            id=model_id,
-            pid="llm",
-            data=F.coalesce(F.col("size").cast("string"), F.lit(NOT_AVAILABLE)),
-            source="llm",
-            licensing="closed_open",
-            dataset_id=F.lit(_DATASET),
-        ),
-        "tool": pick(
-            sittings, "id", name="llm", source="llm", version=F.lit(NOT_AVAILABLE), licensing="closed_open"
-        ),
-        "evaluation": pick(
-            sittings, "id", **constants(status="Done", config_id=_CONFIGURATION, project_id=_PROJECT)
-        ),
-        "observation": pick(
-            sittings,
-            "id",
-            name="llm",
-            when_observed=observed_at(when),
-            eval_id="id",
-            tool_id="id",
-            **constants(description=exam, observer="system", dataset_2_id=_DATASET),
-        ),
+        "element": pick(sittings, id=model_id, name="llm", description=or_placeholder("family"), **as_model),
+        "model": pick(sittings, id=model_id, pid="llm", data=size, dataset_id=F.lit(_DATASET), **published),
+        "tool": pick(sittings, "id", name="llm", version=F.lit(NOT_AVAILABLE), **published),
+        "evaluation": pick(sittings, "id", **constants(status="Done", config_id=_CONFIGURATION, project_id=_PROJECT)),
+        "observation": pick(sittings, "id", name="llm", eval_id="id", tool_id="id", **observed),
     }
 
 
@@ -151,21 +117,9 @@ def _scores(sittings: DataFrame, columns: MetricColumns) -> DataFrame:
 
 def stored_scores(tables: Tables) -> DataFrame:
     """The scores of an imported leaderboard, with their tool and metric."""
-    return pick(
-        measures(tables)
-        .join(metric_names(tables, "metric_name"), "metric_id")
-        .join(
-            pick(tables["observation"], "tool_id", observation_id="id").join(
-                pick(tables["tool"], "licensing", tool_id="id", tool_name="name"), "tool_id"
-            ),
-            "observation_id",
-        ),
-        "observation_id",
-        "metric_id",
-        "measure_id",
-        "tool_name",
-        "licensing",
-        "metric_name",
-        "unit",
-        value_num=F.nullif("value", F.lit(NOT_AVAILABLE)).cast("double"),
-    )
+    tools = pick(tables["tool"], "licensing", tool_id="id", tool_name="name")
+    observations = pick(tables["observation"], "tool_id", observation_id="id").join(tools, "tool_id")
+    metrics = metric_names(tables, "metric_name")
+    scores = measures(tables).join(metrics, "metric_id").join(observations, "observation_id")
+    shown = ("observation_id", "metric_id", "measure_id", "tool_name", "licensing", "metric_name", "unit")
+    return pick(scores, *shown, value_num=stored_score("value"))

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analysis.rag import aggregate_scores
 from tallyhouse.functions.casts import convert
+from tallyhouse.functions.placeholders import or_placeholder, stored_score
 from tallyhouse.functions.text import prefixed
 from tallyhouse.importers.context import Context, Profile
-from tallyhouse.importers.details import append_details, observe_groups, or_placeholder
+from tallyhouse.importers.details import append_details, observe_groups
 from tallyhouse.jobs.metric_columns import MetricColumns
 from tallyhouse.operators.dedupe import keep_first
 from tallyhouse.operators.frames import pick
@@ -25,7 +26,6 @@ from tallyhouse.reports.wide import pivot_measurands
 from tallyhouse.runtime.literals import literal_rows
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.runtime.threads import together
-from tallyhouse.schema.evaluation import NOT_AVAILABLE
 from tallyhouse.schema.results import RAG_AGGREGATES
 from tallyhouse.sources.csv_text import Field, read_records
 from tallyhouse.warehouse import Transaction, Warehouse
@@ -190,6 +190,5 @@ def import_details(
 
         cells = metrics.as_text_measures(keyed, ["row_no", "run_id", "observation_id", "measurand_id"])
         numeric = [name for name, kind in rows.dtypes if kind not in ("string", "boolean")]
-        is_number = F.col("metric_name").isin(numeric) & (F.col("value") != NOT_AVAILABLE)
-        measures = cells.withColumn("value_num", F.when(is_number, F.col("value").try_cast("double")))
+        measures = cells.withColumn("value_num", F.when(F.col("metric_name").isin(numeric), stored_score("value")))
         return append_details(tx, measures, ["row_no", "run_id", "metric_name", "value_num"]).rows

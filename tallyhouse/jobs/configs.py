@@ -79,10 +79,11 @@ def write_wide_configs(configs: RunConfigs, folder: str) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("name", "text"))).alias("leaves"))
     )
     runs = configs.runs().join(by_run, "run_id", "left")
-    if len({name.lower() for name in columns}) < len(columns):
+    key = "_run_id" if "run_id" in columns else "run_id"
+    if len({name.lower() for name in (key, *columns)}) <= len(columns):
         runs = _in_case_sensitive_session(runs)
     cells = [F.col("leaves")[name].cast(data_type).alias(name) for name, data_type in columns.items()]
-    write_table(runs.select("run_id", *cells), f"{folder}/configs")
+    write_table(runs.select(F.col("run_id").alias(key), *cells), f"{folder}/configs")
 
     return leaves.groupBy(F.col("name").alias("column_name")).agg(
         F.count("*").alias("filled_runs"),

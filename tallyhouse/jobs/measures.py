@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import LoadError, SpecError
 from tallyhouse.functions.numbers import to_number
+from tallyhouse.functions.placeholders import or_placeholder
 from tallyhouse.functions.text import column, strip
 from tallyhouse.jobs.guards import require_rows
 from tallyhouse.jobs.metric_columns import MetricColumns
-from tallyhouse.operators.frames import pick
+from tallyhouse.operators.frames import pick, union_all
 from tallyhouse.operators.joins import broadcast_if_tiny, join_lookup
 from tallyhouse.operators.numbering import number_rows, spread_evenly
 from tallyhouse.operators.pairing import find_name_column, pair_tools
@@ -25,7 +26,7 @@ from tallyhouse.reports.measures import select_metrics
 from tallyhouse.runtime.literals import literal_rows
 from tallyhouse.runtime.scratch import materialize, write_report, write_table
 from tallyhouse.runtime.threads import together
-from tallyhouse.schema.evaluation import NOT_AVAILABLE, UNKNOWN_NUMBER
+from tallyhouse.schema.evaluation import UNKNOWN_NUMBER
 from tallyhouse.sources.csv_text import Field, malformed_records, read_cells
 from tallyhouse.warehouse import Tables, Transaction, Warehouse
 
@@ -51,6 +52,11 @@ class Pairing:
             join_lookup(tables["observation"], paired, "tool_id", "left_anti").select("id", "name", "tool_id"),
         )
 
+    def leftovers(self) -> DataFrame:
+        """Both lists as one, with the table of each row as ``kind``."""
+        lists = {"tool": self.tools_not_found_by_name, "observation": self.observations_without_row}
+        return union_all(pick(rows, kind=F.lit(kind), id="id", name="name") for kind, rows in lists.items())
+
 
 def measure_observations(
     warehouse: Warehouse,
@@ -183,9 +189,9 @@ def melt_board_files(files: DataFrame, catalog: DataFrame, folder: str) -> DataF
         "metric_id",
         metric_name="column_name",
         model_name=strip("model_name"),
-        value=F.coalesce("value", F.lit(NOT_AVAILABLE)),
+        value=or_placeholder("value"),
         value_num=to_number("value"),
-        unit=F.coalesce("unit", F.lit(NOT_AVAILABLE)),
+        unit=or_placeholder("unit"),
     )
     written, _ = together(
         files.sparkSession,

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.casts import convert
+from tallyhouse.functions.placeholders import or_placeholder
 from tallyhouse.functions.text import column
 from tallyhouse.runtime.literals import collect_metadata, literal
-from tallyhouse.schema.evaluation import NOT_APPLICABLE, NOT_AVAILABLE, UNKNOWN_NUMBER
+from tallyhouse.schema.evaluation import NOT_APPLICABLE, UNKNOWN_NUMBER
 
 _ENTRY = "struct<metric_no: int, metric_id: bigint, metric_name: string, unit: string, _column: int>"
 
@@ -64,8 +65,8 @@ class MetricColumns:
         cells = self.melt(rows, keep, lambda name: convert(column(name), types[name], "string"))
         return cells.withColumns(
             {
-                "value": F.coalesce("value", F.lit(NOT_AVAILABLE)),
-                "unit": F.coalesce("unit", F.lit(NOT_AVAILABLE)),
+                "value": or_placeholder("value"),
+                "unit": or_placeholder("unit"),
                 "error": F.lit(NOT_APPLICABLE),
                 "uncertainty": F.lit(float(UNKNOWN_NUMBER)),
             }

@@ -2,7 +2,7 @@
 
 The incoming rows are first reduced to one per key and written, which gives them a true size. When
 they are small they are broadcast and the stored table is only scanned, never shuffled; when they
-are not, the same plan runs as a shuffle join.
+are not, the two are joined with their hot keys split.
 """
 
 from __future__ import annotations
@@ -58,6 +58,7 @@ def upsert(
     keyed = incoming.withColumn("_unkeyed", F.when(~all_present(key), arrival))
     latest = materialize(keep_last(keyed, [*key, "_unkeyed"], order_by, _first_seen=F.min(arrival)))
 
+    # Few changes narrow the stored rows down without a shuffle. For many, all stored keys are counted.
     match = F.min("id") if lowest_id_only else F.count("*")
     candidates = stored.join(latest, list(key), "left_semi") if is_small(latest) else stored
     matches = candidates.groupBy(*key).agg(match.alias("_match"))

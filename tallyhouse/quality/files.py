@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from tallyhouse.sources.csv_text import (
     with_records,
 )
 from tallyhouse.sources.staging import staged_headers, staged_name
+from tallyhouse.warehouse import Tables
 
 # Numeric columns with these names describe a slice of the results and are no metrics.
 NON_METRIC_COLUMNS = ("language", "split", "subset", "run_id")
@@ -135,3 +138,31 @@ def compare_with_catalog(files: DataFrame, metrics: DataFrame) -> DataFrame:
         .otherwise("missing")
     )
     return pick(listed, "path", "name", status=status, catalog_rows=F.zeroifnull(F.get(counts, "at")))
+
+
+def compare_with_schema(files: DataFrame, tables: Tables) -> DataFrame:
+    """Per top folder and header, how many files have it and where the warehouse could put it.
+
+    This is the first step in writing a mapping spec for a new tool. ``target`` is ``metric`` if the
+    catalog has that exact name, else ``column`` if the ``tables`` listed have such a column, whatever
+    its case and spacing, else ``none``.
+    """
+    homes = defaultdict(set)
+    for table in tables.schema.entities:
+        for attribute in table.attributes:
+            for spelling in (*attribute.spellings, *staged_headers(attribute)):
+                homes[spelling.lower()].add(table.name)
+    tables_of = literal({name: ", ".join(sorted(found)) for name, found in homes.items()}, "map<string, string>")
+
+    headers = with_header(files).select(
+        F.substring_index("path", "/", 1).alias("folder"), F.explode(F.array_distinct("header")).alias("header")
+    )
+    metrics = tables["metric"].groupBy(F.col("name").alias("header")).agg(F.min("id").alias("metric_id"))
+    target = F.when(F.isnotnull("metric_id"), "metric").when(F.isnotnull("tables"), "column").otherwise("none")
+    return (
+        headers.groupBy("folder", "header")
+        .agg(F.count("*").alias("files"))
+        .join(metrics, "header", "left")
+        .withColumn("tables", F.try_element_at(tables_of, normalize_header(F.col("header"))))
+        .select("folder", "header", "files", target.alias("target"), "metric_id", "tables")
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import leading_number, to_integer, to_number
+from tallyhouse.functions.placeholders import or_placeholder
 from tallyhouse.functions.text import apply_transforms
 from tallyhouse.functions.times import time_text
 from tallyhouse.jobs import maintenance
@@ -15,7 +16,6 @@ from tallyhouse.operators.frames import pick
 from tallyhouse.operators.merge import UPDATED
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.queries.outputs import stored_warehouse
-from tallyhouse.schema.evaluation import NOT_AVAILABLE
 from tallyhouse.schema.results import RESULT_KEY
 from tallyhouse.sources.data_folder import DataFolder
 from tallyhouse.warehouse import Snapshot
@@ -42,7 +42,7 @@ def cast_values(spark: SparkSession, data_dir: str) -> DataFrame:
         as_int=to_integer("value"),
         as_float=to_number("value"),
         as_real=leading_number(F.col("value")),
-        filled=F.coalesce("value", F.lit(NOT_AVAILABLE)),
+        filled=or_placeholder("value"),
     )
 
 

@@ -9,7 +9,7 @@ from tallyhouse.jobs.configs import store_configs, write_wide_configs
 from tallyhouse.jobs.flat_files import conform_files
 from tallyhouse.jobs.measures import melt_board_files
 from tallyhouse.jobs.summaries import write_summaries
-from tallyhouse.quality.files import compare_with_catalog, profile_columns
+from tallyhouse.quality.files import compare_with_catalog, compare_with_schema, profile_columns
 from tallyhouse.queries.outputs import new_warehouse, output_folder
 from tallyhouse.runtime.scratch import write_report
 from tallyhouse.schema import EVALUATION
@@ -67,6 +67,11 @@ def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_with_catalog(files, catalog)
 
 
+def compare_headers_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each header of the delivered CSV files whether a metric or a warehouse column could take it."""
+    return compare_with_schema(DataFolder(spark, data_dir).result_files(ALL_CSV_FILES), Snapshot(spark, data_dir))
+
+
 def flatten_configs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the run configs as one wide table with a row per run, and describe its columns."""
     configs = RunConfigs(DataFolder(spark, data_dir).result_files())

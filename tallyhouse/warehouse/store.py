@@ -159,7 +159,7 @@ class Transaction(_VersionReader):
         super().__init__(warehouse.spark, warehouse.folder, warehouse.schema, copy.deepcopy(warehouse.version))
         self._staging = staging
         self._part_numbers = itertools.count(1)
-        self._appended: dict[str, list[DataFrame]] = {}
+        self._appended: dict[str, list[Written]] = {}
 
     def highest_id(self, name: str) -> int:
         """The table's highest id, or 0 if it is empty."""
@@ -174,7 +174,7 @@ class Transaction(_VersionReader):
         part, written = self._stage(name, conform(rows, self.schema.table(name), audit), figures)
         if written.count:
             self.version.tables.setdefault(name, []).append(part)
-            self._appended.setdefault(name, []).append(written.rows.drop(*audit))
+            self._appended.setdefault(name, []).append(written)
         log.info("%s: %d rows appended", name, written.count)
         return written
 
@@ -218,7 +218,13 @@ class Transaction(_VersionReader):
 
     def appended(self) -> dict[str, DataFrame]:
         """The rows appended so far, by table."""
-        return {name: union_all(parts) for name, parts in self._appended.items()}
+        return {
+            name: union_all(part.rows.select(*self.schema[name].columns) for part in parts)
+            for name, parts in self._appended.items()
+        }
+
+    def appended_count(self, name: str) -> int:
+        return sum(part.count for part in self._appended.get(name, []))
 
     def _stage(self, label: str, rows: DataFrame, figures: dict[str, Column]) -> tuple[str, Written]:
         part = f"{self._staging}/{label}-{next(self._part_numbers)}"

@@ -11,6 +11,7 @@ from statistics import fmean
 
 import numpy as np
 
+from tallyhouse import EVALUATION
 from tests.support.plain import Ids, configs, csv_files, entities, highest, integer, number, strip, table, time
 
 EXPECTED = {}
@@ -106,6 +107,18 @@ def catalog_coverage(data):
             yield file.path, name, status, catalog[name]
 
 
+@expected
+def compare_headers_with_schema(data):
+    metric_ids = Ids(table(data, "wh_metric"), lambda metric: metric.name).known
+    seen = Counter((file.path.split("/")[0], name) for file in csv_files(data, r".*\.csv") for name in set(file.header))
+    for (folder, header), files in seen.items():
+        bare = re.sub(r"^<csv_(.*)>$|^csv_(.*)$", r"\1\2", normal(header))
+        column = {"whenobserved": "when_observed", "type": "dataset_type"}.get(bare, bare)
+        homes = ", ".join(sorted(each.name for each in EVALUATION.entities if column in each.columns))
+        target = "metric" if header in metric_ids else "column" if homes else "none"
+        yield folder, header, files, target, metric_ids.get(header), homes or None
+
+
 @expected
 def load_run_logs(data):
     needed = {"run_name", "timestamp", "dataset_id", "project_id", "seed", "prompt_name", "acc", "f1"}
