@@ -123,7 +123,7 @@ def load_metric_columns(
     metrics_sql: str | None = None,
     skip_missing: bool = False,
 ) -> BatchLoad:
-    """Apply one measure spec to every metric and every source row, in a single scan of the source.
+    """Apply one measure spec to every metric and every source row, all metrics in one plan.
 
     For each metric, ``metric_id`` is set and ``value`` comes from the column of the metric's name,
     as a float unless the spec's ``value`` says otherwise. Ids run metric by metric. ``metrics_sql``
@@ -142,6 +142,7 @@ def load_metric_columns(
             source.frame.count,
             lambda: tx.set_aside("skipped_metrics", catalog.absent),
         )
+        # One count per column of the source.
         loaded = dict(result.accepted.groupBy("metric_id").count().collect())
         rejected = {metric.id: source_rows - loaded.get(metric.id, 0) for metric in catalog.metrics}
         counts = [{"metric_id": metric_id, "cells": cells} for metric_id, cells in rejected.items() if cells]

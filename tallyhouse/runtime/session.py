@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets the sketches of a whole metric catalog be merged in memory rather than by sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # An import runs dozens of small plans, more than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -43,12 +43,16 @@ _SNAPSHOT = "<snapshot>"
 
 @dataclass
 class Version:
-    """The folders and files that make up each table, and each kind of set-aside rows, at one moment."""
+    """The folders and files that make up each table, and each kind of set-aside rows, at one moment.
+
+    ``highest_ids`` has the highest id written to each folder, which spares every load a scan for it.
+    """
 
     number: int = 0
     snapshot: str | None = None
     tables: dict[str, list[str]] = field(default_factory=dict)
     set_aside: dict[str, list[str]] = field(default_factory=dict)
+    highest_ids: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -65,6 +69,10 @@ def _part_of(file: str) -> str:
     return "/".join(file.split("/")[-3:])
 
 
+def _folder_of(part: str) -> str:
+    return "/".join(part.split("/")[:2])
+
+
 class _VersionReader(Tables):
     def __init__(self, spark: SparkSession, folder: str, schema: Schema, version: Version):
         super().__init__(spark, schema)
@@ -163,7 +171,11 @@ class Transaction(_VersionReader):
 
     def highest_id(self, name: str) -> int:
         """The table's highest id, or 0 if it is empty."""
-        return (self.has_table(name) and self[name].agg(F.max("id")).first()[0]) or 0
+        parts = self.version.tables.get(name, [])
+        found = [self.version.highest_ids.get(_folder_of(part)) for part in parts]
+        if _SNAPSHOT in parts:
+            found.append(self._snapshot[name].agg(F.max("id")).first()[0])
+        return max((highest for highest in found if highest is not None), default=0)
 
     def append(self, name: str, rows: DataFrame, audit: Sequence[str] = (), **figures: Column) -> Written:
         """Add rows, fitted to the table's columns and types.
@@ -171,7 +183,7 @@ class Transaction(_VersionReader):
         The ``audit`` columns, such as where a row came from, are stored next to the rows but are no
         part of the table. ``figures`` are aggregates to compute during the write.
         """
-        part, written = self._stage(name, conform(rows, self.schema.table(name), audit), figures)
+        part, written = self._stage_table(name, rows, audit, figures)
         if written.count:
             self.version.tables.setdefault(name, []).append(part)
             self._appended.setdefault(name, []).append(written)
@@ -181,7 +193,8 @@ class Transaction(_VersionReader):
     def portion_with(self, name: str, affected: Callable[[DataFrame], DataFrame]) -> Portion:
         """The files of the table in which ``affected`` finds rows: all that a change has to rewrite.
 
-        A snapshot is always part of the portion, because its files hold other tables too.
+        Only file names are collected. A snapshot is always part of the portion, because its files
+        hold other tables too.
         """
         parts = self.version.tables.get(name, [])
         own = [part for part in parts if part != _SNAPSHOT]
@@ -203,7 +216,7 @@ class Transaction(_VersionReader):
         **figures: Column,
     ) -> Written:
         """As :meth:`append`, but the rows take the place of the whole table, or of a ``portion`` of it."""
-        part, written = self._stage(name, conform(rows, self.schema.table(name), audit), figures)
+        part, written = self._stage_table(name, rows, audit, figures)
         self.version.tables[name] = [*(portion.other_files if portion else ()), part]
         log.info("%s: %d rows written", name, written.count)
         return written
@@ -226,6 +239,16 @@ class Transaction(_VersionReader):
     def appended_count(self, name: str) -> int:
         return sum(part.count for part in self._appended.get(name, []))
 
+    def _stage_table(
+        self, name: str, rows: DataFrame, audit: Sequence[str], figures: dict[str, Column]
+    ) -> tuple[str, Written]:
+        table = self.schema.table(name)
+        highest = {"_highest_id": F.max("id")} if table.has_id else {}
+        part, written = self._stage(name, conform(rows, table, audit), figures | highest)
+        if (highest_id := written.figures.pop("_highest_id", None)) is not None:
+            self.version.highest_ids[part] = highest_id
+        return part, written
+
     def _stage(self, label: str, rows: DataFrame, figures: dict[str, Column]) -> tuple[str, Written]:
         part = f"{self._staging}/{label}-{next(self._part_numbers)}"
         return part, write_table(rows, f"{self.folder}/{part}", **figures)

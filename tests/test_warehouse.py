@@ -90,6 +90,15 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
     assert rows_of(merged.rows, "id", "action") == [(1, "kept"), (2, "updated"), (3, "kept"), (4, "updated")]
 
 
+def test_the_highest_id_follows_appends_and_replacements(spark, warehouse):
+    fill(warehouse, tool=[{"id": 9}, {"id": 2}])
+    with Warehouse(spark, warehouse.folder).transaction() as tx:
+        tx.append("tool", frame(spark, "id bigint", [[5]]))
+        assert (tx.highest_id("tool"), tx.highest_id("project")) == (9, 0)
+        tx.replace("tool", tx["tool"].where("id < 9"))
+        assert tx.highest_id("tool") == 5
+
+
 def test_single_rows_are_reused_refreshed_or_created(warehouse):
     fill(warehouse, project=[{"id": 5, "name": "p", "status": "old"}, {"id": 3, "name": "p", "status": "old"}])
     with warehouse.transaction() as tx:
