@@ -20,7 +20,7 @@ from tallyhouse.queries.registry import all_queries
 from tallyhouse.runtime.scratch import write_report
 from tallyhouse.runtime.session import build_session
 from tallyhouse.sources.csv_files import FILE_ORDER, read_csv
-from tallyhouse.sources.files import matching, read_folder
+from tallyhouse.sources.files import read_folder
 from tallyhouse.warehouse import Snapshot, Warehouse, create_tables
 
 log = logging.getLogger("tallyhouse")
@@ -104,7 +104,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.large:
         source = Rows(read_csv(spark, args.files, args.large), FILE_ORDER)
     else:
-        source = CsvFiles(matching(read_folder(spark, args.files), args.pattern))
+        source = CsvFiles(read_folder(spark, args.files, args.pattern))
     load(Warehouse(spark, args.warehouse), source, _read_spec(Path(args.spec)), strict=args.strict)
 
 
@@ -122,7 +122,7 @@ def _read_spec(path: Path) -> dict:
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Import the result files of an evaluation tool."""
     importer, pattern = IMPORTERS[args.tool]
-    importer(Warehouse(spark, args.warehouse), matching(read_folder(spark, args.files), pattern))
+    importer(Warehouse(spark, args.warehouse), read_folder(spark, args.files, pattern))
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> int:

@@ -178,4 +178,6 @@ def _is_upsert(spec: Mapping[str, Any], columns: Collection[str]) -> bool:
     if "id" in key and "id" not in columns:
         log.warning("the upsert key holds the generated id, which matches no row: all rows are inserted")
         return False
+    if "id" in columns and key != ("id",):
+        raise SpecError("an upsert that maps id must have id as its key, or it could store an id twice")
     return True

@@ -18,19 +18,23 @@ _WILDCARD = re.compile(r"(\*\*?|#|\{\w+\})")
 _WILDCARD_REGEX = {"*": "[^/]*", "**": "(?s:.*)", "#": "[0-9]+"}
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All UTF-8 files below ``folder``, with paths relative to it, or a single file under its name.
+def read_folder(spark: SparkSession, folder: str, pattern: str = "**") -> DataFrame:
+    """The UTF-8 files below ``folder`` that are :func:`matching` ``pattern``, with paths relative to it.
 
+    Only the subfolder that the pattern starts with is listed. A single file reads under its name.
     Spark skips empty files and those whose name starts with a dot or an underscore.
     """
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    below = F.substr("path", F.lit(len(Location(spark, folder).qualified()) + 2))
-    return pick(
-        found,
+    root = Location(spark, folder).qualified()
+    subfolder = f"{root}/{_WILDCARD.split(pattern)[0].rpartition('/')[0]}"
+    listed = subfolder if Location(spark, subfolder).exists() else root
+    below = F.substr("path", F.lit(len(root) + 2))
+    files = pick(
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).load(listed),
         path=F.when(below == "", F.substring_index("path", "/", -1)).otherwise(below),
         arrived_at=F.convert_timezone(None, F.lit("UTC"), "modificationTime"),
         content=F.col("content").cast("string"),
     )
+    return matching(files, pattern)
 
 
 def matching(files: DataFrame, pattern: str) -> DataFrame:

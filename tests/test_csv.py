@@ -75,6 +75,8 @@ def test_a_folder_or_a_single_file_reads_as_a_table_of_files(spark, tmp_path):
     assert (file.path, file.content) == ("run 1%2/l'été.csv", "a\r\né")
     assert abs(file.arrived_at.replace(tzinfo=UTC) - datetime.now(UTC)) < timedelta(minutes=5)
     assert values_of(read_folder(spark, str(path)), "path") == ["l'été.csv"]
+    assert rows_of(read_folder(spark, str(tmp_path), "in box/{run}/*.csv"), "run") == [("run 1%2",)]
+    assert read_folder(spark, str(tmp_path), "absent/*.csv").isEmpty()
 
 
 def test_a_large_file_is_split_among_tasks_and_keeps_its_order(spark, tmp_path):

@@ -43,6 +43,7 @@ def stocked(warehouse):
         ({"mode": "merge"}, "unknown mode"),
         ({"mode": "upsert"}, "needs a key"),
         ({"mode": "upsert", "key": ["version"]}, "does not map"),
+        ({"mode": "upsert", "key": ["name"], "columns": {**NAME, "id": {"from": "n"}}}, "id as its key"),
         ({"pre_dedupe_on": ["version"]}, "does not map"),
         ({"dedupe": ["name"]}, "unknown keys"),
         ({"columns": {}}, "no columns"),
@@ -87,6 +88,14 @@ def test_an_upsert_on_the_generated_id_appends_and_warns(spark, warehouse, caplo
     assert "required columns empty: source, version, licensing, datashape_id" in caplog.text
 
 
+def test_an_upsert_may_bring_its_own_ids(spark, warehouse):
+    fill(warehouse, project=[{"id": 5, "name": "old", "status": "Ready"}])
+    spec = {"table": "project", "mode": "upsert", "key": "id", "columns": {**NAME, "id": {"from": "b"}}}
+    result = load(warehouse, source(spark, "a string, b string", "x5", "y2", "z?"), spec)
+    assert rows_of(warehouse["project"]) == [(2, "y", None), (5, "x", "Ready")]
+    assert (result.inserted, result.updated, result.rejected) == (1, 1, 1)
+
+
 def test_lookups_resolve_create_and_reject(spark, stocked):
     rows = logged(
         spark,
