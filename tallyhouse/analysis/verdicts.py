@@ -52,7 +52,8 @@ def judge_against_tolerance(verdicts: DataFrame, configs: RunConfigs) -> DataFra
         .when(F.col("passed_pct") >= F.col("tolerance"), PASSED)
         .otherwise(FAILED)
     )
-    return configs.attach_requirement(counts, "tolerance", how="left").withColumn("tolerance_evaluation", verdict)
+    tolerated = configs.attach_requirement(counts, "tolerance", how="left", keys_like=verdicts)
+    return tolerated.withColumn("tolerance_evaluation", verdict)
 
 
 def runs_without_config(verdicts: DataFrame, configs: RunConfigs) -> DataFrame:

@@ -83,8 +83,17 @@ class RunConfigs:
             governs=F.array_position("concern_keys", concern_key) == F.col("requirement_no") + 1,
         )
 
-    def attach_requirement(self, tests: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
-        """Add ``columns`` of the requirement that governs each row's ``run_id`` and ``concern``."""
+    def attach_requirement(
+        self, tests: DataFrame, *columns: str, how: str = "inner", keys_like: DataFrame | None = None
+    ) -> DataFrame:
+        """Add ``columns`` of the requirement that governs each row's ``run_id`` and ``concern``.
+
+        If ``tests`` is an aggregate, pass its input as ``keys_like`` so that it is computed only once.
+        """
         governing = self.requirements().where("governs").select("run_id", "concern_key", *columns)
-        keyed = tests.withColumn("concern_key", F.lower("concern"))
-        return join_lookup(keyed, governing, ["run_id", "concern_key"], how).select(*tests.columns, *columns)
+        keyed, cheap = (
+            rows.withColumn("concern_key", F.lower("concern"))
+            for rows in (tests, tests if keys_like is None else keys_like)
+        )
+        joined = join_lookup(keyed, governing, ["run_id", "concern_key"], how, keys_like=cheap)
+        return joined.select(*tests.columns, *columns)
