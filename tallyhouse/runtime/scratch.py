@@ -10,6 +10,9 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -22,6 +25,7 @@ from tallyhouse.runtime.storage import OwnedFolder
 log = logging.getLogger(__name__)
 
 _application_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 @dataclass(frozen=True)
@@ -41,18 +45,42 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise TallyhouseError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+    stand_in = OwnedFolder(spark, tempfile.gettempdir(), "tallyhouse")
+    stand_in.remove_at_exit()
+    context.setCheckpointDir(stand_in.path)
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path in the shared folder. What is written there lasts until the application ends."""
+def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
         folder = OwnedFolder(spark, shared_folder(spark), "tallyhouse")
         folder.remove_at_exit()
         _application_folders[application] = folder.path
-    return f"{_application_folders[application]}/{label}-{uuid.uuid4().hex}"
+    return _application_folders[application]
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new path in the shared folder.
+
+    What is written there lasts until the current :func:`scratch_scope` ends, or else the application.
+    """
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders handed out within the ``with`` block when it ends.
+
+    A result that must outlast the block is written to a path that was taken before it.
+    """
+    folder = OwnedFolder(spark, _application_folder(spark), "scope")
+    token = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
 def write_table(rows: DataFrame, path: str, **figures: Column) -> Written:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,8 +16,9 @@ MAX_ACTIONS_AT_ONCE = 8
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run the steps at the same time and return their results in order.
 
-    The steps keep the caller's job group. If one fails, the others finish before it is raised.
+    The steps keep the caller's job group and scratch scope. If one fails, the others finish before
+    it is raised.
     """
     with ThreadPoolExecutor(MAX_ACTIONS_AT_ONCE) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.runtime.storage import Location
+from tallyhouse.runtime.storage import input_bytes
 from tallyhouse.schema import results
 from tallyhouse.sources.files import matching
 
@@ -14,6 +14,16 @@ from tallyhouse.sources.files import matching
 _SMALLEST_SPLIT = 4 << 20
 
 
+def spread_if_small(table: DataFrame, key: str) -> DataFrame:
+    """Spread a table of texts over the cores if it is too small to give each a split of its own.
+
+    Text packs tightly and is slow to work on. Larger tables are not shuffled.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    is_small = input_bytes(table) < cores * _SMALLEST_SPLIT and len(table.inputFiles()) < cores
+    return table.repartition(cores, key) if is_small else table
+
+
 @dataclass(frozen=True)
 class DataFolder:
     """The raw result tables in ``path``, each stored as ``<name>.parquet``."""
@@ -45,14 +55,10 @@ class DataFolder:
         return self._read("bias_responses", results.BIAS_RESPONSES)
 
     def result_files(self, pattern: str | None = None) -> DataFrame:
-        """One delivered file per row, or only those :func:`matching` a path ``pattern``.
-
-        Text packs tightly and is slow to parse, so a table too small to give every core a split is
-        spread over the cores first. Larger tables are not shuffled.
-        """
-        files = self._read("result_files", results.RESULT_FILES)
-        cores = self.spark.sparkContext.defaultParallelism
-        stored = Location(self.spark, f"{self.path}/result_files.parquet")
-        if len(files.inputFiles()) < cores and stored.size() < cores * _SMALLEST_SPLIT:
-            files = files.repartition(cores, "path")
+        """One delivered file per row, or only those :func:`matching` a path ``pattern``."""
+        files = spread_if_small(self._read("result_files", results.RESULT_FILES), "path")
         return matching(files, pattern) if pattern else files
+
+    def jailbreak_files(self) -> DataFrame:
+        """One file delivered by the jailbreak tester per row."""
+        return spread_if_small(self._read("jailbreak_files", results.RESULT_FILES), "path")

@@ -17,7 +17,7 @@ from tallyhouse.sources.files import matching, read_folder
 from tallyhouse.sources.staging import read_staging, staging_spec, write_staging
 from tests.support.frames import assert_same_rows, files_frame, frame, rows_of, values_of
 from tests.support.plain import CsvFile
-from tests.support.plans import settings_of
+from tallyhouse.runtime.session import settings_of
 
 
 def noise(count: int, pieces: list[str], length: int) -> list[str]:

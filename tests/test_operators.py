@@ -21,7 +21,7 @@ from tallyhouse.operators.numbering import number_rows, with_previous, with_rank
 from tallyhouse.operators.pairing import find_name_column
 from tests.support.brute_force import leaves
 from tests.support.frames import assert_same_rows, frame, rows_of
-from tests.support.plans import settings_of
+from tallyhouse.runtime.session import settings_of
 
 STORED = "id bigint, name string, value string, note string"
 INCOMING = "n int, name string, value string, note string"

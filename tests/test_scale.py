@@ -16,7 +16,8 @@ from tallyhouse.queries import analysis, checks, files, reports
 from tallyhouse.sources.csv_text import Field, read_records
 from tallyhouse.sources.data_folder import DataFolder
 from tests.support.frames import files_frame, frame, rows_of
-from tests.support.plans import plan_of, settings_of
+from tallyhouse.runtime.session import settings_of
+from tests.support.plans import plan_of
 
 ROWS = 120_000
 
