@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +14,47 @@ from tallyhouse.operators.frames import all_of
 from tallyhouse.runtime.session import task_count
 from tallyhouse.runtime.storage import input_bytes, is_small
 
-# A sketch of a few kilobytes. It finds keys with a percent of the rows; adaptive execution gets the rest.
-_FREQUENT_KEYS = "approx_top_k(key_hash, 100, 300)"
-
 _TINY_BYTES = 1 << 20
 
+# A sketch with this many counters for each task cannot miss a key that fills half of one.
+_COUNTERS_PER_TASK = 8
+# A large sketch is split by hash into up to this many, which are merged side by side.
+_SKETCHES_PER_KEY = 16
+
+
+class HotKeys:
+    """The values of some ``keys`` of a table that would each fill more than half of an average task.
+
+    All keys are sketched in one pass, which is made when the first of them is asked for.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str | Sequence[str]):
+        self._rows, self._keys = rows, [_columns_of(key) for key in keys]
+
+    def of(self, key: str | Sequence[str]) -> dict[int, float]:
+        """The ``xxhash64`` of each hot value of one key, and how many average tasks its rows would fill."""
+        return self._hashes[self._keys.index(_columns_of(key))]
+
+    @cached_property
+    def _hashes(self) -> list[dict[int, float]]:
+        tasks = task_count(self._rows.sparkSession)
+        sketches = min(_SKETCHES_PER_KEY, -(-tasks // 64))
+        counters = max(300, _COUNTERS_PER_TASK * tasks // sketches)
+        hashed = self._rows.select(F.posexplode(F.array(*[F.xxhash64(*key) for key in self._keys])))
+        sketched = hashed.groupBy("pos", F.pmod("col", F.lit(sketches))).agg(
+            F.count("*").alias("rows"), F.expr(f"approx_top_k(col, {counters // 2}, {counters})").alias("frequent")
+        )
+        totals, counts = Counter(), [{} for _ in self._keys]
+        for sketch in sketched.collect():
+            totals[sketch.pos] += sketch.rows
+            counts[sketch.pos].update(sketch.frequent)
+        loads = [{value: n * tasks / totals[at] for value, n in found.items()} for at, found in enumerate(counts)]
+        return [{value: load for value, load in found.items() if load > 0.5} for found in loads]
+
+
+def _columns_of(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
 
 def join_lookup(
     rows: DataFrame,
@@ -25,7 +63,7 @@ def join_lookup(
     how: str = "inner",
     *,
     nulls_match: bool = False,
-    keys_like: DataFrame | None = None,
+    keys_like: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup``, which holds each key once or a few times, without a straggler.
 
@@ -35,26 +73,33 @@ def join_lookup(
     which hides a hot key's nearly identical rows, and it skips a join that follows an aggregate on its key.
 
     ``how`` is inner, left, left_semi or left_anti. If ``rows`` is costly to compute, pass a cheap
-    table with much the same keys as ``keys_like``. The result never depends on which keys are hot.
+    table with much the same keys as ``keys_like``. Several joins of one table can share its
+    :class:`HotKeys` that way. The result never depends on which keys are hot.
     """
-    key = [key] if isinstance(key, str) else list(key)
+    key = _columns_of(key)
+    if not isinstance(keys_like, HotKeys):
+        keys_like = HotKeys(rows if keys_like is None else keys_like, key)
     # Equal keys of different types hash differently, so the two sides would disagree on what is hot.
     plain = is_small(lookup) or is_small(rows, times=4) or rows.select(*key).dtypes != lookup.select(*key).dtypes
-    hot = [] if plain else hot_keys(rows if keys_like is None else keys_like, key)
+    hot = {} if plain else keys_like.of(key)
     if hot:
-        salts, is_hot = task_count(rows.sparkSession), F.xxhash64(*key).isin(hot)
-        rows = rows.withColumn("_salt", F.when(is_hot, F.pmod(_scatter(rows, key), F.lit(salts))).otherwise(0))
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+        salts = _salts(key, hot)
+        rows = rows.withColumn("_salt", F.pmod(_scatter(rows, key), salts))
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         key.append("_salt")
     joined = join_null_safe(rows, lookup, key, how) if nulls_match else rows.join(lookup, key, how)
     return joined.drop("_salt") if hot else joined
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    """The hashes of the keys that would each fill more than half of an average task."""
-    hashed = rows.select(F.xxhash64(*key).alias("key_hash"))
-    total, frequent = hashed.agg(F.count("*"), F.expr(_FREQUENT_KEYS)).first()
-    return [key_hash for key_hash, count in frequent if 2 * count * task_count(rows.sparkSession) > total]
+def _salts(key: Sequence[str], hot: dict[int, float]) -> Column:
+    """Into how many parts a row's key is split: enough for each to be at most a quarter of a task."""
+    by_parts = defaultdict(list)
+    for key_hash, tasks in hot.items():
+        by_parts[1 << int(4 * tasks).bit_length()].append(f"{key_hash}L")
+    # As SQL text, because a Column would take a call into the JVM for each of thousands of values.
+    hashed = f"xxhash64({', '.join(f'`{name}`' for name in key)})"
+    cases = " ".join(f"WHEN {hashed} IN ({', '.join(hashes)}) THEN {parts}" for parts, hashes in by_parts.items())
+    return F.expr(f"CASE {cases} ELSE 1 END")
 
 
 def _scatter(rows: DataFrame, key: Sequence[str]) -> Column:

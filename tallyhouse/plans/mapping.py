@@ -11,7 +11,7 @@ from tallyhouse.functions.casts import convert
 from tallyhouse.functions.numbers import finite, nan_to_null
 from tallyhouse.functions.text import apply_transforms, column
 from tallyhouse.operators.frames import all_present, any_of, pick
-from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.joins import HotKeys, join_lookup
 from tallyhouse.operators.keys import key_index
 from tallyhouse.plans.inputs import Source
 from tallyhouse.plans.spec import ROW_FIELD, Lookup, Rule
@@ -38,13 +38,17 @@ class Mapper:
 
     def apply(self, columns: Mapping[str, Rule | Lookup]) -> DataFrame:
         """Map every row. Lookups run in column order and stage the rows that they have to create."""
+        lookups = {name: rule for name, rule in columns.items() if isinstance(rule, Lookup) and rule.match}
+        probes = [self._probe_columns(name, lookup) for name, lookup in lookups.items()]
+        hot = HotKeys(pick(self._rows, **{name: value for each in probes for name, value in each.items()}), *probes)
+
         rows, values, ambiguities = self._rows, {}, []
         for name, rule in columns.items():
             if isinstance(rule, Rule):
                 values[name] = self._evaluate(rule)
                 continue
             matches, found = f"_matches_{name}", f"_found_{name}"
-            rows = self._probe(rows, rule, matches, found)
+            rows = self._probe(rows, name, rule, hot, matches, found)
             values[name] = F.when(F.col(matches) == 1, F.col(found))
             ambiguities.append(F.zeroifnull(matches) > 1)
         return pick(rows, origin="_origin", ambiguous=any_of(ambiguities), **values)
@@ -71,7 +75,11 @@ class Mapper:
     def _as_columns_of(self, table: Table, rules: Mapping[str, Rule]) -> dict[str, Column]:
         return {name: self._evaluate(rule, table.attribute(name).data_type) for name, rule in rules.items()}
 
-    def _probe(self, rows: DataFrame, lookup: Lookup, matches: str, found: str) -> DataFrame:
+    def _probe_columns(self, target: str, lookup: Lookup) -> dict[str, Column]:
+        wanted = self._as_columns_of(lookup.table, lookup.match)
+        return {f"_key_{target}_{name}": value for name, value in wanted.items()}
+
+    def _probe(self, rows: DataFrame, target: str, lookup: Lookup, hot: HotKeys, matches: str, found: str) -> DataFrame:
         wanted = self._as_columns_of(lookup.table, lookup.match)
         if lookup.create_if_missing:
             self._create_missing(lookup, wanted)
@@ -80,11 +88,9 @@ class Mapper:
         if not wanted:
             whole_table = index.select(F.struct("matches", "found")).scalar()
             return rows.withColumns({matches: whole_table["matches"], found: whole_table["found"]})
-        key = {f"_key_{name}": name for name in wanted}
-        probes = {alias: wanted[name] for alias, name in key.items()}
-        index = pick(index, **key, **{matches: "matches", found: "found"})
-        joined = join_lookup(rows.withColumns(probes), index, list(key), "left", keys_like=pick(self._rows, **probes))
-        return joined.drop(*key)
+        probes = self._probe_columns(target, lookup)
+        index = pick(index, **dict(zip(probes, wanted)), **{matches: "matches", found: "found"})
+        return join_lookup(rows.withColumns(probes), index, list(probes), "left", keys_like=hot).drop(*probes)
 
     def _create_missing(self, lookup: Lookup, wanted: dict[str, Column]) -> None:
         values = {**self._as_columns_of(lookup.table, lookup.defaults), **wanted}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import IntegrityError
 from tallyhouse.operators.frames import all_present, pick, union_all
-from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.joins import HotKeys, join_lookup
 from tallyhouse.runtime.literals import literal
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schema import ForeignKey, Table
@@ -80,12 +80,13 @@ def dependent_orphans(tables: Tables) -> DataFrame:
     for table in tables.schema.parents_first():
         if not table.has_id:
             continue
-        rows = stored = tables[table.name].withColumn("depth", no_depth)
+        rows = tables[table.name].withColumn("depth", no_depth)
+        hot = HotKeys(rows, *[key.column for key in table.foreign_keys])
         for key in table.foreign_keys:
             parents = pick(depths[key.parent], parent_id="id", parent_depth="depth", **{key.column: "id"})
             is_orphan = F.isnotnull(key.column) & F.isnull("parent_id")
             through_key = F.when(is_orphan, 0).otherwise(F.col("parent_depth") + 1)
-            rows = join_lookup(rows, parents, key.column, "left", keys_like=stored)
+            rows = join_lookup(rows, parents, key.column, "left", keys_like=hot)
             rows = pick(rows, *table.columns, depth=F.least("depth", through_key))
         is_reused = table.name in referred_to and table.foreign_keys
         depths[table.name] = materialize(rows.select("id", "depth")) if is_reused else rows

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import time_text
 from tallyhouse.operators.frames import all_present, pick, union_all
-from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.joins import HotKeys, join_lookup
 from tallyhouse.reports.measures import names
 from tallyhouse.warehouse import Tables
 
@@ -67,11 +67,12 @@ def evaluated_elements(tables: Tables) -> DataFrame:
     )
     evaluations = pick(tables["evaluation"], "status", eval_id="id")
     elements = pick(tables["element"], "type_spec", element_id="id", element_name="name")
+    hot = HotKeys(links, "eval_id", "element_id")
     return (
         links.groupBy("eval_id", "element_id")
         .agg(F.bool_or(~F.col("evaluated")).alias("is_referenced"), F.bool_or("evaluated").alias("is_evaluated"))
-        .transform(join_lookup, evaluations, "eval_id", keys_like=links)
-        .transform(join_lookup, elements, "element_id", keys_like=links)
+        .transform(join_lookup, evaluations, "eval_id", keys_like=hot)
+        .transform(join_lookup, elements, "element_id", keys_like=hot)
         .select("eval_id", "element_id", "status", "element_name", "type_spec", "is_referenced", "is_evaluated")
     )
 

@@ -11,7 +11,7 @@ from tallyhouse.errors import SpecError
 from tallyhouse.functions.numbers import to_number
 from tallyhouse.functions.text import like_ignoring_ascii_case, remove
 from tallyhouse.operators.frames import pick, with_computed
-from tallyhouse.operators.joins import broadcast_if_tiny, join_lookup
+from tallyhouse.operators.joins import HotKeys, broadcast_if_tiny, join_lookup
 from tallyhouse.operators.numbering import first_lines, number_rows
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.warehouse import Tables
@@ -45,13 +45,16 @@ def named_measures(tables: Tables, observations: Sequence[str] | None = None) ->
     ``observations`` narrows them down to the observations with these names.
     """
     stored, chosen = measures(tables), names(tables, "observation", "observation_id", "observation")
-    if observations is not None:
+    if observations is None:
+        hot = HotKeys(stored, "observation_id", "measurand_id")
+        observed = join_lookup(stored, chosen, "observation_id", keys_like=hot)
+    else:
         # Written out, a few observations are known to be few, and the measures need no shuffle to find them.
         chosen = materialize(chosen.where(F.col("observation").isin(*observations)))
+        observed = hot = materialize(join_lookup(stored.drop("error", "uncertainty"), chosen, "observation_id"))
     measurands = names(tables, "element", "measurand_id", "measurand")
     return (
-        join_lookup(stored, chosen, "observation_id")
-        .transform(join_lookup, measurands, "measurand_id", keys_like=stored)
+        join_lookup(observed, measurands, "measurand_id", keys_like=hot)
         .join(metric_names(tables, "metric"), "metric_id")
         .select("measure_id", "observation", "measurand", "metric", "value", "unit")
     )
@@ -138,10 +141,10 @@ def provenance(tables: Tables) -> DataFrame:
 
     def follow(rows: DataFrame, **parent_by_key: DataFrame) -> DataFrame:
         """Attach the parents. A row is ``complete`` if they all exist and are complete themselves."""
-        traced = rows.withColumn("complete", F.lit(True))
+        traced, hot = rows.withColumn("complete", F.lit(True)), HotKeys(rows, *parent_by_key)
         for key, parent in parent_by_key.items():
             parent = parent.withColumnsRenamed({"id": key, "complete": "found"})
-            traced = join_lookup(traced, parent, key, "left", keys_like=rows)
+            traced = join_lookup(traced, parent, key, "left", keys_like=hot)
             traced = traced.withColumn("complete", F.expr("complete AND found IS TRUE")).drop(key, "found")
         return traced
 

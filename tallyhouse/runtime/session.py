@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -35,17 +36,28 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+_settings_lock = threading.Lock()
+# For each session and key: its own value, followed by those of the blocks that are open.
+_layers: dict[tuple[int, str], list[str | None]] = {}
+
+
 @contextmanager
 def settings_of(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a ``with`` block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Apply session settings for the length of a ``with`` block. Blocks in different threads may overlap."""
+    with _settings_lock:
+        for key, value in settings.items():
+            _layers.setdefault((id(spark), key), [spark.conf.get(key, None)]).append(value)
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _settings_lock:
+            for key, value in settings.items():
+                own, *open_blocks = _layers.pop((id(spark), key))
+                open_blocks.remove(value)
+                if open_blocks:
+                    _layers[id(spark), key] = [own, *open_blocks]
+                if (current := [own, *open_blocks][-1]) is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, current)

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import io
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
+from unittest.mock import patch
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.runtime.session import settings_of
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
@@ -13,3 +17,18 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain(mode)
     return text.getvalue().partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gather the plan of every DataFrame that is collected or written within the ``with`` block."""
+    plans, frames = [], type(spark.range(0))
+
+    def recorded(action):
+        return lambda rows: plans.append(plan_of(rows)) or action(rows)
+
+    with (
+        settings_of(spark, {"spark.sql.maxMetadataStringLength": "1000"}),
+        patch.multiple(frames, collect=recorded(frames.collect), write=property(recorded(frames.write.fget))),
+    ):
+        yield plans

@@ -8,16 +8,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import hot_keys, join_lookup
+from tallyhouse.operators.joins import HotKeys, join_lookup
 from tallyhouse.operators.keys import key_index
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.quality.files import profile_columns
 from tallyhouse.queries import analysis, checks, files, reports
+from tallyhouse.runtime.session import settings_of
 from tallyhouse.sources.csv_text import Field, read_records
 from tallyhouse.sources.data_folder import DataFolder
 from tests.support.frames import files_frame, frame, rows_of
-from tallyhouse.runtime.session import settings_of
-from tests.support.plans import plan_of
+from tests.support.plans import executed_plans, plan_of
 
 ROWS = 120_000
 
@@ -65,7 +65,24 @@ def test_splitting_hot_keys_changes_no_result(spark, how, nulls_match):
 
 
 def test_no_rows_have_no_hot_keys(spark):
-    assert hot_keys(frame(spark, "key int", []), ["key"]) == []
+    assert HotKeys(frame(spark, "key int", []), "key").of("key") == {}
+
+
+def test_keys_with_a_quarter_percent_of_the_rows_are_hot_among_20000_tasks(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.joins.task_count", lambda _: 20_000)
+    rows = spark.range(400_000, numPartitions=4).selectExpr("id", "if(id % 400 < 200, -1 - id % 400, id) AS key")
+    hot = HotKeys(rows, "key", "id")
+    assert list(hot.of("key").values()) == pytest.approx([50] * 200, rel=0.02)
+    assert hot.of("id") == {}
+
+
+@pytest.mark.parametrize(
+    "report", [checks.cascade_orphans, reports.report_all_measures, reports.report_language_preview]
+)
+def test_measures_are_scanned_at_most_twice_over_all_jobs(spark, awkward_dir, report):
+    with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), executed_plans(spark) as plans:
+        report(spark, awkward_dir).collect()
+    assert 1 <= sum(plan.count("wh_measure.parquet") for plan in plans) <= 2
 
 
 def test_a_hot_key_is_split_when_rows_are_numbered(skewed):
