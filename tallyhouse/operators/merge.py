@@ -1,23 +1,22 @@
 """Updating and upserting by key.
 
-The incoming rows are first reduced to one per key and written, which gives them a true size. When
-they are small they are broadcast and the stored table is only scanned, never shuffled; when they
-are not, the two are joined with their hot keys split.
+An upsert matches on keys and ids alone. Whole stored rows are then shuffled once, by ranges of the
+key, which both brings them to their changes and leaves the result clustered: the rows of one key
+prefix end up in few files, so that the next change to them rewrites only those.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedupe import keep_last
 from tallyhouse.operators.frames import all_present, pick, union_all
-from tallyhouse.operators.joins import join_lookup, join_null_safe
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.runtime.scratch import materialize
-from tallyhouse.runtime.storage import is_small
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
@@ -58,34 +57,36 @@ def upsert(
     keyed = incoming.withColumn("_unkeyed", F.when(~all_present(key), arrival))
     latest = materialize(keep_last(keyed, [*key, "_unkeyed"], order_by, _first_seen=F.min(arrival)))
 
-    # Few changes narrow the stored rows down without a shuffle. For many, all stored keys are counted.
-    match = F.min("id") if lowest_id_only else F.count("*")
-    candidates = stored.join(latest, list(key), "left_semi") if is_small(latest) else stored
-    matches = candidates.groupBy(*key).agg(match.alias("_match"))
-    changes, is_new = latest.join(matches, list(key), "left"), F.isnull("_match")
-    if ids_after is None:
-        changes = materialize(changes)
-    else:
-        changes = number_rows(changes, ["_first_seen"], "id", after=ids_after, where=is_new).rows
-
+    identity = [*key, "id"] if "id" in stored.columns and "id" not in key else list(key)
+    matched = join_lookup(stored.select(*identity), latest.select(*key).dropna(), key, "left_semi")
     if lowest_id_only:
-        merged = update_by_key(stored, pick(changes.where(~is_new), *update, id="_match"), ["id"])
-    else:
-        merged = update_by_key(stored, changes.where(~is_new).select(*key, *update), key)
-    supplied = [name for name in stored.columns if name in changes.columns]
-    return union_all(
-        [
-            pick(merged, *stored.columns, action=F.when(F.col("updated"), UPDATED).otherwise(KEPT)),
-            pick(changes.where(is_new), *supplied, action=F.lit(INSERTED)),
-        ]
-    )
+        matched = matched.groupBy(*key).agg(F.min("id").alias("id"))
+    matched = materialize(matched if "id" in identity else matched.distinct())
+
+    new = latest.join(matched.select(*key).distinct(), list(key), "left_anti")
+    if ids_after is not None:
+        new = number_rows(new, ["_first_seen"], "id", after=ids_after).rows
+    changed = [name for name in update if name in stored.columns and name not in key]
+    changes = pick(latest, *key, _change=F.struct(F.lit(UPDATED).alias("action"), *changed))
+    parts = [
+        stored.withColumn("action", F.lit(KEPT)),
+        pick(new, *[name for name in stored.columns if name in new.columns], action=F.lit(INSERTED)),
+        join_lookup(matched, changes, key),
+    ]
+    change = F.first("_change", ignorenulls=True).over(Window.partitionBy(*identity))
+    met = union_all(parts).repartitionByRange(*identity).withColumn("_change", change).where(F.isnotnull("action"))
+    merged = {
+        name: F.when(F.isnull("_change"), F.col(name)).otherwise(F.col("_change")[name])
+        for name in ("action", *changed)
+    }
+    return met.withColumns(merged).select(*stored.columns, "action")
 
 
 def replace_by_key(stored: DataFrame, incoming: DataFrame, key: Sequence[str], version: str | None = None) -> DataFrame:
-    """Merge two tables that each hold a key once. Null is a key like any other.
+    """Merge two tables that each hold a key once, in key order. Null is a key like any other.
 
     Where both have a key, the incoming row wins, or with ``version`` the row with the higher one.
     """
-    if version:
-        return keep_last(stored.unionByName(incoming), key, [version])
-    return join_null_safe(stored, incoming.select(*key), key, "left_anti").unionByName(incoming)
+    both = union_all(rows.withColumn("_is_new", F.lit(rows is incoming)) for rows in (stored, incoming))
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(version or "_is_new")))
+    return both.repartitionByRange(*key).withColumn("_place", place).where("_place = 1").select(*stored.columns)

@@ -102,9 +102,6 @@ def overwrite_keys(tx: Transaction, table: str, rows: DataFrame, version: str |
     that hold one of the keys are rewritten.
     """
     key = tx.schema[table].primary_key
-    if not tx.has_table(table):
-        tx.append(table, rows)
-        return
     changes = write_scratch(conform(rows, tx.schema[table]))
     if changes.count:
         portion = tx.portion_with(table, lambda stored: rows_with_keys(stored, changes.rows, key))

@@ -8,6 +8,8 @@ one small version file that lists the folders of every table::
     <warehouse>/versions/<number>.json       the highest number is the current warehouse
 
 Committed files are never overwritten or removed, so readers are undisturbed by a running job.
+There is no lock. A job notices a commit that was finished while it ran, but two that commit at the
+same moment can both succeed and one is then lost: the scheduler has to keep writers apart.
 """
 
 from __future__ import annotations
@@ -43,16 +45,12 @@ _SNAPSHOT = "<snapshot>"
 
 @dataclass
 class Version:
-    """The folders and files that make up each table, and each kind of set-aside rows, at one moment.
-
-    ``highest_ids`` has the highest id written to each folder, which spares every load a scan for it.
-    """
+    """The folders and files that make up each table, and each kind of set-aside rows, at one moment."""
 
     number: int = 0
     snapshot: str | None = None
     tables: dict[str, list[str]] = field(default_factory=dict)
     set_aside: dict[str, list[str]] = field(default_factory=dict)
-    highest_ids: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -61,7 +59,7 @@ class Portion:
 
     rows: DataFrame
     other_rows: DataFrame
-    other_files: list[str]
+    other_parts: list[str]
 
 
 def _part_of(file: str) -> str:
@@ -171,11 +169,7 @@ class Transaction(_VersionReader):
 
     def highest_id(self, name: str) -> int:
         """The table's highest id, or 0 if it is empty."""
-        parts = self.version.tables.get(name, [])
-        found = [self.version.highest_ids.get(_folder_of(part)) for part in parts]
-        if _SNAPSHOT in parts:
-            found.append(self._snapshot[name].agg(F.max("id")).first()[0])
-        return max((highest for highest in found if highest is not None), default=0)
+        return self[name].agg(F.max("id")).first()[0] or 0 if self.has_table(name) else 0
 
     def append(self, name: str, rows: DataFrame, audit: Sequence[str] = (), **figures: Column) -> Written:
         """Add rows, fitted to the table's columns and types.
@@ -183,7 +177,7 @@ class Transaction(_VersionReader):
         The ``audit`` columns, such as where a row came from, are stored next to the rows but are no
         part of the table. ``figures`` are aggregates to compute during the write.
         """
-        part, written = self._stage_table(name, rows, audit, figures)
+        part, written = self._stage(name, conform(rows, self.schema.table(name), audit), figures)
         if written.count:
             self.version.tables.setdefault(name, []).append(part)
             self._appended.setdefault(name, []).append(written)
@@ -193,19 +187,18 @@ class Transaction(_VersionReader):
     def portion_with(self, name: str, affected: Callable[[DataFrame], DataFrame]) -> Portion:
         """The files of the table in which ``affected`` finds rows: all that a change has to rewrite.
 
-        Only file names are collected. A snapshot is always part of the portion, because its files
-        hold other tables too.
+        Only their names are collected, and a folder without any stays listed as a whole. A snapshot
+        is always part of the portion, because its files hold other tables too.
         """
         parts = self.version.tables.get(name, [])
-        own = [part for part in parts if part != _SNAPSHOT]
-        files = touched = set()
-        if own:
-            stored = self._read_parts(name, own)
-            located = affected(stored.withColumn("_file", F.col("_metadata.file_path")))
-            files = set(map(_part_of, stored.inputFiles()))
-            touched = {_part_of(file) for (file,) in located.select("_file").distinct().collect()}
-        inside, outside = sorted(touched | set(parts).difference(own)), sorted(files - touched)
-        return Portion(self._read_parts(name, inside), self._read_parts(name, outside), outside)
+        inside, outside = {_SNAPSHOT}.intersection(parts), set(parts) - {_SNAPSHOT}
+        if outside:
+            stored = self._read_parts(name, sorted(outside)).withColumn("_file", F.col("_metadata.file_path"))
+            inside |= {_part_of(file) for (file,) in affected(stored).select("_file").distinct().collect()}
+        if opened := outside & set(map(_folder_of, inside)):
+            outside = outside - opened | set(map(_part_of, self._read_parts(name, sorted(opened)).inputFiles()))
+        rest = sorted(outside - inside)
+        return Portion(self._read_parts(name, sorted(inside)), self._read_parts(name, rest), rest)
 
     def replace(
         self,
@@ -216,8 +209,8 @@ class Transaction(_VersionReader):
         **figures: Column,
     ) -> Written:
         """As :meth:`append`, but the rows take the place of the whole table, or of a ``portion`` of it."""
-        part, written = self._stage_table(name, rows, audit, figures)
-        self.version.tables[name] = [*(portion.other_files if portion else ()), part]
+        part, written = self._stage(name, conform(rows, self.schema.table(name), audit), figures)
+        self.version.tables[name] = [*(portion.other_parts if portion else ()), part]
         log.info("%s: %d rows written", name, written.count)
         return written
 
@@ -239,16 +232,6 @@ class Transaction(_VersionReader):
     def appended_count(self, name: str) -> int:
         return sum(part.count for part in self._appended.get(name, []))
 
-    def _stage_table(
-        self, name: str, rows: DataFrame, audit: Sequence[str], figures: dict[str, Column]
-    ) -> tuple[str, Written]:
-        table = self.schema.table(name)
-        highest = {"_highest_id": F.max("id")} if table.has_id else {}
-        part, written = self._stage(name, conform(rows, table, audit), figures | highest)
-        if (highest_id := written.figures.pop("_highest_id", None)) is not None:
-            self.version.highest_ids[part] = highest_id
-        return part, written
-
     def _stage(self, label: str, rows: DataFrame, figures: dict[str, Column]) -> tuple[str, Written]:
         part = f"{self._staging}/{label}-{next(self._part_numbers)}"
         return part, write_table(rows, f"{self.folder}/{part}", **figures)

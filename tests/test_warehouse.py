@@ -11,10 +11,12 @@ from tallyhouse import EVALUATION, Snapshot, Warehouse, create_tables
 from tallyhouse.errors import ConcurrentWriteError, IntegrityError, SpecError, TallyhouseError
 from tallyhouse.jobs.flat_files import BIRD_SURVEYS
 from tallyhouse.quality.keys import duplicate_keys, require_parents
-from tallyhouse.runtime.scratch import materialize, shared_folder
+from tallyhouse.runtime.scratch import materialize, scratch_scope, shared_folder
+from tallyhouse.runtime.session import settings_of
+from tallyhouse.runtime.threads import together
 from tallyhouse.schema import Schema
 from tallyhouse.schema.model import entity, key_to
-from tallyhouse.warehouse.changes import ensure_row, merge_into
+from tallyhouse.warehouse.changes import ensure_row, merge_into, overwrite_keys
 from tests.support.frames import fill, frame, rows_of
 
 
@@ -90,6 +92,33 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
     assert rows_of(merged.rows, "id", "action") == [(1, "kept"), (2, "updated"), (3, "kept"), (4, "updated")]
 
 
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tx, rows: merge_into(tx, "measure", rows.drop("id"), ["observation_id", "metric_id"], ["n"], ["value"]),
+        lambda tx, rows: overwrite_keys(tx, "measure", rows),
+    ],
+)
+def test_corrections_for_one_run_leave_most_files_untouched(spark, warehouse, change):
+    rows = spark.range(3200).selectExpr("id", "hash(id) AS n", "id DIV 50 AS observation_id", "id % 50 AS metric_id")
+    with settings_of(spark, {"spark.sql.shuffle.partitions": "16"}), warehouse.transaction() as tx:
+        change(tx, rows.selectExpr("*", "'old' AS value"))
+    before = set(warehouse["measure"].inputFiles())
+    with warehouse.transaction() as tx:
+        change(tx, rows.where("observation_id = 9").selectExpr("*", "'new' AS value"))
+
+    assert len(before) == 16 and len(before - set(warehouse["measure"].inputFiles())) <= 2
+    assert rows_of(warehouse["measure"].groupBy("value").count()) == [("new", 50), ("old", 3150)]
+
+
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        [inside] = together(spark, lambda: materialize(spark.range(3)).inputFiles())
+    assert outside.count() == 3
+    assert inside and not any(Path(file.removeprefix("file:")).exists() for file in inside)
+
+
 def test_the_highest_id_follows_appends_and_replacements(spark, warehouse):
     fill(warehouse, tool=[{"id": 9}, {"id": 2}])
     with Warehouse(spark, warehouse.folder).transaction() as tx:
