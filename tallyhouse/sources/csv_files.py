@@ -1,18 +1,10 @@
-"""CSV on disk, through Spark's own reader and writer: large files that share one header."""
+"""Exporting CSV with Spark's own writer, and reading an export back."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tallyhouse.functions.numbers import to_integer, to_number
-from tallyhouse.functions.text import column
-from tallyhouse.sources.csv_text import null_if_missing
-
-# Where a record of read_csv stands. Together these columns give the order of the files' lines.
-FILE_ORDER = ("_file", "_split", "_record")
+from pyspark.sql import DataFrame, SparkSession
 
 # Standard CSV, which is not Spark's default: quotes are doubled and no other character escapes anything.
 _STANDARD = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
@@ -23,36 +15,6 @@ _KEEP_PADDING = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": F
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
 
-def read_csv(spark: SparkSession, path: str, delimiter: str = ",", multiline: bool = False) -> DataFrame:
-    """Read files with equal headers as text columns, followed by the columns ``FILE_ORDER``.
-
-    Each file is split among many tasks, unless quoted fields may span lines (``multiline``).
-    Missing-value tokens are null. A differing header or a ragged record fails the read.
-    """
-    reader = spark.read.options(**_STANDARD, enforceSchema=False, mode="FAILFAST")
-    rows = reader.csv(path, sep=delimiter, multiLine=multiline)
-    place = (F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-    return rows.select(
-        *[null_if_missing(column(name)).alias(name) for name in rows.columns],
-        *[part.alias(name) for name, part in zip(FILE_ORDER, place)],
-    )
-
-
-def with_inferred_types(rows: DataFrame) -> DataFrame:
-    """Turn each text column whose values are all integers, or all numbers, into that type. Takes one pass."""
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    readers = (to_integer, to_number)
-
-    def fits(name: str) -> Column:
-        filled = F.count(column(name))
-        return F.array(*[(filled > 0) & (F.count(read(column(name))) == filled) for read in readers])
-
-    verdicts = rows.agg(F.array(*map(fits, texts))).first()[0]
-    return rows.withColumns(
-        {name: readers[fit.index(True)](column(name)) for name, fit in zip(texts, verdicts) if any(fit)}
-    )
-
-
 def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new folder of UTF-8 files, each with a header. Null and empty text are empty fields."""
     writer = rows.write.options(**_EXACT, **_KEEP_PADDING, **_NO_CHECKSUM_FILES, emptyValue="")

@@ -31,6 +31,7 @@ MISSING_TOKENS = (
 
 # Why a record or a whole file cannot be read.
 MALFORMED = "malformed_record"
+EMPTY_FILE = "empty_file"
 MISSING_COLUMN = "missing_column"
 NO_USABLE_COLUMN = "no_usable_column"
 COLLIDING_HEADERS = "colliding_headers"
@@ -113,8 +114,8 @@ def split_fields(line: Column, delimiter: Column) -> Column:
     )
 
 
-def null_if_missing(field: Column) -> Column:
-    return F.when(~field.isin(*MISSING_TOKENS), field)
+def null_if_missing(field: Column, missing: Sequence[str] = MISSING_TOKENS) -> Column:
+    return F.when(~field.isin(*missing), field)
 
 
 def with_header(files: DataFrame) -> DataFrame:
@@ -164,27 +165,33 @@ def with_blocks(headed: DataFrame, only_if: Column | None = None) -> DataFrame:
 def _with_lines(headed: DataFrame, only_if: Column | None = None) -> DataFrame:
     exploded = with_blocks(headed, only_if).select("*", F.posexplode_outer("lines").alias("record_no", "line"))
     record_no = F.col("lines_before").cast("bigint") + F.col("record_no") + 1
+    if "records_before" in headed.columns:
+        # The rows are pieces of files. Only the first speaks for a file that gives no records.
+        exploded = exploded.where(F.isnotnull("record_no") | (F.col("records_before") == 0))
+        record_no += F.col("records_before")
     return exploded.withColumn("record_no", record_no).drop("lines", "lines_before")
 
 
-def with_records(headed: DataFrame, only_if: Column | None = None) -> DataFrame:
+def with_records(
+    headed: DataFrame, only_if: Column | None = None, missing: Sequence[str] = MISSING_TOKENS
+) -> DataFrame:
     """Turn the rows of :func:`with_header` into one per record.
 
-    Adds ``record_no`` (from 1), the ``line``, its ``cells`` with missing values as null, and
+    Adds ``record_no`` (from 1), the ``line``, its ``cells`` with ``missing`` values as null, and
     ``well_formed``. A file without records, or that fails ``only_if``, keeps one row of nulls.
     """
-    cells = F.transform(split_fields(F.col("line"), F.col("delimiter")), null_if_missing)
+    cells = F.transform(split_fields(F.col("line"), F.col("delimiter")), lambda cell: null_if_missing(cell, missing))
     records = with_computed(_with_lines(headed, only_if), "cells", cells)
     return records.withColumn("well_formed", F.array_size("cells") <= F.array_size("header"))
 
 
 def malformed_records(files: DataFrame) -> DataFrame:
-    """Just the malformed records, shaped like :attr:`Records.unreadable`, without splitting all the others."""
+    """Just the malformed records and empty files, as in :attr:`Records.unreadable`, without splitting the rest."""
     line, delimiter, width = F.col("line"), F.col("delimiter"), F.size("header")
     delimiters = F.octet_length(line) - F.octet_length(F.replace(line, delimiter))
     too_wide = F.when(delimiters >= width, F.size(split_fields(line, delimiter)) > width)
-    found = _with_lines(with_header(files)).where(too_wide)
-    return pick(found, "path", "record_no", problem=F.lit(MALFORMED), line="line")
+    found = _with_lines(with_header(files)).where(too_wide | (width == 0))
+    return pick(found, "path", "record_no", problem=F.when(width == 0, EMPTY_FILE).otherwise(MALFORMED), line="line")
 
 
 def header_position(header: Column, names: Sequence[str]) -> Column:
@@ -193,14 +200,19 @@ def header_position(header: Column, names: Sequence[str]) -> Column:
 
 
 def read_records(
-    files: DataFrame, fields: Mapping[str, Field], *, normalize_headers: bool = False, need_any: bool = False
+    files: DataFrame,
+    fields: Mapping[str, Field],
+    *,
+    normalize_headers: bool = False,
+    need_any: bool = False,
+    missing: Sequence[str] = MISSING_TOKENS,
 ) -> Records:
     """Read the named ``fields``, as text, from every record. Other columns of ``files`` are kept.
 
     With ``normalize_headers``, fields are found by normalized header, and a file in which two
     headers then collide is rejected. With ``need_any``, so is a file that has none of the fields.
     """
-    records = _with_fields(files, fields, normalize_headers, need_any)
+    records = _with_fields(files, fields, normalize_headers, need_any, missing)
     return Records(records.select(*_record_columns(files, fields)))
 
 
@@ -212,19 +224,23 @@ def read_cells(
     Besides the columns of :func:`with_columns`, every cell carries the ``fields`` of its record.
     """
     fields = fields or {}
-    cells = with_columns(_with_fields(files, fields), skip_repeated_headers)
-    # A record or file with a problem is reported once, not once per column.
-    cells = cells.where(F.isnull("problem") | (F.col("column_no") == 1))
+    # A record or file with a problem is reported once, whatever its number of columns.
+    header = F.when(F.isnull("problem"), F.col("header")).otherwise(F.array(F.lit("")))
+    cells = with_columns(_with_fields(files, fields).withColumn("header", header), skip_repeated_headers)
     return Records(cells.select(*_record_columns(files, fields), "column_no", "column_name", "value"))
 
 
 def _record_columns(files: DataFrame, fields: Mapping[str, Field]) -> list[str]:
-    of_file = [name for name in files.columns if name not in ("arrived_at", "content", *fields)]
+    of_file = [name for name in files.columns if name not in ("arrived_at", "content", "records_before", *fields)]
     return [*of_file, "record_no", "problem", "line", *fields]
 
 
 def _with_fields(
-    files: DataFrame, fields: Mapping[str, Field], normalize_headers: bool = False, need_any: bool = False
+    files: DataFrame,
+    fields: Mapping[str, Field],
+    normalize_headers: bool = False,
+    need_any: bool = False,
+    missing: Sequence[str] = MISSING_TOKENS,
 ) -> DataFrame:
     headed, header = with_header(files), F.col("header")
     if normalize_headers:
@@ -233,14 +249,15 @@ def _with_fields(
     at = {name: F.col("positions")[index] for index, name in enumerate(fields)}
 
     file_problem = (
-        F.when(F.lit(normalize_headers) & (F.size(F.array_distinct(header)) < F.size(header)), COLLIDING_HEADERS)
+        F.when(F.size(header) == 0, EMPTY_FILE)
+        .when(F.lit(normalize_headers) & (F.size(F.array_distinct(header)) < F.size(header)), COLLIDING_HEADERS)
         .when(any_of(at[name].isNull() for name, field in fields.items() if field.required), MISSING_COLUMN)
         .when(F.lit(need_any) & all_of(position.isNull() for position in at.values()), NO_USABLE_COLUMN)
     )
     judged = with_computed(headed, "positions", positions).withColumn("problem", file_problem)
 
     malformed = ~F.col("well_formed")
-    return with_records(judged, only_if=F.isnull("problem")).withColumns(
+    return with_records(judged, F.isnull("problem"), missing).withColumns(
         {
             "problem": F.when(malformed, MALFORMED).otherwise(F.col("problem")),
             "line": F.when(malformed, F.col("line")).when(F.isnotnull("problem"), F.array_join(header, ",")),

@@ -7,12 +7,21 @@ through Parquet statistics, and parsed in parallel like any other column.
 from __future__ import annotations
 
 import re
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import pick
+from tallyhouse.errors import LoadError
+from tallyhouse.runtime.scratch import materialize
+from tallyhouse.runtime.session import task_count
 from tallyhouse.runtime.storage import Location
+from tallyhouse.schema.results import RESULT_FILES
+from tallyhouse.sources import folders
+
+# Half of what makes a file long for the CSV parser, so that pieces need no further sharing out.
+PIECE_SIZE = 1 << 19
 
 _WILDCARD = re.compile(r"(\*\*?|#|\{\w+\})")
 _WILDCARD_REGEX = {"*": "[^/]*", "**": "(?s:.*)", "#": "[0-9]+"}
@@ -22,19 +31,32 @@ def read_folder(spark: SparkSession, folder: str, pattern: str = "**") -> DataFr
     """The UTF-8 files below ``folder`` that are :func:`matching` ``pattern``, with paths relative to it.
 
     Only the subfolder that the pattern starts with is listed. A single file reads under its name.
-    Spark skips empty files and those whose name starts with a dot or an underscore.
+    Empty files and names that start with a dot or an underscore are read like any other; only
+    Hadoop's ``_SUCCESS``, checksum and ``_temporary`` files are not deliveries.
     """
-    root = Location(spark, folder).qualified()
-    subfolder = f"{root}/{_WILDCARD.split(pattern)[0].rpartition('/')[0]}"
-    listed = subfolder if Location(spark, subfolder).exists() else root
-    below = F.substr("path", F.lit(len(root) + 2))
-    files = pick(
-        spark.read.format("binaryFile").option("recursiveFileLookup", True).load(listed),
-        path=F.when(below == "", F.substring_index("path", "/", -1)).otherwise(below),
-        arrived_at=F.convert_timezone(None, F.lit("UTC"), "modificationTime"),
-        content=F.col("content").cast("string"),
-    )
-    return matching(files, pattern)
+    return matching(materialize(_read(spark, folder, pattern, None).drop("records_before")), pattern)
+
+
+def read_csv_in_pieces(spark: SparkSession, folder: str, pattern: str = "**", size: int = PIECE_SIZE) -> DataFrame:
+    """As :func:`read_folder`, for CSV files of any size.
+
+    A file is streamed and cut between records into rows of about ``size`` characters, each with the
+    file's header and its ``records_before``. The CSV readers give the same records as for whole files.
+    """
+    return matching(materialize(_read(spark, folder, pattern, size)), pattern)
+
+
+def _read(spark: SparkSession, folder: str, pattern: str, piece_size: int | None) -> DataFrame:
+    place, tasks = Location(spark, folder), task_count(spark)
+    if not place.exists():
+        raise LoadError(f"{folder} does not exist")
+    root = place.qualified()
+    subfolder = f"{root}/{_WILDCARD.split(pattern)[0].rpartition('/')[0]}".rstrip("/")
+    tops = spark.createDataFrame(pa.table({"uri": pa.array(folders.children(subfolder), pa.string())}))
+    columns = "path string, arrived_at timestamp_ntz, uri string"
+    listed = tops.repartition(tasks, "uri").mapInArrow(partial(folders.list_below, root), columns)
+    wanted = matching(listed, pattern).select(*listed.columns).repartition(tasks, "uri")
+    return wanted.mapInArrow(partial(folders.read_listed, piece_size), f"{RESULT_FILES}, records_before bigint")
 
 
 def matching(files: DataFrame, pattern: str) -> DataFrame:

@@ -6,18 +6,15 @@ import random
 from datetime import UTC, datetime, timedelta
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
 from tallyhouse import EVALUATION, CsvFiles, load
 from tallyhouse.errors import SpecError
-from tallyhouse.sources.csv_files import FILE_ORDER, read_csv, with_inferred_types
 from tallyhouse.sources.csv_text import Field, malformed_records, read_cells, read_records
-from tallyhouse.sources.files import matching, read_folder
+from tallyhouse.sources.files import matching, read_csv_in_pieces, read_folder
 from tallyhouse.sources.staging import read_staging, staging_spec, write_staging
 from tests.support.frames import assert_same_rows, files_frame, frame, rows_of, values_of
 from tests.support.plain import CsvFile
-from tallyhouse.runtime.session import settings_of
 
 
 def noise(count: int, pieces: list[str], length: int) -> list[str]:
@@ -37,8 +34,8 @@ def test_any_text_is_split_as_a_character_by_character_reader_splits_it(spark):
         for at, cell in enumerate(zip(file.header, record), 1)
     ]
     assert_same_rows(read_cells(files).rows, cells)
-    assert malformed_records(files).count() == sum(file.malformed for file in expected)
-    assert rows_of(malformed_records(files)) == rows_of(read_cells(files).unreadable)
+    assert malformed_records(files).count() == sum(file.malformed + (not file.header) for file in expected)
+    assert rows_of(malformed_records(files).fillna({"line": ""})) == rows_of(read_cells(files).unreadable)
 
 
 def test_long_fields_and_long_files_are_read_whole(spark):
@@ -54,7 +51,7 @@ def test_fields_are_found_per_file_by_their_first_alias(spark):
     records = read_records(files, {"x": Field(["a", "b"]), "y": Field(["c"], required=False, default="?")})
     assert rows_of(records.rows) == [("both", 1, None, "?"), ("second", 1, "2", None)]
     assert rows_of(records.unreadable) == [
-        ("empty", None, "missing_column", ""),
+        ("empty", None, "empty_file", ""),
         ("neither", None, "missing_column", "c"),
         ("second", 2, "malformed_record", "1,2,3"),
     ]
@@ -79,28 +76,26 @@ def test_a_folder_or_a_single_file_reads_as_a_table_of_files(spark, tmp_path):
     assert read_folder(spark, str(tmp_path), "absent/*.csv").isEmpty()
 
 
-def test_a_large_file_is_split_among_tasks_and_keeps_its_order(spark, tmp_path):
-    path = tmp_path / "large.csv"
-    path.write_text("\ufeffn;a.b\n" + "".join(f'{n};"{"x" if n % 2 else "NA"}"\r\n' for n in range(3000)), "utf-8")
-    with settings_of(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        rows = read_csv(spark, str(path), ";")
-        assert rows.select("_split").distinct().count() > 5
-        ordered = rows.orderBy(*FILE_ORDER).select("n", "`a.b`").collect()
-    assert ordered == [(str(n), "x" if n % 2 else None) for n in range(3000)]
-
-
-def test_column_types_are_inferred_from_all_values(spark):
-    rows = frame(spark, "a string, b string, c string, d string", [("1", "1", "1", None), (None, ".5", "1d", None)])
-    typed = with_inferred_types(rows)
-    assert [kind for _, kind in typed.dtypes] == ["bigint", "double", "string", "string"]
-    assert rows_of(typed) == [(None, 0.5, "1d", None), (1, 1.0, "1", None)]
-
-
-def test_large_files_with_differing_headers_are_refused(spark, tmp_path):
-    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
-    (tmp_path / "2.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
-        read_csv(spark, str(tmp_path)).collect()
+def test_hidden_looking_and_empty_files_are_read_too(spark, tmp_path):
+    contents = {"_tmp_x.csv": "a\n1", ".dot.csv": "a\n2", "empty.csv": "", "ok.csv": "a\n3"}
+    for name, text in (contents | {"_SUCCESS": "", ".ok.csv.crc": "x"}).items():
+        (tmp_path / name).write_text(text)
+    files = read_folder(spark, str(tmp_path))
+    assert dict(rows_of(files, "path", "content")) == contents
+    assert rows_of(read_cells(files).unreadable, "path", "problem") == [("empty.csv", "empty_file")]
+    assert values_of(read_folder(spark, f"{tmp_path}/_tmp_x.csv"), "content") == ["a\n1"]
+
+
+def test_files_read_in_pieces_give_the_same_records_and_problems_as_whole_files(spark, tmp_path):
+    pieces = ['"', '"', '","', ",", ",", ";", "\n", "\n", "\n", "\r\n", "\r", " ", "\xa0", "é", "NA", "\ufeff"]
+    contents = {str(at): text for at, text in enumerate(noise(600, pieces, 60))}
+    for name, text in contents.items():
+        (tmp_path / name).write_bytes(text.encode())
+    cut = read_csv_in_pieces(spark, str(tmp_path), size=4)
+    assert cut.count() > 2 * len(contents)
+    for fields in ({}, {"x": Field(["é", ""])}):
+        whole = read_cells(files_frame(spark, contents), fields)
+        assert rows_of(read_cells(cut, fields).parsed) == rows_of(whole.parsed)
 
 
 @pytest.mark.parametrize(("style", "first_header"), [("bracketed", "<CSV_value>,"), ("plain", "CSV_value,")])
