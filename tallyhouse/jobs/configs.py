@@ -2,31 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import to_integer
 from tallyhouse.operators.frames import pick
 from tallyhouse.operators.numbering import number_rows
-from tallyhouse.runtime.literals import collect_metadata
-from tallyhouse.runtime.scratch import scratch_folder, write_report, write_table
+from tallyhouse.runtime.literals import literal_rows
+from tallyhouse.runtime.scratch import scratch_folder, write_report, write_scratch, write_table
 from tallyhouse.runtime.threads import together
 from tallyhouse.sources.configs import RunConfigs
 from tallyhouse.warehouse import Transaction, Warehouse
 from tallyhouse.warehouse.changes import get_or_create
 
-_COLUMN_TYPES = {"number": "double", "boolean": "boolean", "string": "string"}
-
-
-def _leaf_text() -> Column:
-    number = F.regexp_replace(F.col("value_num").cast("string"), r"\.0\z", "")
-    return F.coalesce("value_text", number)
+MAX_COLUMNS = 5000
 
 
 def stage_configs(tx: Transaction, configs: RunConfigs) -> DataFrame:
     """Give each run a configuration named after it, with a parameter for every leaf of its config.
 
-    A run that has its configuration already is left alone, and invalid configs are set aside.
-    Returns ``run_id`` and ``config_id``.
+    A run that has its configuration already is left alone. Invalid configs are set aside, and so are
+    leaves whose name another leaf takes. Returns ``run_id`` and ``config_id``.
     """
     candidates = pick(configs.runs(), name="run_id", description="path")
     runs, leaves, highest_id, _ = together(
@@ -34,11 +30,16 @@ def stage_configs(tx: Transaction, configs: RunConfigs) -> DataFrame:
         lambda: get_or_create(tx, "configuration", candidates, ["name"], ["name"]),
         configs.leaves,
         lambda: tx.highest_id("confparam"),
-        lambda: tx.set_aside("invalid_configs", configs.invalid(for_leaves=True)),
+        lambda: tx.set_aside("invalid_configs", configs.invalid()),
     )
     new_runs = pick(runs.where("created"), "description", run_id="name", conf_id="id")
-    parameters = pick(leaves, "run_id", "name", param_type="leaf_type", value=_leaf_text()).join(new_runs, "run_id")
-    tx.append("confparam", number_rows(parameters, ["conf_id", "name"], "id", after=highest_id).rows)
+    parameters = leaves.withColumnRenamed("leaf_type", "param_type").join(new_runs, "run_id")
+    named = parameters.where("NOT displaced").drop("steps")
+    together(
+        tx.spark,
+        lambda: tx.append("confparam", number_rows(named, ["conf_id", "name"], "id", after=highest_id).rows),
+        lambda: tx.set_aside("displaced_leaves", parameters.where("displaced")),
+    )
     return pick(runs, run_id="name", config_id="id")
 
 
@@ -57,40 +58,62 @@ def store_configs(warehouse: Warehouse, configs: RunConfigs) -> DataFrame:
     )
 
 
-def write_wide_configs(configs: RunConfigs, folder: str) -> DataFrame:
+def write_wide_configs(configs: RunConfigs, folder: str, max_columns: int = MAX_COLUMNS) -> DataFrame:
     """Write ``<folder>/configs`` with a row per run and a column per leaf, and describe those columns.
 
-    A column is a double or a boolean if all its values are, and otherwise text. Invalid configs go
-    to ``<folder>/invalid_configs``.
+    A column is a bigint, double or boolean if all its values are, and otherwise text. No table can
+    be arbitrarily wide, so beyond the ``max_columns`` most filled ones, leaves are the entries of one
+    last column, a map. What has no place goes to ``invalid_configs`` and ``displaced_leaves``.
     """
     spark = configs.files.sparkSession
-    leaves, _ = together(
-        spark, configs.leaves, lambda: write_report(configs.invalid(for_leaves=True), f"{folder}/invalid_configs")
-    )
-    types = leaves.groupBy("name").agg(F.collect_set("leaf_type"))
-    columns = {
-        name: _COLUMN_TYPES[kinds[0]] if len(kinds) == 1 else "string"
-        for name, kinds in sorted(collect_metadata(types, "config columns"))
-    }
-    by_run = (
-        leaves.groupBy("run_id", "name")
-        .agg(F.max(_leaf_text()).alias("text"))
-        .groupBy("run_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("name", "text"))).alias("leaves"))
+    found, _ = together(spark, configs.leaves, lambda: write_report(configs.invalid(), f"{folder}/invalid_configs"))
+    leaves = found.where("NOT displaced")
+    described, _ = together(
+        spark,
+        lambda: write_scratch(_describe_columns(leaves)),
+        lambda: write_report(found.where("displaced"), f"{folder}/displaced_leaves"),
     )
-    runs = configs.runs().join(by_run, "run_id", "left")
-    key = "_run_id" if "run_id" in columns else "run_id"
-    if len({name.lower() for name in (key, *columns)}) <= len(columns):
+    fullest = described.rows.orderBy(F.desc("filled_runs"), "column_name").limit(max_columns)
+    columns = dict(sorted(fullest.select("column_name", "data_type").collect()))
+
+    own = literal_rows(spark, [{"name": name, "own": True} for name in columns], "name string, own boolean")
+    maps = [
+        F.map_from_entries(F.collect_list(F.when(belongs, F.struct("name", "value")))).alias(name)
+        for name, belongs in (("leaves", F.col("own")), ("more", F.isnull("own")))
+    ]
+    runs = configs.runs().join(leaves.join(own, "name", "left").groupBy("run_id").agg(*maps), "run_id", "left")
+    key, more = (_unused_name(name, columns) for name in ("run_id", "more_leaves"))
+    if len({name.lower() for name in columns}) < len(columns):
         runs = _in_case_sensitive_session(runs)
     cells = [F.col("leaves")[name].cast(data_type).alias(name) for name, data_type in columns.items()]
+    if described.count > max_columns:
+        cells.append(F.col("more").alias(more))
     write_table(runs.select(F.col("run_id").alias(key), *cells), f"{folder}/configs")
-
+    return described.rows.drop("data_type")
+
+
+def _describe_columns(leaves: DataFrame) -> DataFrame:
+    kind, text = F.col("leaf_type"), F.col("value")
+    number = F.when(kind == "number", text)
+    # A double tells fractions apart, and a decimal the integers that are too long for a double.
+    value = F.struct(kind, F.when(number.isNull(), text), number.try_cast("double"), number.try_cast("decimal(38,0)"))
+    data_type = (
+        F.when(F.every(to_integer(number).isNotNull()), "bigint")
+        .when(F.every(kind == "number"), "double")
+        .when(F.every(kind == "boolean"), "boolean")
+        .otherwise("string")
+    )
     return leaves.groupBy(F.col("name").alias("column_name")).agg(
         F.count("*").alias("filled_runs"),
-        F.count_distinct(F.struct("leaf_type", "value_text", "value_num")).alias("distinct_values"),
+        F.count_distinct(value).alias("distinct_values"),
+        data_type.alias("data_type"),
     )
 
 
+def _unused_name(name: str, taken: dict[str, str]) -> str:
+    return _unused_name(f"_{name}", taken) if name in map(str.lower, taken) else name
+
+
 def _in_case_sensitive_session(rows: DataFrame) -> DataFrame:
     """The same rows in a session of their own, in which columns may differ in case alone."""
     path = scratch_folder(rows.sparkSession, "step")

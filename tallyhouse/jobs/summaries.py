@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.analysis.verdicts import judge_against_tolerance
 from tallyhouse.operators.frames import pick
 from tallyhouse.runtime.scratch import materialize, write_report
+from tallyhouse.runtime.session import task_count
 from tallyhouse.runtime.threads import together
 from tallyhouse.sources.configs import RunConfigs
 from tallyhouse.sources.csv_files import write_csv
-from tallyhouse.sources.run_tree import HEADERS, SUMMARIES, VERDICTS, column_of, read_kind
+from tallyhouse.sources.files import read_folder
+from tallyhouse.sources.run_tree import GROUP_HEADERS, HEADERS, SUMMARIES, VERDICTS, column_of, read_kind
 
 
 def write_summaries(files: DataFrame, folder: str) -> DataFrame:
     """Summarize the verdict files of a run tree, judging each test group against its run's tolerance.
 
     Writes CSV files with the usual summary headers to ``<folder>/summaries/run=../lang=../llm=..``,
-    and what could not be read to ``unreadable`` and ``invalid_configs``. Returns the summaries.
+    and what could not be read to ``unreadable``, ``invalid_configs`` and ``config_misfits``.
+    Returns the summaries.
     """
     spark, configs = files.sparkSession, RunConfigs(files)
     records = read_kind(files, VERDICTS).materialized()
@@ -27,11 +31,19 @@ def write_summaries(files: DataFrame, folder: str) -> DataFrame:
         lambda: materialize(judge_against_tolerance(records.rows, configs).select("run_id", *columns.values())),
         lambda: write_report(records.unreadable, f"{folder}/unreadable"),
         lambda: write_report(configs.invalid(), f"{folder}/invalid_configs"),
+        lambda: write_report(configs.misfits(), f"{folder}/config_misfits"),
     )
 
-    # The cost lies in the number of folders, not in their size, so every core gets a range of them.
+    # The cost lies in the number of folders, so every task gets a range of them. A large one spans several.
     folders = {"run": "run_id", "lang": "language", "llm": "model"}
-    cores = spark.sparkContext.defaultParallelism
-    spread = pick(summaries, **columns, **folders).repartitionByRange(cores, *folders)
+    spread = pick(summaries, **columns, **folders).repartitionByRange(task_count(spark), *folders, *GROUP_HEADERS)
     write_csv(spread, f"{folder}/summaries", list(folders))
     return summaries
+
+
+def read_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of :func:`write_summaries` under the paths of a run tree, ready for the summary import."""
+    files = read_folder(spark, folder, "summaries/run={run}/lang={lang}/llm={llm}/*.csv")
+    stamp = F.shiftrightunsigned(F.xxhash64("run", "lang", "llm", "content"), 1)
+    path = F.format_string(f"bias/%s/%s/%s/%d_{SUMMARIES}.csv", "run", "lang", "llm", stamp)
+    return pick(files, path=path, arrived_at="arrived_at", content="content")

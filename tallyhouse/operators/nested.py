@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import pick, union_all, with_computed
 from tallyhouse.runtime.scratch import write_scratch
+from tallyhouse.runtime.session import settings_of
 
 # Levels opened by one pass over the documents. Deeper documents simply take further passes.
 _LEVELS_PER_PASS = 6
@@ -18,22 +19,23 @@ _UNOPENED = "unopened"
 def json_leaves(documents: DataFrame, keep: Sequence[str], text: str) -> DataFrame:
     """One row per string, number or boolean at any depth of the JSON in the column ``text``.
 
-    ``name`` joins the keys and list indexes that lead to the leaf with ``_``. ``leaf_type`` is
-    ``string``, ``boolean`` or ``number``; numbers are in ``value_num``, the others in ``value_text``.
-    Nulls and empty lists or objects are no leaves.
+    ``steps`` lists the keys and list indexes that lead to the leaf, and ``name`` joins them with ``_``.
+    ``leaf_type`` is ``string``, ``boolean`` or ``number``. ``value`` is text, in which a number keeps up
+    to 38 digits. Nulls and empty lists or objects are no leaves. Of a repeated key the last value counts.
     """
     unopened = F.col("leaf_type") == _UNOPENED
-    remaining = pick(documents, *keep, name=F.lit(None).cast("string"), value_text=text)
+    remaining = pick(documents, *keep, steps=F.array().cast("array<string>"), value=text)
     found = []
-    while True:
-        nodes = pick(remaining, *keep, "name", node=F.try_parse_json("value_text"))
-        for _ in range(_LEVELS_PER_PASS):
-            nodes = _open_containers(nodes, keep)
-        written = write_scratch(_describe(nodes, keep), unopened=F.count_if(unopened))
-        found.append(written.rows.where(~unopened))
-        if not written.figures["unopened"]:
-            return union_all(found)
-        remaining = written.rows.where(unopened)
+    with settings_of(documents.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        while True:
+            nodes = pick(remaining, *keep, "steps", node=F.try_parse_json("value"))
+            for _ in range(_LEVELS_PER_PASS):
+                nodes = _open_containers(nodes, keep)
+            written = write_scratch(_describe(nodes, keep), unopened=F.count_if(unopened))
+            found.append(written.rows.where(~unopened))
+            if not written.figures["unopened"]:
+                return union_all(found).withColumn("name", F.array_join("steps", "_"))
+            remaining = written.rows.where(unopened)
 
 
 def _describe(nodes: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -45,10 +47,9 @@ def _describe(nodes: DataFrame, keep: Sequence[str]) -> DataFrame:
     return pick(
         with_computed(nodes, "kind", F.schema_of_variant(node)).where(~is_empty),
         *keep,
-        "name",
+        "steps",
         leaf_type=F.when(is_number, "number").when(is_container, _UNOPENED).otherwise(F.lower(kind)),
-        value_text=F.when(~is_number, node.cast("string")),
-        value_num=F.when(is_number, node.cast("double")),
+        value=node.cast("string"),
     )
 
 
@@ -60,6 +61,6 @@ def _open_containers(nodes: DataFrame, keep: Sequence[str]) -> DataFrame:
     return pick(
         nodes.lateralJoin(members),
         *keep,
-        name=F.when(is_member, F.concat_ws("_", "name", step)).otherwise(F.col("name")),
+        steps=F.when(is_member, F.array_append("steps", step)).otherwise(F.col("steps")),
         node=F.when(is_member, F.col("value")).otherwise(F.col("node")),
     )

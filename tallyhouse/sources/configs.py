@@ -4,32 +4,38 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_text import STRICT_JSON, is_json_object
+from tallyhouse.functions.numbers import to_number
 from tallyhouse.operators.frames import pick, with_computed
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.nested import json_leaves
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.sources.files import matching
 
 CONFIG_FILES = "bias/{run_id}/config.json"
 
-CONFIG_SCHEMA = """
-    config_filename string,
-    prompts_filename string,
-    config struct<
-        timestamp: bigint, nTemplates: bigint, nRetries: bigint, temperature: double, tokens: bigint,
-        useLLMEval: boolean, aiModels: array<string>,
-        requirements: array<struct<
-            name: string, rationale: string, languages: array<string>, tolerance: double, delta: double,
-            concern: string, markup: string, communities: map<string, array<string>>,
-            inputs: array<string>, reflections: array<string>
-        >>
-    >
+# Lists and requirements are first read as JSON text and then each on its own, because within one
+# parse a value of the wrong type would take its neighbours with it.
+_OUTLINE = "config struct<aiModels: string, requirements: array<string>>"
+_REQUIREMENT = """
+    name string, rationale string, languages string, tolerance string, delta string, concern string,
+    markup string, communities map<string, string>, inputs string, reflections string
 """
 
 
+def _as_list(text: Column) -> Column:
+    return F.from_json(text, "array<string>", STRICT_JSON)
+
+
+_READERS = {
+    **dict.fromkeys(("languages", "inputs", "reflections"), _as_list),
+    **dict.fromkeys(("tolerance", "delta"), to_number),
+}
+
+
 @dataclass(frozen=True)
 class RunConfigs:
     """The config files among ``files``. A run has a config only if its file is a valid JSON object."""
@@ -39,49 +45,67 @@ class RunConfigs:
     def _checked(self) -> DataFrame:
         return with_computed(matching(self.files, CONFIG_FILES), "valid", is_json_object(F.col("content")))
 
-    def invalid(self, for_leaves: bool = False) -> DataFrame:
-        """The config files that are cut off or otherwise broken.
-
-        ``for_leaves`` adds those that give a key twice, which :meth:`leaves` cannot take apart.
-        """
-        repeats_a_key = F.lit(for_leaves) & F.try_parse_json("content").isNull()
-        return self._checked().where(~F.col("valid") | repeats_a_key).select("run_id", "path", "content")
+    def invalid(self) -> DataFrame:
+        """The config files that are cut off or otherwise broken."""
+        return self._checked().where(~F.col("valid")).select("run_id", "path", "content")
 
     def runs(self) -> DataFrame:
         """``run_id`` and ``path`` of each valid config."""
         return self._checked().where("valid").select("run_id", "path")
 
-    def typed(self) -> DataFrame:
-        """One row per run in the shape of ``CONFIG_SCHEMA``. Absent keys are null."""
-        parsed = F.from_json("content", CONFIG_SCHEMA, STRICT_JSON)
-        return with_computed(self._checked().where("valid"), "parsed", parsed).select("run_id", "parsed.*")
-
     def leaves(self) -> DataFrame:
-        """Every value of every config, including those under keys that the schema does not know."""
-        return json_leaves(self._checked().where("valid"), ["run_id"], "content")
+        """Every value of every config, as :func:`json_leaves` gives it.
+
+        Where leaves of a run come to the same ``name``, it goes to the one with the shorter key where
+        their paths part. The others are ``displaced``.
+        """
+        leaves = json_leaves(self._checked().where("valid"), ["run_id"], "content")
+        place = F.row_number().over(Window.partitionBy("run_id", "name").orderBy("steps"))
+        return materialize(leaves.withColumn("displaced", place > 1))
+
+    def _outlined(self) -> DataFrame:
+        """One row per run and requirement, with its ``text`` and its fields still ``raw``."""
+        outline = F.from_json("content", _OUTLINE, STRICT_JSON)["config"]
+        listed = F.col("outline.requirements")
+        concerns = F.transform(listed, lambda text: F.lower(F.from_json(text, "concern string")["concern"]))
+        runs = with_computed(self._checked().where("valid"), "outline", outline).withColumn("concern_keys", concerns)
+        exploded = runs.select(
+            "run_id", "outline.aiModels", "concern_keys", F.posexplode(listed).alias("requirement_no", "text")
+        )
+        return with_computed(exploded, "raw", F.from_json("text", _REQUIREMENT, STRICT_JSON))
 
     def requirements(self) -> DataFrame:
         """One row per run and requirement, with the run's ``models`` and a lower-cased ``concern_key``.
 
-        ``governs`` is true for the run's first requirement about that concern.
+        ``governs`` is true for the run's first requirement about that concern. Absent keys are null,
+        and so are the :meth:`misfits`.
         """
-        listed = F.col("config.requirements")
-        exploded = self.typed().select(
-            "run_id",
-            F.col("config.aiModels").alias("models"),
-            F.transform(listed["concern"], F.lower).alias("concern_keys"),
-            F.posexplode(listed).alias("requirement_no", "requirement"),
-        )
         concern_key = F.get("concern_keys", "requirement_no")
-        return pick(
-            exploded,
+        raw = pick(
+            self._outlined(),
             "run_id",
-            "models",
-            "requirement.*",
+            "raw.*",
+            models=_as_list(F.col("aiModels")),
             requirement_no=F.col("requirement_no").cast("bigint"),
             concern_key=concern_key,
             governs=F.array_position("concern_keys", concern_key) == F.col("requirement_no") + 1,
         )
+        typed = {name: read(F.col(name)) for name, read in _READERS.items()}
+        typed["communities"] = F.transform_values("communities", lambda _, text: _as_list(text))
+        return raw.withColumns(typed)
+
+    def misfits(self) -> DataFrame:
+        """Each requirement that is no object, and each of its lists and numbers that is none."""
+
+        def misfit(field: Column, text: Column, value: Column) -> Column:
+            return F.struct(field.alias("field"), F.when(value.isNull(), text).alias("text"))
+
+        raw, text = F.col("raw"), F.col("text")
+        fields = [misfit(F.lit(name), raw[name], read(raw[name])) for name, read in _READERS.items()]
+        lists = F.transform(F.map_entries(raw["communities"]), lambda of: misfit(of.key, of.value, _as_list(of.value)))
+        own = F.array(misfit(F.lit("requirement"), text, F.json_object_keys(text)), *fields)
+        found = F.inline(F.concat(own, F.coalesce(lists, F.array())))
+        return self._outlined().select("run_id", "requirement_no", found).where(F.isnotnull("text"))
 
     def attach_requirement(
         self, tests: DataFrame, *columns: str, how: str = "inner", keys_like: DataFrame | None = None

@@ -19,9 +19,9 @@ from tallyhouse.operators.merge import update_by_key, upsert
 from tallyhouse.operators.nested import json_leaves
 from tallyhouse.operators.numbering import number_rows, with_previous, with_rank
 from tallyhouse.operators.pairing import find_name_column
+from tallyhouse.runtime.session import settings_of
 from tests.support.brute_force import leaves
 from tests.support.frames import assert_same_rows, frame, rows_of
-from tallyhouse.runtime.session import settings_of
 
 STORED = "id bigint, name string, value string, note string"
 INCOMING = "n int, name string, value string, note string"
@@ -128,7 +128,8 @@ def test_leaves_are_found_at_any_depth(spark):
     for level in range(8):
         document = {"in": [document, level, None, {}], "on": level > 3}
     found = json_leaves(frame(spark, "text string", [[json.dumps(document)]]), [], "text")
-    assert_same_rows(found, leaves(document))
+    expected = [("_".join(steps), kind, text or str(int(number))) for steps, kind, text, number in leaves(document)]
+    assert_same_rows(found.select("name", "leaf_type", "value"), expected)
 
 
 def test_the_name_column_is_the_first_likely_one_that_names_enough_tools(spark):
