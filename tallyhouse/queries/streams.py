@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.queries.outputs import new_warehouse
+from tallyhouse.runtime.storage import Location
 from tallyhouse.schema.results import BIAS_VERDICTS, LONG_RESULTS, RESULT_FILES
 from tallyhouse.streaming.files import RESPONSE_SCHEMA, ingest_responses
 from tallyhouse.streaming.results import RESULT_SCHEMA, keep_results_current
@@ -12,11 +13,13 @@ from tallyhouse.streaming.runner import replay_table, state_session
 from tallyhouse.streaming.verdicts import SUMMARY_SCHEMA, keep_counts_current
 from tallyhouse.warehouse import Warehouse
 
-BATCHES = 3
+FEWEST_BATCHES = 3
+
+_VERDICT_BYTES_PER_STATE_PARTITION = 4 << 30
 
 
 def _replay(spark: SparkSession, table: str, columns: str, warehouse: Warehouse) -> DataFrame:
-    return replay_table(spark, f"{table}.parquet", columns, BATCHES, f"{warehouse.folder}/inbox")
+    return replay_table(spark, f"{table}.parquet", columns, FEWEST_BATCHES, f"{warehouse.folder}/inbox")
 
 
 def stream_ingest_new_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -36,6 +39,8 @@ def stream_upsert_results(spark: SparkSession, data_dir: str, out_dir: str | Non
 def stream_verdict_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each run's bias verdict counts current while verdicts arrive, and return the final counts."""
     warehouse = new_warehouse(spark, out_dir, SUMMARY_SCHEMA)
-    verdicts = _replay(state_session(spark), f"{data_dir}/bias_verdicts", BIAS_VERDICTS, warehouse)
+    by_size = Location(spark, f"{data_dir}/bias_verdicts.parquet").size() // _VERDICT_BYTES_PER_STATE_PARTITION
+    session = state_session(spark, max(by_size, spark.sparkContext.defaultParallelism))
+    verdicts = _replay(session, f"{data_dir}/bias_verdicts", BIAS_VERDICTS, warehouse)
     keep_counts_current(verdicts, warehouse)
     return warehouse["verdict_summary"]

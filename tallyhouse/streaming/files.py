@@ -6,11 +6,13 @@ from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedupe import keep_first
-from tallyhouse.operators.keys import absent_rows
+from tallyhouse.operators.frames import pick
 from tallyhouse.plans import CsvFiles, MappingSpec
 from tallyhouse.plans.loader import stage_load
+from tallyhouse.runtime.scratch import write_scratch
 from tallyhouse.runtime.threads import together
 from tallyhouse.schema import Attribute, Schema, Table
 from tallyhouse.schema.model import optional
@@ -57,12 +59,22 @@ def ingest_files(files: DataFrame, warehouse: Warehouse, spec: Mapping[str, Any]
     checked = MappingSpec.of(spec, warehouse.schema)
 
     def load_batch(tx: Transaction, batch: DataFrame) -> None:
-        new = keep_first(absent_rows(batch, tx[SEEN_FILES.name], ["path"]), ["path"], ["arrived_at"])
+        new = _first_deliveries(batch, tx[SEEN_FILES.name])
         together(tx.spark, lambda: stage_load(tx, CsvFiles(new), checked), lambda: tx.append(SEEN_FILES.name, new))
 
     catch_up(files, warehouse, f"ingest_{checked.table.name}", load_batch)
 
 
+def _first_deliveries(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """The earliest file of each unseen path. Repeats are found by path alone, and are rare."""
+    counted = batch.groupBy("path").count().join(pick(seen, "path", seen=F.lit(True)), "path", "left")
+    repeats = write_scratch(counted.where("seen OR count > 1"))
+    if not repeats.count:
+        return batch
+    within_batch = batch.join(repeats.rows.where("seen IS NULL"), "path", "left_semi")
+    return batch.join(repeats.rows, "path", "left_anti").unionByName(keep_first(within_batch, ["path"], ["arrived_at"]))
+
+
 def ingest_responses(files: DataFrame, warehouse: Warehouse) -> None:
     """Load the response files of bias runs into a warehouse of ``RESPONSE_SCHEMA``. Other files are ignored."""
     ingest_files(files_of_kind(files, RESPONSES), warehouse, RESPONSE_SPEC)

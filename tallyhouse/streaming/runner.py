@@ -7,28 +7,40 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.runtime.storage import Location
+from tallyhouse.runtime.scratch import scratch_scope
+from tallyhouse.runtime.storage import Location, input_bytes
 from tallyhouse.warehouse import Transaction, Warehouse
 
+BATCH_BYTES = 8 << 30
 
-def state_session(spark: SparkSession, partitions: int | None = None) -> SparkSession:
-    """A session in which to read a stream that keeps state, by default in one partition per core.
+# State is kept on the executors' disks rather than their heaps, and a batch saves only what it changed.
+_STATE_ON_DISK = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    "rocksdb.boundedMemoryUsage": "true",
+}
 
-    Every batch commits every state partition, so a count that suits large joins is far too high here.
+
+def state_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session in which to read a stream that keeps state, in RocksDB.
+
+    A job keeps the ``partitions`` of its first run for good, so choose them for the state it will
+    grow to. Every batch commits each of them, so a count that suits large joins is far too high.
     """
     session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", partitions or spark.sparkContext.defaultParallelism)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    for key, value in _STATE_ON_DISK.items():
+        session.conf.set(f"spark.sql.streaming.stateStore.{key}", value)
     return session
 
 
-def read_inbox(spark: SparkSession, folder: str, columns: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that are dropped into ``folder``, as a stream."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(columns).options(**limit).parquet(folder)
+def read_inbox(spark: SparkSession, folder: str, columns: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The Parquet files that are dropped into ``folder``, in batches of ``batch_bytes`` or else one file."""
+    return spark.readStream.schema(columns).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
 def replay_table(spark: SparkSession, path: str, columns: str, batches: int, inbox: str) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to backfill a streaming job.
+    """A stored table as a stream, to backfill a job: ``batches`` batches, or more if they would be too large.
 
     Batches are made of whole files, so a table with too few files is first copied into more in the
     folder ``inbox``. A backfill that is started again finds its copy there and goes on.
@@ -38,7 +50,7 @@ def replay_table(spark: SparkSession, path: str, columns: str, batches: int, inb
         if not Location(spark, f"{inbox}/_SUCCESS").exists():
             table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(inbox)
         path, table = inbox, spark.read.schema(columns).parquet(inbox)
-    return read_inbox(spark, path, columns, math.ceil(len(table.inputFiles()) / batches))
+    return read_inbox(spark, path, columns, min(input_bytes(table) // batches + 1, BATCH_BYTES))
 
 
 def catch_up(
@@ -46,11 +58,12 @@ def catch_up(
 ) -> None:
     """Apply each new batch of ``stream`` in a transaction of its own, and return when none is left.
 
-    The job's progress is kept in the warehouse's folder, so the two cannot get separated.
+    The job's progress is kept in the warehouse's folder, so the two cannot get separated. A batch's
+    scratch tables are removed when it has committed.
     """
 
     def commit(batch: DataFrame, _batch_id: int) -> None:
-        with warehouse.transaction() as tx:
+        with scratch_scope(warehouse.spark), warehouse.transaction() as tx:
             apply_batch(tx, batch)
 
     (
