@@ -2,7 +2,8 @@
 
 The catalog's links say what a metric is derived from. Its expression is free text, in which three
 wordings say how: ``mean of a and b``, ``worst(a; b)`` and ``0.5*a + 0.5*b``. Any other text, such as
-a pointer to a document, gives no formula, and no value is made up for it.
+a pointer to a document, gives no formula, and no value is made up for it. Nor is one where the
+names in the expression are not those of the links, or cannot be told apart.
 """
 
 from __future__ import annotations
@@ -10,12 +11,13 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from dataclasses import dataclass
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import DECIMAL
-from tallyhouse.operators.frames import pick, with_computed
+from tallyhouse.functions.numbers import DECIMAL, to_number
+from tallyhouse.operators.frames import pick, union_all, with_computed
 from tallyhouse.reports.measures import metric_names, names, numeric_measures
 from tallyhouse.runtime.literals import collect_metadata, literal, literal_rows
 from tallyhouse.warehouse import Tables
@@ -56,12 +58,17 @@ def read_formulas(tables: Tables) -> Formulas:
 
     pending, skipped = {}, {}
     for (metric_id, expression), bases in bases_of.items():
+        method, operands = _recognize(expression.strip())
         if None in bases.values():
             skipped[metric_id] = "unknown_base"
-        elif formula := _recognize(metric_id, expression.strip(), dict(sorted(bases.items()))):
-            pending[metric_id] = formula
-        else:
+        elif not operands:
             skipped[metric_id] = "no_formula"
+        elif {name for name, _ in operands} != set(bases.values()):
+            skipped[metric_id] = "links_differ"
+        elif terms := _match(operands, bases):
+            pending[metric_id] = Formula(metric_id, method, *map(list, zip(*terms)))
+        else:
+            skipped[metric_id] = "ambiguous_name"
 
     stages = []
     while ready := [each for each in pending.values() if pending.keys().isdisjoint(each.bases)]:
@@ -69,15 +76,28 @@ def read_formulas(tables: Tables) -> Formulas:
     return Formulas(stages, skipped | dict.fromkeys(pending, "circular"))
 
 
-def _recognize(metric_id: int, expression: str, bases: dict[int, str]) -> Formula | None:
-    for method, wording in ((MEAN, r"mean of .+"), (WORST, r"worst\(.+\)")):
-        if re.fullmatch(wording, expression):
-            return Formula(metric_id, method, list(bases), [1.0] * len(bases))
+def _recognize(expression: str) -> tuple[str, list[tuple[str, float]]]:
+    """The method, and the name and weight of each operand. Prose has no operands."""
+    for method, wording, separator in ((MEAN, r"mean of (.+)", " and "), (WORST, r"worst\((.+)\)", "; ")):
+        if listed := re.fullmatch(wording, expression):
+            return method, [(name, 1.0) for name in listed[1].split(separator)]
     terms = [re.fullmatch(rf"({DECIMAL}) ?\* ?(.+)", term) for term in expression.split(" + ")]
-    if not all(terms) or sorted(term[2] for term in terms) != sorted(bases.values()):
-        return None
-    weights = {term[2]: float(term[1]) for term in terms}
-    return Formula(metric_id, WEIGHTED_SUM, list(bases), [weights[name] for name in bases.values()])
+    return WEIGHTED_SUM, [(term[2], float(term[1])) for term in terms] if all(terms) else []
+
+
+def _match(operands: list[tuple[str, float]], bases: dict[int, str]) -> list[tuple[int, float]]:
+    """The linked metric and the weight of each operand, or nothing if that is open to choice.
+
+    Several links with one name need as many operands of that name, all of the same weight.
+    """
+    terms = []
+    for name in set(bases.values()):
+        linked = [base for base in bases if bases[base] == name]
+        weights = [weight for operand, weight in operands if operand == name]
+        if len(linked) > 1 and (len(linked) != len(weights) or len(set(weights)) > 1):
+            return []
+        terms += zip(cycle(linked), weights)
+    return sorted(terms)
 
 
 def skipped_metrics(tables: Tables, formulas: Formulas) -> DataFrame:
@@ -86,10 +106,11 @@ def skipped_metrics(tables: Tables, formulas: Formulas) -> DataFrame:
     return literal_rows(tables.spark, rows, "metric_id bigint, reason string")
 
 
-def evaluate(tables: Tables, formulas: Formulas) -> DataFrame:
+def evaluate(tables: Tables, formulas: Formulas, audits: DataFrame | None = None) -> DataFrame:
     """One row per derived metric and each observation and measurand that has any of its inputs.
 
     An input is a value computed at an earlier stage, or else the most recently stored number.
+    The numbers among ``audits``, rows like measures in ``row_no`` order, are more recent than all stored.
     ``value_num`` is null unless all ``inputs_needed`` were found. The measures are shuffled into one
     row per observation and measurand, with at most one value per base metric; all stages run on it.
     """
@@ -98,11 +119,15 @@ def evaluate(tables: Tables, formulas: Formulas) -> DataFrame:
     bases = sorted({base for stage in formulas.stages for each in stage for base in each.bases})
 
     subject = ["observation_id", "measurand_id"]
+    wanted = [*subject, "metric_id"]
+    numbers = pick(numeric_measures(tables), *wanted, "value_num", "measure_id", row_no=F.lit(None).cast("bigint"))
+    if audits is not None:
+        audited = pick(audits, *wanted, "row_no", value_num=to_number("value")).where(F.isnotnull("value_num"))
+        numbers = union_all([numbers, audited])
     stored = (
-        numeric_measures(tables)
-        .where(F.isnotnull("observation_id") & F.col("metric_id").isin(bases))
+        numbers.where(F.isnotnull("observation_id") & F.col("metric_id").isin(bases))
         .groupBy(*subject, "metric_id")
-        .agg(F.max_by("value_num", "measure_id").alias("value_num"))
+        .agg(F.coalesce(F.max_by("value_num", "row_no"), F.max_by("value_num", "measure_id")).alias("value_num"))
         .groupBy(*subject)
         .agg(F.map_from_entries(F.collect_list(F.struct("metric_id", "value_num"))).alias("stored"))
     )

@@ -60,3 +60,7 @@ BIAS_RESPONSES = (
 )
 
 RESULT_FILES = "path string, arrived_at timestamp_ntz, content string"
+
+AUDIT_MEASURES = (
+    "row_no bigint, observation_id bigint, measurand_id bigint, metric_id bigint, value string, unit string"
+)

@@ -54,6 +54,10 @@ class DataFolder:
         """One filled-in template and its answer per row."""
         return self._read("bias_responses", results.BIAS_RESPONSES)
 
+    def audit_measures(self) -> DataFrame:
+        """One value measured in an audit per row. Later rows correct earlier ones."""
+        return self._read("audit_measures", results.AUDIT_MEASURES)
+
     def result_files(self, pattern: str | None = None) -> DataFrame:
         """One delivered file per row, or only those :func:`matching` a path ``pattern``."""
         files = spread_if_small(self._read("result_files", results.RESULT_FILES), "path")
