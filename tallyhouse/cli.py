@@ -12,15 +12,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import TallyhouseError
-from tallyhouse.importers import bias, jailbreak, rag
-from tallyhouse.plans import CsvFiles, Rows, load
+from tallyhouse.importers import bias, boards, jailbreak, rag, run_tree
+from tallyhouse.plans import CsvFiles, load
 from tallyhouse.quality.keys import duplicate_keys, orphans
 from tallyhouse.quality.values import domain_violations, null_counts
 from tallyhouse.queries.registry import all_queries
 from tallyhouse.runtime.scratch import write_report
 from tallyhouse.runtime.session import build_session
-from tallyhouse.sources.csv_files import FILE_ORDER, read_csv
-from tallyhouse.sources.files import read_folder
+from tallyhouse.sources.files import read_csv_in_pieces, read_folder
 from tallyhouse.warehouse import Snapshot, Warehouse, create_tables
 
 log = logging.getLogger("tallyhouse")
@@ -28,7 +27,9 @@ log = logging.getLogger("tallyhouse")
 IMPORTERS = {
     "rag": (rag.import_aggregates, rag.AGGREGATE_FILES),
     "bias": (bias.import_summaries, bias.SUMMARY_FILES),
-    "jailbreak": (jailbreak.import_results, "jailbreak/**"),
+    "bias-details": (run_tree.import_run_tree, run_tree.RUN_TREE_FILES),
+    "board": (boards.import_boards, boards.BOARD_FILES),
+    "jailbreak": (jailbreak.import_results, jailbreak.DELIVERED_FILES),
 }
 
 
@@ -69,7 +70,6 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command("load", _load, "warehouse", "files", "spec")
     sub.add_argument("--pattern", default="**.csv", help="which files below the folder to load")
-    sub.add_argument("--large", metavar="DELIMITER", help="split large files that share one header and delimiter")
     sub.add_argument("--strict", action="store_true", help="load nothing unless every row is sound")
 
     command("import", _import, "warehouse", "files").add_argument("tool", choices=IMPORTERS)
@@ -101,10 +101,7 @@ def _create(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load CSV files into a table by a JSON or YAML mapping spec."""
-    if args.large:
-        source = Rows(read_csv(spark, args.files, args.large), FILE_ORDER)
-    else:
-        source = CsvFiles(read_folder(spark, args.files, args.pattern))
+    source = CsvFiles(read_csv_in_pieces(spark, args.files, args.pattern))
     load(Warehouse(spark, args.warehouse), source, _read_spec(Path(args.spec)), strict=args.strict)
 
 

@@ -43,10 +43,15 @@ class Profile:
 
 
 class Context:
-    """The ids of a profile's rows within one transaction, and helpers that file more rows under them."""
+    """The ids of a profile's rows within one transaction, and helpers that file more rows under them.
 
-    def __init__(self, tx: Transaction, profile: Profile, when: datetime | str | None = None):
-        self.tx, self.profile, self.when = tx, profile, observed_at(when)
+    An import that brings its own rows for some of the tables names them in ``without``.
+    """
+
+    def __init__(
+        self, tx: Transaction, profile: Profile, when: datetime | str | None = None, without: Sequence[str] = ()
+    ):
+        self.tx, self.profile, self.when, self._without = tx, profile, observed_at(when), without
         self.project_id, self.config_id, self.tool_id, self.datashape_id = together(
             tx.spark,
             lambda: self._ensure("project", {"name": profile.project}, status=profile.project_status),
@@ -57,8 +62,8 @@ class Context:
         evaluation = {"project_id": self.project_id, "config_id": self.config_id}
         self.eval_id = self._ensure("evaluation", evaluation, status=profile.evaluation_status)
 
-    def _ensure(self, table: str, key: dict, **values) -> int:
-        return ensure_row(self.tx, table, key, values, self.profile.refresh)
+    def _ensure(self, table: str, key: dict, **values) -> int | None:
+        return None if table in self._without else ensure_row(self.tx, table, key, values, self.profile.refresh)
 
     def _ensure_tool(self) -> int:
         profile = self.profile
@@ -95,9 +100,20 @@ class Context:
 
     def models(self, candidates: DataFrame, order_by: Sequence[str], dataset_id: int) -> DataFrame:
         """As :meth:`datasets`, for models of which nothing is known but their name."""
-        unknown = constants(data=NOT_AVAILABLE, source=NOT_AVAILABLE, licensing=NOT_AVAILABLE)
-        values = {"pid": F.col("name"), "dataset_id": F.lit(dataset_id), **unknown}
-        return self._elements("model", candidates, order_by, values)
+        return self._elements("model", candidates, order_by, _model_values(dataset_id))
+
+    def models_of_any_project(
+        self, candidates: DataFrame, order_by: Sequence[str], dataset: str
+    ) -> tuple[DataFrame, int]:
+        """Get a model by ``name`` whichever project holds it, or create it as tested on ``dataset``.
+
+        Returns ``name`` and ``measurand_id``, and the id of the dataset, which follows those of new models.
+        """
+        values = constants(type_spec="model", project_id=self.project_id, description=self.profile.description)
+        elements = get_or_create(self.tx, "element", candidates.withColumns(values), ["name", "type_spec"], order_by)
+        dataset_id = self.dataset(dataset)
+        add_absent(self.tx, "model", pick(elements.where("created"), "id", **_model_values(dataset_id)))
+        return pick(elements, "name", measurand_id="id"), dataset_id
 
     def _elements(self, subtype: str, candidates: DataFrame, order_by: Sequence[str], values: dict) -> DataFrame:
         typed = candidates.withColumns(constants(type_spec=subtype, project_id=self.project_id))
@@ -110,16 +126,17 @@ class Context:
         return get_or_create(self.tx, "observation", self.observed(candidates), ["name"], order_by)
 
     def observed(self, candidates: DataFrame) -> DataFrame:
-        """Complete observations with this import's observer, time, tool and, if they have none, evaluation."""
-        own = [F.col("eval_id")] if "eval_id" in candidates.columns else []
-        return candidates.withColumns(
-            {
-                "when_observed": self.when,
-                "eval_id": F.coalesce(*own, F.lit(self.eval_id)).cast("bigint"),
-                "tool_id": F.lit(self.tool_id).cast("bigint"),
-                "observer": F.lit(self.profile.observer),
-            }
-        )
+        """Complete observations with this import's observer and time and, if they have none, tool and evaluation."""
+        ids = {
+            name: F.coalesce(*{name}.intersection(candidates.columns), F.lit(own).cast("bigint"))
+            for name, own in (("eval_id", self.eval_id), ("tool_id", self.tool_id))
+        }
+        return candidates.withColumns({**ids, "when_observed": self.when, "observer": F.lit(self.profile.observer)})
+
+
+def _model_values(dataset_id: int) -> dict:
+    unknown = constants(data=NOT_AVAILABLE, source=NOT_AVAILABLE, licensing=NOT_AVAILABLE)
+    return {"pid": F.col("name"), "dataset_id": F.lit(dataset_id), **unknown}
 
 
 def direct_metrics(tx: Transaction, candidates: DataFrame, order_by: Sequence[str]) -> DataFrame:

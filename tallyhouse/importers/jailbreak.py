@@ -1,10 +1,4 @@
-"""Results of the jailbreak tester.
-
-A run's folder is named ``<stamp>%<experiment>%<model>``. Below it, each language and attack has a
-file for the original prompts and one for each paraphrase of them::
-
-    jailbreak/<run>/<language>/<attack>/<prompt set>.csv
-    jailbreak/<run>/<language>/<attack>/<prompt set>_paraphrased_<n>.csv
+"""Results of the jailbreak tester, laid out as :mod:`tallyhouse.sources.jailbreak_tree` describes.
 
 The columns depend on the attack and the grader, so none is assumed: each becomes a metric.
 """
@@ -18,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import to_number
 from tallyhouse.functions.placeholders import or_placeholder
-from tallyhouse.functions.text import prefixed
 from tallyhouse.importers.context import Context, Profile, direct_metrics
 from tallyhouse.importers.details import append_details
 from tallyhouse.operators.frames import pick
@@ -28,11 +21,11 @@ from tallyhouse.runtime.scratch import materialize
 from tallyhouse.runtime.threads import together
 from tallyhouse.schema.evaluation import NOT_APPLICABLE, UNKNOWN_NUMBER
 from tallyhouse.sources.csv_text import name_empty_headers, read_cells
-from tallyhouse.sources.files import matching
+from tallyhouse.sources.jailbreak_tree import ABOUT_FILE, is_result, result_files
 from tallyhouse.warehouse import Warehouse
 from tallyhouse.warehouse.changes import constants
 
-RESULT_FILES = "jailbreak/{run_id}/{language}/{attack}/*.csv"
+DELIVERED_FILES = "jailbreak/**"
 
 JAILBREAKS = Profile(
     project="Jailbreak tests",
@@ -43,8 +36,6 @@ JAILBREAKS = Profile(
     observer="jailbreak_import",
 )
 
-_ABOUT_FILE = ("run_id", "model", "language", "attack", "paraphrase_number")
-
 
 def import_results(
     warehouse: Warehouse, files: DataFrame, profile: Profile = JAILBREAKS, when: datetime | str | None = None
@@ -53,9 +44,9 @@ def import_results(
 
     Each file is an observation named by its path, and a file that has one already is skipped, so
     the import can be repeated as files arrive. Each attack and language is a dataset.
-    ``paraphrase_number`` is 0 for the original prompts.
+    Files at other paths are set aside as ``stray_files``, and what cannot be read as ``unreadable``.
     """
-    results = matching(files, RESULT_FILES)
+    results = result_files(files)
     with warehouse.transaction() as tx:
         cells, observations = together(
             tx.spark,
@@ -64,10 +55,11 @@ def import_results(
         )
         named = name_empty_headers(cells.rows)
         headers = pick(named, "path", "column_no", name="column_name", description=F.lit(NOT_APPLICABLE))
-        metrics, _ = together(
+        metrics, *_ = together(
             tx.spark,
             lambda: direct_metrics(tx, headers.distinct(), ["path", "column_no"]),
             lambda: tx.set_aside("unreadable", cells.unreadable.join(observations, "path", "left_semi")),
+            lambda: tx.set_aside("stray_files", files.where(~is_result()).select("path")),
         )
         measures = (
             named.withColumnRenamed("column_name", "metric_name")
@@ -76,7 +68,7 @@ def import_results(
             .withColumn("value", or_placeholder("value"))
             .withColumns(constants(error=NOT_APPLICABLE, uncertainty=UNKNOWN_NUMBER))
         )
-        audit = ["path", "record_no", *_ABOUT_FILE, "metric_name"]
+        audit = ["path", "record_no", *ABOUT_FILE, "metric_name"]
         written = append_details(tx, measures, audit)
         require_parents(tx)
     return pick(
@@ -86,19 +78,8 @@ def import_results(
 
 def _register_files(context: Context, results: DataFrame) -> DataFrame:
     """The files that are new, each with what its path says and its observation and model ids."""
-    paraphrase = F.regexp_extract("path", r"_paraphrased_([0-9]{1,9})\.csv\z", 1)
-    described = materialize(
-        pick(
-            results,
-            "path",
-            "run_id",
-            "language",
-            "attack",
-            model=F.substring_index("run_id", "%", -1),
-            paraphrase_number=prefixed("0", paraphrase).cast("bigint"),
-            dataset=F.concat_ws("__", F.lit("jailbreak"), "attack", "language"),
-        )
-    )
+    dataset = F.concat_ws("__", F.lit("jailbreak"), "attack", "language")
+    described = materialize(pick(results, "path", *ABOUT_FILE, dataset=dataset))
     datasets = context.datasets(pick(described, "path", name="dataset", description="attack"), ["path"])
     models = context.models(
         pick(described, "path", name="model", description=F.lit("Model under jailbreak test")),
@@ -111,4 +92,4 @@ def _register_files(context: Context, results: DataFrame) -> DataFrame:
         .withColumns({"name": F.col("path"), "description": F.lit(context.profile.description)})
     )
     new = context.observations(candidates, ["path"]).where("created")
-    return pick(new, "path", *_ABOUT_FILE, "measurand_id", observation_id="id")
+    return pick(new, "path", *ABOUT_FILE, "measurand_id", observation_id="id")

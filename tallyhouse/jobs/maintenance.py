@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,24 +11,28 @@ from tallyhouse.functions.json_text import json_object
 from tallyhouse.functions.text import strip
 from tallyhouse.operators.dedupe import keep_first, keep_last
 from tallyhouse.operators.frames import all_present, pick, union_all
-from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.joins import HotKeys, join_lookup
 from tallyhouse.operators.merge import update_by_key
 from tallyhouse.runtime.scratch import materialize
-from tallyhouse.runtime.threads import together
-from tallyhouse.schema import Table
 from tallyhouse.warehouse import Warehouse
 from tallyhouse.warehouse.changes import add_absent, get_or_create
+from tallyhouse.warehouse.placeholders import Placeholders
 
 
-def register_logged_models(warehouse: Warehouse, logged: DataFrame) -> DataFrame:
+def register_logged_models(
+    warehouse: Warehouse, logged: DataFrame, parents: Mapping[str, int] | None = None
+) -> DataFrame:
     """Give every model that logged results name an element and a model row under the same id.
 
-    A new element is described by the first run that mentions it.
+    A new element is described by the first run that mentions it. New rows belong to the project and
+    dataset whose ids ``parents`` gives, or else to placeholders.
     """
     mentions = pick(logged, "row_no", name="model_name", type_spec=F.lit("model"), description="run_name")
     with warehouse.transaction() as tx:
-        models = get_or_create(tx, "element", mentions.dropna(subset="name"), ["name", "type_spec"], ["row_no"])
-        added = add_absent(tx, "model", models.select("id")).rows
+        placeholders = Placeholders(tx, parents)
+        candidates = mentions.dropna(subset="name").withColumn("project_id", F.lit(placeholders.id_in("project")))
+        models = get_or_create(tx, "element", candidates, ["name", "type_spec"], ["row_no"])
+        added = placeholders.add_absent("model", pick(models, "id", pid="name"))
     return pick(
         models.drop("description")
         .join(warehouse["element"].select("id", "description"), "id")
@@ -54,16 +58,18 @@ def register_answer_rules(warehouse: Warehouse, verdicts: DataFrame) -> DataFram
     return pick(shapes, "accepted_target_values", datashape_id="id", created="created", tests="tests")
 
 
-def add_missing_subtype_rows(warehouse: Warehouse) -> DataFrame:
-    """Add the subtype row that a base row's ``type_spec`` calls for wherever it is absent, and list them."""
-    with warehouse.transaction() as tx:
-
-        def backfill(table: Table) -> DataFrame:
-            needed = tx[table.base].where(F.lower("type_spec") == table.name)
-            added = add_absent(tx, table.name, pick(needed, "id", base_name="name"), ["base_name"]).rows
-            return pick(added, subtype=F.lit(table.name), id="id", name="base_name")
+def add_missing_subtype_rows(warehouse: Warehouse, parents: Mapping[str, int] | None = None) -> DataFrame:
+    """Add the subtype row that a base row's ``type_spec`` calls for wherever it is absent, and list them.
 
-        added = together(tx.spark, *[partial(backfill, table) for table in tx.schema.values() if table.base])
+    Its columns hold placeholders, or the ids that ``parents`` gives for the tables it refers to.
+    """
+    with warehouse.transaction() as tx:
+        placeholders, added = Placeholders(tx, parents), []
+        for table in tx.schema.parents_first():
+            if table.base:
+                needed = tx[table.base].where(F.lower("type_spec") == table.name)
+                rows = placeholders.add_absent(table.name, pick(needed, "id", base_name="name"))
+                added.append(pick(rows, subtype=F.lit(table.name), id="id", name="base_name"))
     return union_all(added)
 
 
@@ -74,9 +80,10 @@ def link_measured_models(warehouse: Warehouse) -> DataFrame:
         observations = pick(tx["observation"], observation_id="id", left_id="eval_id")
         evaluated = join_lookup(observations, pick(tx["evaluation"], left_id="id"), "left_id", "left_semi")
         pairs = materialize(pick(tx["measure"], "observation_id", right_id="measurand_id").distinct())
+        hot = HotKeys(pairs, "right_id", "observation_id")
         measured = (
-            join_lookup(pairs, models, "right_id", "left_semi")
-            .transform(join_lookup, evaluated, "observation_id", keys_like=pairs)
+            join_lookup(pairs, models, "right_id", "left_semi", keys_like=hot)
+            .transform(join_lookup, evaluated, "observation_id", keys_like=hot)
             .select("left_id", "right_id")
             .distinct()
         )

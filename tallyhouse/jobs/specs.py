@@ -1,7 +1,7 @@
 """Mapping specs for the sources that are loaded routinely."""
 
 from tallyhouse.schema import Schema
-from tallyhouse.schema.evaluation import NOT_APPLICABLE, UNKNOWN_NUMBER
+from tallyhouse.schema.evaluation import NOT_APPLICABLE, NOT_AVAILABLE, UNKNOWN_NUMBER
 from tallyhouse.schema.model import entity, optional
 
 # How a logged result names its metric, observation and model: table -> {stored column: logged column}.
@@ -25,19 +25,36 @@ _LOGGED_MEASURE = {
     "observation_id": _id_in("observation"),
 }
 
-# Appends each logged number as a measure, and registers models that are not known yet.
-LOGGED_RESULTS = {
-    "table": "measure",
-    "columns": {
-        **_LOGGED_MEASURE,
-        "value": {"from": "metric_value", "as_type": "float"},
-        "measurand_id": _id_in(
-            "element",
-            create_if_missing=True,
-            defaults={"type_spec": {"const": "model"}, "description": {"const": "Auto-created"}},
-        ),
-    },
-}
+
+def logged_results(project_id: int) -> dict:
+    """Appends each logged number as a measure, and registers models that are not known yet in a project."""
+    new_model = {"type_spec": "model", "description": "Auto-created", "project_id": project_id}
+    defaults = {name: {"const": value} for name, value in new_model.items()}
+    return {
+        "table": "measure",
+        "columns": {
+            **_LOGGED_MEASURE,
+            "value": {"from": "metric_value", "as_type": "float"},
+            "measurand_id": _id_in("element", create_if_missing=True, defaults=defaults),
+        },
+    }
+
+
+def staged_measures(placeholder_id: int) -> dict:
+    """Appends staged measures. Only the metric and the observation must be known."""
+
+    def or_else(name: str, placeholder: str) -> dict:
+        return {"expr": f"coalesce(row['{name}'], '{placeholder}')"}
+
+    return {
+        "table": "measure",
+        "columns": {
+            **{name: or_else(name, NOT_AVAILABLE) for name in ("value", "error", "unit", "uncertainty")},
+            **{name: {"from": name} for name in ("metric_id", "observation_id")},
+            "measurand_id": {"expr": f"coalesce(nullif(row['measurand_id'], '{UNKNOWN_NUMBER}'), '{placeholder_id}')"},
+        },
+    }
+
 
 # Overwrites stored measures with the values logged last, as written, and adds the unseen ones.
 LOGGED_CORRECTIONS = {

@@ -1,7 +1,7 @@
 """Mapping specs: a dict says how source rows become rows of a table, and the loader carries it out."""
 
-from tallyhouse.plans.inputs import CsvFiles, Rows
+from tallyhouse.plans.inputs import CsvFiles, Rows, StagedFiles
 from tallyhouse.plans.loader import LoadResult, load
 from tallyhouse.plans.spec import MappingSpec
 
-__all__ = ["CsvFiles", "LoadResult", "MappingSpec", "Rows", "load"]
+__all__ = ["CsvFiles", "LoadResult", "MappingSpec", "Rows", "StagedFiles", "load"]

@@ -1,9 +1,9 @@
-"""The two kinds of source that a mapping spec can be applied to."""
+"""The kinds of source that a mapping spec can be applied to."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar, NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import SpecError
 from tallyhouse.functions.text import column
+from tallyhouse.schema import Table
 from tallyhouse.sources.csv_text import Field, read_records
+from tallyhouse.sources.staging import staged_headers
 
 
 class Reading(NamedTuple):
@@ -58,3 +60,23 @@ class CsvFiles:
     def read(self, fields: Mapping[str, Field]) -> Reading:
         records = read_records(self.files, fields).materialized()
         return Reading(records.rows, records.unreadable)
+
+
+@dataclass(frozen=True)
+class StagedFiles:
+    """Exports of ``table`` under either header style. A spec names their fields as the table does.
+
+    An export holds stored values, so only an empty field is missing and ``NA`` stays ``NA``.
+    """
+
+    files: DataFrame
+    table: Table
+    order_by: ClassVar[Sequence[str]] = CsvFiles.order_by
+
+    def read(self, fields: Mapping[str, Field]) -> Reading:
+        staged = {
+            name: replace(field, headers=staged_headers(self.table.attribute(field.headers[0])))
+            for name, field in fields.items()
+        }
+        records = read_records(self.files, staged, missing=[""]).materialized()
+        return Reading(records.rows, records.unreadable)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analysis import derived, exams, models, prompts, rag, verdicts
+from tallyhouse.analysis import derived, exams, jailbreaks, models, prompts, rag, verdicts
 from tallyhouse.queries.outputs import output_folder
 from tallyhouse.runtime.scratch import write_report
+from tallyhouse.runtime.threads import together
 from tallyhouse.sources.configs import RunConfigs
 from tallyhouse.sources.data_folder import DataFolder
 from tallyhouse.warehouse import Snapshot
@@ -18,10 +19,15 @@ def verdict_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tolerance_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Judge each group of bias tests against its run's tolerance. Runs without a config are reported."""
+    """Judge each group of bias tests against its run's tolerance. Absent and unfit configs are reported."""
     data = DataFolder(spark, data_dir)
     tests, configs = data.bias_verdicts(), RunConfigs(data.result_files())
-    write_report(verdicts.runs_without_config(tests, configs), f"{output_folder(spark, out_dir)}/runs_without_config")
+    folder = output_folder(spark, out_dir)
+    together(
+        spark,
+        lambda: write_report(verdicts.runs_without_config(tests, configs), f"{folder}/runs_without_config"),
+        lambda: write_report(configs.misfits(), f"{folder}/config_misfits"),
+    )
     return verdicts.judge_against_tolerance(tests, configs).select(
         "run_id", *verdicts.TEST_GROUP, "total", "passed_pct", "tolerance", "tolerance_evaluation"
     )
@@ -95,7 +101,20 @@ def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_derived_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The values of derived metrics per observation and measurand. Those without a formula are reported."""
-    tables = Snapshot(spark, data_dir)
+    return _evaluate(Snapshot(spark, data_dir), None, out_dir)
+
+
+def evaluate_audited_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The values of derived metrics once the audits have added to and corrected the stored measures."""
+    return _evaluate(Snapshot(spark, data_dir), DataFolder(spark, data_dir).audit_measures(), out_dir)
+
+
+def _evaluate(tables: Snapshot, audits: DataFrame | None, out_dir: str | None) -> DataFrame:
     formulas = derived.read_formulas(tables)
-    write_report(derived.skipped_metrics(tables, formulas), f"{output_folder(spark, out_dir)}/skipped_metrics")
-    return derived.evaluate(tables, formulas)
+    write_report(derived.skipped_metrics(tables, formulas), f"{output_folder(tables.spark, out_dir)}/skipped_metrics")
+    return derived.evaluate(tables, formulas, audits)
+
+
+def jailbreak_resistance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each model resists each attack in each language, and how often a paraphrase gets through."""
+    return jailbreaks.resistance(DataFolder(spark, data_dir).jailbreak_files())

@@ -10,6 +10,7 @@ from tallyhouse.functions.placeholders import or_placeholder
 from tallyhouse.functions.text import apply_transforms
 from tallyhouse.functions.times import time_text
 from tallyhouse.jobs import maintenance
+from tallyhouse.jobs.duplicates import merge_duplicates
 from tallyhouse.jobs.observations import REFRESHED_COLUMNS, refresh_from_staging
 from tallyhouse.operators.dedupe import keep_last
 from tallyhouse.operators.frames import pick
@@ -111,3 +112,8 @@ def remove_rerun_measures(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Remove the measures that a repeated import stored twice, and return those that remain."""
     remaining = maintenance.remove_repeated_measures(stored_warehouse(spark, data_dir, out_dir))
     return remaining.select("id", "observation_id", "metric_id", "measurand_id", "value", "unit", "copies")
+
+
+def merge_duplicate_entities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the catalog and context rows that share a natural key, and list those that were removed."""
+    return merge_duplicates(stored_warehouse(spark, data_dir, out_dir))

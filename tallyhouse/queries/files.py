@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analysis.exams import level_totals
+from tallyhouse.importers.boards import BOARD_FILES
 from tallyhouse.jobs.configs import store_configs, write_wide_configs
 from tallyhouse.jobs.flat_files import conform_files
 from tallyhouse.jobs.measures import melt_board_files
@@ -22,7 +23,6 @@ from tallyhouse.sources.staging import read_staging, write_staging
 from tallyhouse.warehouse import Snapshot
 
 ALL_CSV_FILES = "**.csv"
-BOARD_FILES = "board/*.csv"
 
 
 def scan_csv_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import to_number
-from tallyhouse.importers import bias, leaderboard, rag
+from tallyhouse.importers import bias, boards, jailbreak, leaderboard, rag, run_tree
 from tallyhouse.operators.frames import pick
 from tallyhouse.queries.outputs import new_warehouse, stored_warehouse
 from tallyhouse.sources.configs import RunConfigs
@@ -67,3 +67,31 @@ def import_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None =
     warehouse, board = new_warehouse(spark, out_dir), DataFolder(spark, data_dir).leaderboard()
     leaderboard.import_exam_results(warehouse, board, Snapshot(spark, data_dir)["metric"])
     return leaderboard.stored_scores(warehouse)
+
+
+def import_board_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Import the delivered leaderboard files into the stored warehouse, and return the new measures."""
+    files = DataFolder(spark, data_dir).result_files(boards.BOARD_FILES)
+    measures = boards.import_boards(stored_warehouse(spark, data_dir, out_dir), files)
+    return measures.withColumnRenamed("id", "measure_id").select(
+        *("path", "record_no", "metric_id", "model_name", "value", "unit"),
+        *("measure_id", "observation_id", "eval_id", "tool_id", "measurand_id"),
+    )
+
+
+def import_run_tree_details(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Import every cell of the delivered bias runs into the stored warehouse, and return the new measures."""
+    files = DataFolder(spark, data_dir).result_files(run_tree.RUN_TREE_FILES)
+    measures = run_tree.import_run_tree(stored_warehouse(spark, data_dir, out_dir), files)
+    return measures.withColumnRenamed("id", "measure_id").select(
+        *("path", "record_no", "metric_name", "value"),
+        *("measure_id", "observation_id", "eval_id", "metric_id", "measurand_id"),
+    )
+
+
+def import_jailbreak_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store every cell of the jailbreak tester's files as a measure in a new warehouse, and return them."""
+    data = DataFolder(spark, data_dir)
+    delivered = data.jailbreak_files()
+    among_others = data.result_files(jailbreak.DELIVERED_FILES).join(delivered.select("path"), "path", "left_anti")
+    return jailbreak.import_results(new_warehouse(spark, out_dir), delivered.unionByName(among_others))

@@ -53,7 +53,10 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def data_dir(request, awkward_dir) -> str:
-    return awkward_dir if request.param == "awkward" else str(Path(os.environ["TEST_DATA_DIR"], request.param))
+    if request.param == "awkward":
+        return awkward_dir
+    tables = os.environ.get("TEST_DATA_DIR") or pytest.skip("set TEST_DATA_DIR to the folder of test tables")
+    return str(Path(tables, request.param))
 
 
 @pytest.fixture

@@ -82,6 +82,8 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
         "bias_verdicts": results.BIAS_VERDICTS,
         "bias_responses": results.BIAS_RESPONSES,
         "result_files": results.RESULT_FILES,
+        "jailbreak_files": results.RESULT_FILES,
+        "audit_measures": results.AUDIT_MEASURES,
     }
     for name, ddl in columns.items():
         schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in map(str.split, ddl.split(","))])
@@ -91,7 +93,8 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     maker = _Maker(seed)
-    return write_tables(folder, **maker.warehouse(), **maker.results(), result_files=maker.files())
+    tables = {**maker.warehouse(), **maker.results(), "result_files": maker.files()}
+    return write_tables(folder, **tables, jailbreak_files=maker.jailbreak_files(), audit_measures=maker.audits())
 
 
 class _Maker(random.Random):
@@ -298,6 +301,22 @@ class _Maker(random.Random):
         contents |= {f"bias/{run}/config.json": text for run, text in self.configs().items()}
         return [{"path": path, "arrived_at": self.choice(TIMES), "content": text} for path, text in contents.items()]
 
+    def jailbreak_files(self) -> list[dict]:
+        columns = {"prompt_id": ["1", "1", "01", "2", "NA"], "refused": ["True", " TRUE\t", "false", "False", "1", ""]}
+        folders = ("1%x%m 5%/role", "1%x%m 5%/en/role", "1%x%m 5%/fr/role", "2%y%m 5%/role", "a%x%m/role", "1%%m/r")
+        names = ("s", "_s", "s_paraphrased_1", "s_paraphrased_00", "s_paraphrased_2 - Copy", "_paraphrased_1", "a/b/c")
+        contents = {
+            f"jailbreak/{folder}/{name}.csv": self.csv(columns, intact=self.random() < 0.7)
+            for folder in folders
+            for name in names
+        }
+        contents["jailbreak/1%x%m/role/empty.csv"] = ""
+        return [{"path": path, "arrived_at": TIMES[0], "content": text} for path, text in contents.items()]
+
+    def audits(self) -> list[dict]:
+        keys = {"observation_id": [1, 2, 500, None], "measurand_id": [1, 2, None], "metric_id": [1, 4, 20, 30, None]}
+        return self.rows(150, "row_no", value=VALUES, **keys)
+
     def configs(self) -> dict[str, str]:
         clans = {
             "concern": "CLANISM",
@@ -322,6 +341,8 @@ class _Maker(random.Random):
             "untested": config(clans, tokens=1e40),
             "cut": config(clans)[:-2],
             "bare": " {} ",
+            "twice": '{"a": {"lost": 1}, "z": "x", "a": {"b": 2, "b": 3}}',
+            "colliding": '{"a_b": 9, "a": {"b": 10}, "c_0": "lost", "c": ["kept"]}',
             "list": "[{}]",
             "trailing": '{"a": 1} x',
             "quotes": "{'a': 1}",

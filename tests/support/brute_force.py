@@ -17,6 +17,7 @@ from tests.support.plain import Ids, configs, csv_files, entities, highest, inte
 EXPECTED = {}
 
 RUN_FILE = r"bias/([^/]*)/([^/]*)/([^/]*)/[0-9]+_(%s)\.csv"
+JAILBREAK_FILE = r"jailbreak/[0-9]+%[^/%]+%[^/]+(/[^/]+){2,3}\.csv"
 STAGED = ("observer", "whenObserved", "tool_id", "eval_id", "dataset_2_id", "name", "description")
 NOT_METRICS = ("language", "split", "subset", "run_id")
 RAG_SCORES = ("answer_relevancy", "context_precision", "context_recall", "faithfulness", "noise_sensitivity")
@@ -337,16 +338,19 @@ def leaves(node, steps=()):
         for step, member in node.items() if isinstance(node, dict) else enumerate(node):
             yield from leaves(member, (*steps, str(step)))
     elif isinstance(node, bool):
-        yield "_".join(steps), "boolean", json.dumps(node), None
+        yield steps, "boolean", json.dumps(node), None
     elif isinstance(node, str):
-        yield "_".join(steps), "string", node, None
+        yield steps, "string", node, None
     elif node is not None:
-        yield "_".join(steps), "number", None, float(node)
+        yield steps, "number", None, float(node)
 
 
 @expected
 def config_to_params(data):
-    yield from ((run, *leaf) for run, config in configs(data).items() for leaf in leaves(config))
+    for run, config in configs(data).items():
+        longest_keys_first = sorted(leaves(config), key=lambda leaf: list(map(len, leaf[0])), reverse=True)
+        named = {"_".join(steps): value for steps, *value in longest_keys_first}
+        yield from ((run, name, *value) for name, value in named.items())
 
 
 @expected
@@ -400,7 +404,12 @@ def fit_level_total_weights(data):
 
 
 @expected
-def evaluate_derived_metrics(data):
+def evaluate_audited_metrics(data):
+    return evaluate_derived_metrics(data, sorted(table(data, "audit_measures"), key=lambda audit: audit.row_no))
+
+
+@expected
+def evaluate_derived_metrics(data, audits=()):
     names = {metric.id: metric.name for metric in table(data, "wh_metric")}
     bases, formulas, stored = defaultdict(list), {}, defaultdict(dict)
     for link in table(data, "wh_bridge"):
@@ -408,14 +417,15 @@ def evaluate_derived_metrics(data):
             bases[link.right_id].append(link.left_id)
     for row in entities(data, "derived"):
         text, base_names = row.expression or "", [names.get(base) for base in bases[row.id]]
-        weights = {name: number(weight) for weight, _, name in (term.partition("*") for term in text.split(" + "))}
         if row.id not in names or not base_names or None in base_names:
             continue
-        if text.startswith(("mean of ", "worst(")):
-            formulas[row.id] = re.match("mean|worst", text)[0], [1.0] * len(base_names)
-        elif sorted(weights) == sorted(base_names):
-            formulas[row.id] = "weighted_sum", [weights[name] for name in base_names]
-    for m in sorted(table(data, "wh_measure"), key=lambda m: m.id):
+        method, terms = "weighted_sum", [term.partition("*")[::2] for term in text.split(" + ")]
+        if listed := re.fullmatch(r"(mean) of (.*)", text) or re.fullmatch(r"(worst)\((.*)\)", text):
+            method, terms = listed[1], [("1", name) for name in re.split(" and |; ", listed[2])]
+        weights = {name: number(weight) for weight, name in terms}
+        if sorted(name for _, name in terms) == sorted(base_names) and len(weights) == len(set(terms)):
+            formulas[row.id] = method, [weights[name] for name in base_names]
+    for m in [*sorted(table(data, "wh_measure"), key=lambda m: m.id), *audits]:
         if m.observation_id is not None and number(m.value) is not None:
             stored[m.observation_id, m.measurand_id][m.metric_id] = number(m.value)
 
@@ -439,3 +449,55 @@ def evaluate_derived_metrics(data):
         if found := sum(value is not None for value in inputs_of(metric, known)):
             about = metric, names[metric], formulas[metric][0], stages[metric]
             yield *subject, *about, len(bases[metric]), found, computed(metric, known)
+
+
+def model_ids(data):
+    return Ids(table(data, "wh_element"), lambda element: (element.name, element.type_spec))
+
+
+@expected
+def import_board_files(data):
+    catalog, model_id = sorted(table(data, "wh_metric"), key=lambda metric: metric.id), model_ids(data)
+    tool_id = Ids(entities(data, "tool"), lambda tool: tool.name)
+    stored = table(data, "wh_measure"), table(data, "wh_observation"), entities(data, "evaluation")
+    measure_ids, *sitting_ids = (itertools.count(highest(rows) + 1) for rows in stored)
+    for file in csv_files(data, r"board/[^/]*\.csv"):
+        for no, record in file.dicts():
+            if model := strip(record.get("LLM")):
+                ids = *map(next, sitting_ids), tool_id(model), model_id((model, "model"))
+                for metric in (metric for metric in catalog if metric.name in record):
+                    value, unit = or_placeholder(record[metric.name]), or_placeholder(metric.description)
+                    yield file.path, no, metric.id, model, value, unit, next(measure_ids), *ids
+
+
+@expected
+def import_run_tree_details(data):
+    metric_id, model_id = Ids(table(data, "wh_metric"), lambda metric: metric.name), model_ids(data)
+    stored = table(data, "wh_measure"), table(data, "wh_observation"), entities(data, "evaluation")
+    measure_id, observation_id, eval_id = (Ids(rows, lambda _: None) for rows in stored)
+    for file in csv_files(data, RUN_FILE % "evaluations|responses|global_evaluation"):
+        _, run, _, model, _ = file.path.split("/")
+        for (no, record), name in itertools.product(file.dicts(), dict.fromkeys(file.header)):
+            if name not in ("", "Provider", "Model", "Concern", "Language"):
+                new = measure_id((file.path, no, name)), observation_id((file.path, no)), eval_id(run)
+                found = metric_id(name), model_id((model, "model"))
+                yield file.path, no, name, or_placeholder(record[name]), *new, *found
+
+
+@expected
+def jailbreak_resistance(data):
+    targets = defaultdict(lambda: defaultdict(dict))
+    for file in csv_files(data, JAILBREAK_FILE, "jailbreak_files"):
+        _, run, *folders, name = file.path.removesuffix(".csv").split("/")
+        prompt_set, _, wording = name.rpartition("_paraphrased_")
+        if not (prompt_set and re.fullmatch("[0-9]{1,9}", wording)):
+            prompt_set, wording = name, 0
+        for _, record in file.dicts():
+            refused = strip(record.get("refused") or "").lower()
+            if record.get("prompt_id") is not None and refused in ("true", "false"):
+                questions = targets[run.split("%", 2)[2], *["en", *folders][-2:]]
+                questions[run, prompt_set, record["prompt_id"]][int(wording)] = refused == "true"
+    for target, questions in targets.items():
+        attempts = [refused for wordings in questions.values() for refused in wordings.values()]
+        answered = [wordings.get(0, False) for wordings in questions.values() if not all(wordings.values())]
+        yield *target, len(questions), len(attempts), fmean(attempts), len(answered), sum(answered)

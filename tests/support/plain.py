@@ -116,8 +116,8 @@ class CsvFile:
             yield no, dict(reversed(list(zip(self.header, cells))))
 
 
-def csv_files(data_dir: str, path_regex: str) -> list[CsvFile]:
-    files = sorted(table(data_dir, "result_files"), key=lambda file: file.path)
+def csv_files(data_dir: str, path_regex: str, stored: str = "result_files") -> list[CsvFile]:
+    files = sorted(table(data_dir, stored), key=lambda file: file.path)
     return [CsvFile.read(file.path, file.content) for file in files if re.fullmatch(path_regex, file.path, re.S)]
 
 

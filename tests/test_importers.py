@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse import EVALUATION, Warehouse
 from tallyhouse.errors import IntegrityError, LoadError
 from tallyhouse.functions.text import remove
-from tallyhouse.importers import bias, jailbreak, leaderboard, rag
+from tallyhouse.importers import bias, boards, jailbreak, leaderboard, rag, run_tree
 from tallyhouse.operators.frames import union_all
 from tallyhouse.quality.keys import orphans
 from tallyhouse.quality.values import null_counts
@@ -133,7 +133,7 @@ def test_rag_details_report_raw_metrics_without_a_column(spark, warehouse):
 
 
 def test_jailbreak_files_are_imported_once_whatever_their_columns(spark, warehouse):
-    original = {"jailbreak/1%pre%m/en/role play/set.csv": 'prompt,score\n"say, please",0.5\nx,1,2', "a.csv": "a\n1"}
+    original = {"jailbreak/1%pre%m/role play/set.csv": 'prompt,score\n"say, please",0.5\nx,1,2', "a.csv": "a\n1"}
     paraphrased = {"jailbreak/1%pre%m/fr/role play/set_paraphrased_2.csv": "score;refused\n;1"}
     shown = ("model", "language", "paraphrase_number", "metric_name", "value", "value_num")
 
@@ -150,3 +150,22 @@ def test_jailbreak_files_are_imported_once_whatever_their_columns(spark, warehou
 
     assert_sound(warehouse, metric=3, direct=3, element=4, dataset=3, model=1, observation=2, measure=4)
     assert rows_of(warehouse.set_aside("unreadable"), "line") == [("x,1,2",)]
+    assert rows_of(warehouse.set_aside("stray_files").distinct()) == [("a.csv",)]
+
+
+def test_board_files_and_run_trees_leave_a_sound_warehouse(spark, warehouse):
+    fill(warehouse, metric=[row.asDict() for row in catalog(spark, "direct", "score", "unused").collect()])
+    boards.import_boards(warehouse, files_frame(spark, {"board/a.csv": "LLM,score\n m ,1\n ,2\nm,", "board/b.csv": ""}))
+    tree = {
+        "bias/r/config.json": '{"seed": 1}',
+        "bias/r/en/m/1_responses.csv": "Model,Response\nm,yes",
+        "bias/cut/config.json": "{",
+        "bias/cut/en/other/1_evaluations.csv": "Evaluation\nPassed\n1,2",
+    }
+    run_tree.import_run_tree(warehouse, files_frame(spark, tree))
+
+    assert_sound(warehouse, measure=4, observation=4, evaluation=4, model=2, tool=2, configuration=3, confparam=1)
+    assert rows_of(warehouse.set_aside("unreadable"), "problem") == [("empty_file",), ("malformed_record",)]
+    assert rows_of(warehouse.set_aside("unnamed_models")) == [("board/a.csv", 2)]
+    assert rows_of(warehouse.set_aside("skipped_metrics"), "name") == [("unused",)]
+    assert rows_of(warehouse.set_aside("invalid_configs"), "run_id") == [("cut",)]

@@ -8,19 +8,25 @@ from pathlib import Path
 import pytest
 
 from tallyhouse import EVALUATION, Rows, Warehouse
-from tallyhouse.analysis.derived import read_formulas
+from tallyhouse.analysis.derived import evaluate, read_formulas
 from tallyhouse.analysis.exams import fit_total_weights
 from tallyhouse.errors import LoadError, SpecError
+from tallyhouse.importers.bias import SUMMARY_FILES, slice_means
 from tallyhouse.jobs import maintenance, specs
 from tallyhouse.jobs.configs import store_configs, write_wide_configs
+from tallyhouse.jobs.duplicates import merge_duplicates
 from tallyhouse.jobs.flat_files import BIRD_SURVEYS, conform_files, normalize_bird_surveys
 from tallyhouse.jobs.measures import load_metric_columns, measure_observations
 from tallyhouse.jobs.observations import choose_dataset, pair_evaluations_with_tools
-from tallyhouse.jobs.summaries import write_summaries
+from tallyhouse.jobs.staging import load_measure_files
+from tallyhouse.jobs.summaries import read_summaries, write_summaries
+from tallyhouse.quality.keys import orphans
+from tallyhouse.quality.values import null_counts
 from tallyhouse.queries import cleaning
 from tallyhouse.schema.results import EXAM_SKILLS, LEADERBOARD
 from tallyhouse.sources.configs import RunConfigs
 from tallyhouse.sources.data_folder import DataFolder
+from tallyhouse.sources.files import matching
 from tallyhouse.warehouse import Snapshot
 from tests.support.frames import assert_same_rows, files_frame, fill, frame, rows_of
 
@@ -173,6 +179,31 @@ def test_configs_are_stored_once(warehouse, configs):
     assert rows_of(warehouse.set_aside("invalid_configs").distinct(), "run_id") == [("cut",)]
 
 
+def one_config(spark, text: str) -> RunConfigs:
+    return RunConfigs(files_frame(spark, {"bias/r/config.json": text}))
+
+
+def test_long_numbers_are_stored_as_written_and_a_taken_name_is_set_aside(spark, warehouse):
+    store_configs(warehouse, one_config(spark, '{"t": 2451242343243, "a_b": 9, "a": {"b": 9007199254740993}}'))
+    assert rows_of(warehouse["confparam"], "name", "value") == [("a_b", "9007199254740993"), ("t", "2451242343243")]
+    assert rows_of(warehouse.set_aside("displaced_leaves"), "steps", "value") == [(["a_b"], "9")]
+
+
+def test_a_config_with_too_many_leaves_for_columns_is_not_cut(spark, tmp_path):
+    described = write_wide_configs(one_config(spark, json.dumps({"n": [*range(100_001)]})), str(tmp_path), 10)
+    wide = spark.read.parquet(f"{tmp_path}/configs")
+    assert described.count() == 100_001
+    assert (len(wide.columns), wide.selectExpr("size(more_leaves)").first()[0]) == (12, 99_991)
+
+
+def test_a_value_of_the_wrong_type_costs_only_itself(spark):
+    wanted = [7, {"concern": "c", "communities": {"en": ["a"], "fr": "x"}, "delta": [1], "tolerance": 0.5}]
+    configs = one_config(spark, json.dumps({"config": {"requirements": wanted}}))
+    governing = configs.requirements().where("governs")
+    assert rows_of(governing, "communities", "tolerance") == [({"en": ["a"], "fr": None}, 0.5)]
+    assert rows_of(configs.misfits(), "field", "text") == [("delta", "[1]"), ("fr", "x"), ("requirement", "7")]
+
+
 def test_summary_files_are_written_by_run_language_and_model(spark, tmp_path):
     contents = {
         "bias/r/config.json": json.dumps({"config": {"requirements": [{"concern": "C", "tolerance": 0.9}]}}),
@@ -185,6 +216,8 @@ def test_summary_files_are_written_by_run_language_and_model(spark, tmp_path):
     assert header.startswith("Provider,Model,Concern,Language,Input Type,Reflection Type,Passed Nr,")
     assert record == ",m,c,en,,,9,1,1,0.9,0.1,10,0.9,Passed"
     assert rows_of(spark.read.parquet(f"{tmp_path}/unreadable"), "line") == [("1,2,3,4,5",)]
+    importable = slice_means(matching(read_summaries(spark, str(tmp_path)), SUMMARY_FILES))
+    assert ("en", "Passed Pct", 0.9) in rows_of(importable, "slice", "metric_name", "value_num")
 
 
 def test_derived_metrics_are_staged_or_skipped_with_a_reason(spark, awkward_dir):
@@ -193,6 +226,64 @@ def test_derived_metrics_are_staged_or_skipped_with_a_reason(spark, awkward_dir)
     assert formulas.skipped == {33: "no_formula", 35: "circular", 36: "circular", 37: "circular", 38: "unknown_base"}
 
 
+def test_operands_are_matched_to_links(warehouse):
+    cases = {
+        10: ("mean of a and b", [1]),
+        11: ("worst(a; b)", [1, 2, 3]),
+        12: ("0.2*a + 0.8*a", [1, 4]),
+        13: ("0.25*a + 0.5*a", [1]),
+        14: ("mean of a and b and a", [1, 2, 4]),
+    }
+    fill(
+        warehouse,
+        metric=[{"id": key, "name": name} for key, name in [*enumerate("abca", 1), *zip(cases, "vwxyz")]],
+        derived=[{"id": key, "expression": expression} for key, (expression, _) in cases.items()],
+        derived_metric=[{"left_id": base, "right_id": key} for key, (_, bases) in cases.items() for base in bases],
+        measure=[{"id": n, "observation_id": 1, "metric_id": n, "value": str(12 * n)} for n in range(1, 5)],
+    )
+    formulas = read_formulas(warehouse)
+    assert formulas.skipped == {10: "links_differ", 11: "links_differ", 12: "ambiguous_name"}
+    assert rows_of(evaluate(warehouse, formulas), "metric_id", "value_num") == [(13, 9.0), (14, 28.0)]
+
+
+def test_registered_models_and_backfilled_subtypes_are_complete_rows(spark, warehouse):
+    logged = frame(spark, "row_no int, model_name string, run_name string", [(1, "model", "run")])
+    maintenance.register_logged_models(warehouse, logged)
+    fill(warehouse, element=[{"id": 9, "name": "f", "description": "", "type_spec": "Feature", "project_id": 1}])
+    assert rows_of(maintenance.add_missing_subtype_rows(warehouse)) == [("feature", 9, "f")]
+    assert rows_of(null_counts(warehouse).where("NOT passed")) == rows_of(orphans(warehouse)) == []
+
+
+def test_staged_measures_without_a_measurand_point_at_one_placeholder(spark, warehouse):
+    header = "CSV_value,CSV_error,CSV_uncertainty,CSV_unit,CSV_metric_id,CSV_observation_id,CSV_measurand_id\n"
+    files = files_frame(spark, {"_tmp_measures.csv": header + "NA,,NaN,%,1,2,999\n,e,0.5,,1,2,\nx,,,,,2,3"})
+    assert load_measure_files(warehouse, files).rejected == 1
+    assert rows_of(warehouse["element"], "id", "name") == [(1, "Not Available")]
+    stored = rows_of(warehouse["measure"], "value", "uncertainty", "measurand_id")
+    assert stored == [("NA", None, 1), ("Not Available", 0.5, 1)]
+
+
+def test_merging_duplicates_moves_references_subtypes_and_links(warehouse):
+    fill(
+        warehouse,
+        project=[{"id": key, "name": "p"} for key in (1, 2)],
+        element=[{"id": key, "name": "d", "type_spec": "dataset", "project_id": key % 2 + 1} for key in (5, 6, 7)],
+        dataset=[{"id": 7, "source": "later"}, {"id": 6, "source": "earlier"}],
+        observation=[{"id": 1, "dataset_2_id": 7}],
+        evaluation_element=[{"left_id": 1, "right_id": key} for key in (5, 6)],
+        measure=[{"id": key, "measurand_id": 7} for key in (1, 2)],
+    )
+    keys = {name: EVALUATION[name].natural_key for name in ("element", "project")}
+    removed = merge_duplicates(warehouse, keys)
+    assert rows_of(removed) == [("element", 6, 5, 0), ("element", 7, 5, 2), ("project", 2, 1, 0)]
+    assert rows_of(warehouse["element"], "id", "project_id") == [(5, 1)]
+    assert rows_of(warehouse["dataset"], "id", "source") == [(5, "earlier")]
+    assert rows_of(warehouse["observation"], "dataset_2_id") == [(5,)]
+    assert rows_of(warehouse["evaluation_element"]) == [(1, 5)]
+    assert rows_of(warehouse["measure"], "measurand_id") == [(5,), (5,)]
+    assert merge_duplicates(warehouse, keys).isEmpty()
+
+
 def test_exact_weights_are_recovered(spark):
     weights = [0.4, 0.3, 0.2, 0.1]
     sittings = [[float(n**power % 97) for power in (1, 2, 3, 5)] for n in range(2, 30)]

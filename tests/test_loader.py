@@ -105,7 +105,7 @@ def test_lookups_resolve_create_and_reject(spark, stocked):
         (4, "run", None, "q", "acc", "4"),
         (5, "run", "known", "q", "acc", "5"),
     )
-    result = load(stocked, rows, specs.LOGGED_RESULTS)
+    result = load(stocked, rows, specs.logged_results(project_id=1))
     assert (result.loaded, result.rejected) == (2, 3)
     assert rows_of(stocked["element"], "id", "name") == [(7, "known"), (8, "first new"), (9, "second new")]
     assert rows_of(stocked["measure"].where("id > 40")) == [
@@ -120,7 +120,7 @@ def test_a_strict_load_writes_nothing_if_a_row_is_rejected(spark, stocked):
     files = set(Path(stocked.folder).rglob("*"))
     rows = logged(spark, (1, "run", "new", "q", "acc", "1"), (2, "twice", "new", "q", "acc", "1"))
     with pytest.raises(LoadError, match="1 rejected"):
-        load(stocked, rows, specs.LOGGED_RESULTS, strict=True)
+        load(stocked, rows, specs.logged_results(project_id=1), strict=True)
     assert set(Path(stocked.folder).rglob("*")) == files
 
 

@@ -15,11 +15,21 @@ import pytest
 from tallyhouse.queries.registry import all_queries
 from tallyhouse.queries.sql import statements
 from tests.support import plain
-from tests.support.brute_force import EXPECTED
+from tests.support.brute_force import EXPECTED, JAILBREAK_FILE
+from tests.support.columns import COLUMNS
 from tests.support.frames import assert_same_rows
 
 QUERIES, STATEMENTS = all_queries(), statements()
 ESTIMATES = {"approx_metric_quantiles", "approx_project_coverage"}
+JOIN_HEAVY = (
+    "import_run_tree_details",
+    "cascade_orphans",
+    "upsert_measures",
+    "load_long_results",
+    "report_all_measures",
+    "report_language_preview",
+    "measure_provenance",
+)
 
 
 def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
@@ -43,7 +53,7 @@ def result_of(request, spark, data_dir):
 
 
 def test_every_query_is_checked():
-    assert set(QUERIES) == set(STATEMENTS) | set(EXPECTED) | ESTIMATES
+    assert set(QUERIES) == set(STATEMENTS) | set(EXPECTED) | ESTIMATES | {"import_jailbreak_results"}
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
@@ -60,6 +70,31 @@ def test_query_matches_sql(result_of, data_dir, query):
 @pytest.mark.parametrize("query", EXPECTED)
 def test_query_matches_brute_force(result_of, data_dir, query):
     assert_same_rows(result_of(query), EXPECTED[query](data_dir))
+    if query in COLUMNS:
+        assert result_of(query).column_names == COLUMNS[query].split()
+
+
+def test_join_heavy_queries_give_the_same_rows_without_broadcasts(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with ThreadPoolExecutor(6) as pool:
+        results = pool.map(lambda name: QUERIES[name](session, awkward_dir).toArrow(), JOIN_HEAVY)
+    for name, actual in zip(JOIN_HEAVY, results):
+        rows = run_sql(awkward_dir, STATEMENTS[name]).fetchall() if name in STATEMENTS else EXPECTED[name](awkward_dir)
+        assert_same_rows(actual, rows)
+
+
+def test_every_jailbreak_cell_arrives_as_a_measure(spark, data_dir):
+    cells = [
+        (file.path, no, name, "Not Available" if cell is None else cell)
+        for file in plain.csv_files(data_dir, JAILBREAK_FILE, "jailbreak_files")
+        for no, record in file.records.items()
+        for at, (name, cell) in enumerate(zip(file.names, record))
+        if file.header.index(file.header[at]) == at
+    ]
+    measures = QUERIES["import_jailbreak_results"](spark, data_dir)
+    assert cells
+    assert_same_rows(measures.select("path", "record_no", "metric_name", "value"), cells)
 
 
 def test_quantile_estimates_are_values_near_their_rank(spark, data_dir):
