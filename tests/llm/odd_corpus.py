@@ -8,6 +8,9 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+
+from tests.support.frames import frame
 
 ODD_TEXTS = [
     None,
@@ -67,6 +70,14 @@ def odd_vectors() -> list[list[float | None] | None]:
     return [*(vector.tolist() for vector in usable), *broken, *extreme]
 
 
+def odd_table(spark: SparkSession, filled: bool = True) -> DataFrame:
+    """Null and repeated ids, next to extra columns that are named like those the operators work with."""
+    rows = [(None, "a b c", None), (1, "a b c", None), (1, "a b c", None), (2, "a b c", "s"), (3, None, None)]
+    clashing = "row identity node fingerprint Score found copies rate N_Tokens token_ids decoded key hashes _0 a.b"
+    docs = frame(spark, "doc_id bigint, text string, source string", rows if filled else [])
+    return docs.selectExpr("*", *[f"'x' AS `{name}`" for name in clashing.split()])
+
+
 def write_odd_corpus(folder: Path) -> str:
     rows, vectors = pa.Table.from_pylist(odd_documents()), odd_vectors()
     documents = rows.drop_columns("quality").set_column(2, "lang", rows["lang"].cast(pa.string()))
