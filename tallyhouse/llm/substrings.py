@@ -93,22 +93,30 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
             routes = rolling_hashes(scramble(word_hashes)[words.texts.values], window)[starts] >> 16
             doc_ids = words.texts.spread(batch["doc_id"].to_numpy())[starts]
             first, later = _count(hashes, doc_ids)
-            for settled, chosen, route in ((False, first, routes[first]), (True, later, scramble(doc_ids[later]))):
-                packing = Packing(route % shards)
-                lists = {"hashes": packing.lists(hashes[chosen]), "doc_ids": packing.lists(doc_ids[chosen])}
-                yield pa.record_batch({"shard": packing.shards, "settled": np.full(len(packing), settled), **lists})
+            yield _parcels(hashes[first], doc_ids[first], routes[first] % shards, settled=False)
+            yield _parcels(hashes[later], doc_ids[later], scramble(doc_ids[later]) % shards, settled=True)
 
-    def find_repeats(parcels: pa.Table) -> pa.Table:
+    def send_back_repeats(parcels: pa.Table) -> pa.Table:
         hashes, doc_ids = Ragged.of_lists(parcels["hashes"]), Ragged.of_lists(parcels["doc_ids"]).values
-        repeated = hashes.spread(parcels["settled"].to_numpy())
-        repeated[_count(hashes.values, doc_ids)[1]] = True
-        found = pa.table({"doc_id": doc_ids[repeated], "hash": hashes.values[repeated]})
-        return found.group_by("doc_id", use_threads=False).aggregate([("hash", "list")])
-
-    parcels = texts.mapInArrow(send_windows, _PARCEL)
-    repeats = by_shard(parcels).applyInArrow(find_repeats, "doc_id bigint, hash_list array<bigint>")
-    # A document repeats no more windows than it has words, which bounds its list.
-    return write_bulky(repeats.groupBy("doc_id").agg(F.flatten(F.collect_list("hash_list")).alias("hashes"))).rows
+        later = hashes.spread(parcels["settled"].to_numpy())
+        later[_count(hashes.values, doc_ids)[1]] = True
+        return pa.table(_parcels(hashes.values[later], doc_ids[later], scramble(doc_ids[later]) % shards, settled=True))
+
+    def list_by_document(parcels: pa.Table) -> pa.Table:
+        # A document repeats no more windows than it has words, which bounds its list.
+        found = pa.table({"doc_id": pc.list_flatten(parcels["doc_ids"]), "hash": pc.list_flatten(parcels["hashes"])})
+        listed = found.group_by("doc_id", use_threads=False).aggregate([("hash", "list")])
+        return listed.rename_columns({"hash_list": "hashes"})
+
+    repeats = by_shard(texts.mapInArrow(send_windows, _PARCEL)).applyInArrow(send_back_repeats, _PARCEL)
+    return write_bulky(by_shard(repeats).applyInArrow(list_by_document, "doc_id bigint, hashes array<bigint>")).rows
+
+
+def _parcels(hashes: np.ndarray, doc_ids: np.ndarray, shards: np.ndarray, settled: bool) -> pa.RecordBatch:
+    """Windows packed for their shards. Those that are ``settled`` are known to be repeats."""
+    packing = Packing(shards)
+    lists = {"hashes": packing.lists(hashes), "doc_ids": packing.lists(doc_ids)}
+    return pa.record_batch({"shard": packing.shards, "settled": np.full(len(packing), settled), **lists})
 
 
 def _covered(lists: pa.Array, repeated: Ragged, window: int) -> np.ndarray:
