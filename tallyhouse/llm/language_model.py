@@ -92,7 +92,8 @@ def fit_language_model(
             shards = shard_count(spark, blocks.figures["tokens"])
             types = F.coalesce(F.sum(F.size("counts")), F.lit(0))
             counted = write_bulky(vocabulary.count_words(blocks.rows, shards), counted_at, types=types)
-            encoded = write_bulky(vocabulary.look_up(blocks.rows, counted.rows, shards), encoded_at).rows
+            entries = vocabulary.look_up(blocks.rows, counted.rows, shards)
+            encoded = write_bulky(vocabulary.with_entries(blocks.rows, entries), encoded_at).rows
         model = LanguageModel(place.qualified(), order, discount, shards=shards, **blocks.figures, **counted.figures)
         tallies = _build_tries(_count_grams(encoded, model), model)
         write_bulky(vocabulary.with_successors(counted.rows, tallies, shards), f"{model.folder}/vocabulary")
@@ -112,13 +113,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, *, doc_id: str = "doc_id"
     A null or blank text is just its end token. All unknown words share one unigram. Rows are scored
     one by one, so ids may be null or repeated. Other columns are ignored.
     """
-    spark = docs.sparkSession
     texts = pick(docs, key=column(doc_id), text=column(text))
-    words = spark.read.schema(vocabulary.VOCABULARY).parquet(f"{model.folder}/vocabulary")
-    encoded_at = scratch_folder(spark, "blocks")
-    with scratch_scope(spark):
-        blocks = vocabulary.write_blocks(texts).rows
-        encoded = write_bulky(vocabulary.look_up(blocks, words, model.shards), encoded_at).rows
+    encoded = _encode(texts, model)
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
@@ -131,6 +127,20 @@ def score_texts(docs: DataFrame, model: LanguageModel, *, doc_id: str = "doc_id"
     return encoded.join(codes.hint("merge"), "block").mapInArrow(combine, schema.toNullable())
 
 
+def _encode(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """Blocks of the texts in the model's ids. The model is on disk too, so each step frees the one before."""
+    spark = texts.sparkSession
+    words = spark.read.schema(vocabulary.VOCABULARY).parquet(f"{model.folder}/vocabulary")
+    encoded_at = scratch_folder(spark, "blocks")
+    with scratch_scope(spark):
+        entries_at, tokens_at = scratch_folder(spark, "entries"), scratch_folder(spark, "tokens")
+        with scratch_scope(spark):
+            blocks = vocabulary.write_blocks(texts).rows
+            entries = write_bulky(vocabulary.look_up(blocks, words, model.shards), entries_at).rows
+            tokens = write_bulky(vocabulary.without_spellings(blocks), tokens_at).rows
+        return write_bulky(vocabulary.with_entries(tokens, entries), encoded_at).rows
+
+
 def _grams_of(block: Block, order: int) -> np.ndarray:
     """For each token, the ids of the token before it, itself and those after it, padded with 0.
 

@@ -138,7 +138,7 @@ def with_successors(counted: DataFrame, tallies: DataFrame, shards: int) -> Data
 
 
 def look_up(blocks: DataFrame, vocabulary: DataFrame, shards: int) -> DataFrame:
-    """Replace the spellings of each block by their ``entries`` in the vocabulary, for :class:`Block`."""
+    """For each ``block``, the ``entries`` of its distinct words in the vocabulary."""
 
     def answer(parcels: pa.Table, entry: pa.Table) -> pa.Table:
         asked, known = whole(parcels["words"]), whole(entry["words"]).flatten()
@@ -155,5 +155,13 @@ def look_up(blocks: DataFrame, vocabulary: DataFrame, shards: int) -> DataFrame:
 
     questions = by_shard(_questions(blocks, None, shards))
     answers = questions.cogroup(by_shard(vocabulary)).applyInArrow(answer, "block bigint, entries binary")
-    entries = answers.groupBy("block").agg(F.collect_list("entries").alias("entries"))
-    return blocks.select("block", "keys", "lengths", "tokens").join(entries.hint("merge"), "block")
+    return answers.groupBy("block").agg(F.collect_list("entries").alias("entries"))
+
+
+def without_spellings(blocks: DataFrame) -> DataFrame:
+    return blocks.select("block", "keys", "lengths", "tokens")
+
+
+def with_entries(blocks: DataFrame, entries: DataFrame) -> DataFrame:
+    """Put what :func:`look_up` found in place of the blocks' spellings, which gives the rows of :class:`Block`."""
+    return without_spellings(blocks).join(entries.hint("merge"), "block")
