@@ -164,7 +164,9 @@ def test_board_files_and_run_trees_leave_a_sound_warehouse(spark, warehouse):
     }
     run_tree.import_run_tree(warehouse, files_frame(spark, tree))
 
-    assert_sound(warehouse, measure=4, observation=4, evaluation=4, model=2, tool=2, configuration=3, confparam=1)
+    fours = dict.fromkeys(("measure", "observation", "evaluation", "element", "metric"), 4)
+    twos = dict.fromkeys(("project", "dataset", "model", "tool", "direct"), 2)
+    assert_sound(warehouse, **fours, **twos, configuration=3, confparam=1)
     assert rows_of(warehouse.set_aside("unreadable"), "problem") == [("empty_file",), ("malformed_record",)]
     assert rows_of(warehouse.set_aside("unnamed_models")) == [("board/a.csv", 2)]
     assert rows_of(warehouse.set_aside("skipped_metrics"), "name") == [("unused",)]
