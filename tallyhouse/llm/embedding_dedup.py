@@ -196,5 +196,8 @@ def _summarize(nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, right: n
     links = np.zeros(len(nodes), np.int64)
     np.add.at(links, left, copies[right])
     np.add.at(links, right, copies[left])
-    linked, roots = contract(left, right)
+    # Each root must be the smallest node of its tree, or a crowd's edges would all be gathered at it.
+    order = np.argsort(nodes)
+    rank = np.argsort(order)
+    linked, roots = (order[ranks] for ranks in contract(rank[left], rank[right]))
     return np.stack([nodes[linked], nodes[roots], links[linked]])
