@@ -6,6 +6,8 @@ such cells, and vectors that share a bucket are compared exactly, in double prec
 
 Equal vectors are collapsed first. A crowded bucket is cut into blocks, and each pair of its blocks
 is compared by a task of its own. A task emits link counts and a spanning forest, never the pairs.
+Every table needs a shuffled copy of the vectors, so the tables are worked off a few at a time, and each
+pass frees its shuffle files. The disk space for them does not grow with the number of tables.
 """
 
 from __future__ import annotations
@@ -23,14 +25,16 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.functions.text import column
 from tallyhouse.llm.components import contract, with_components
+from tallyhouse.llm.parcels import write_bulky
 from tallyhouse.llm.ragged import Ragged
 from tallyhouse.llm.texts import scramble, with_derived
-from tallyhouse.operators.frames import pick
+from tallyhouse.operators.frames import pick, union_all
 from tallyhouse.operators.joins import join_lookup
-from tallyhouse.runtime.scratch import materialize, write_scratch
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.runtime.session import task_count
 
 BLOCK_SIZE = 768
+TABLES_PER_PASS = 3
 
 # A matrix product compares a vector with this many others in the time it takes to shuffle it once.
 _CHANCE_NEIGHBOURS = 256
@@ -84,6 +88,7 @@ def embedding_groups(
     recall: float = 0.999,
     seed: int = 0,
     block_size: int = BLOCK_SIZE,
+    tables_per_pass: int = TABLES_PER_PASS,
     vec_id: str = "vec_id",
     embedding: str = "embedding",
 ) -> DataFrame:
@@ -93,17 +98,23 @@ def embedding_groups(
     ``recall``, closer ones more surely, and equal vectors always. A vector links with nothing if it
     is null, empty or zero, or holds a null, NaN or infinity; nor do vectors of different lengths
     link. Repeated rows are linked to each other. A row with a null id takes part, but names no
-    group. Other columns are ignored.
+    group. Other columns are ignored. ``block_size`` bounds a task's memory and ``tables_per_pass``
+    the shuffle files on disk; neither changes the result.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise TallyhouseError("threshold and recall must lie between 0 and 1")
+    if min(block_size, tables_per_pass) < 1:
+        raise TallyhouseError("block_size and tables_per_pass must be positive")
     rows = pick(vectors, vec_id=column(vec_id), vector=column(embedding))
     usable = _has_direction(F.col("vector"))
 
     copies = rows.where(usable).groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-    distinct = write_scratch(copies.withColumn("node", F.monotonically_increasing_id()))
+    distinct = write_bulky(copies.withColumn("node", F.monotonically_increasing_id()))
     tables = HashTables.sized_for(distinct.count, threshold, recall, seed)
-    found = materialize(_compare(_tiles(distinct.rows, tables, block_size), threshold))
+    hashed = _hashed(distinct.rows, tables)
+    crowded = _crowded_buckets(hashed, block_size)
+    passes = (_tiles(hashed, crowded, first, tables_per_pass) for first in range(0, tables.tables, tables_per_pass))
+    found = union_all([write_bulky(_compare(tiles, threshold)).rows for tiles in passes])
 
     components = with_components(distinct.rows.select("node", "first_id"), pick(found, left="node", right="root"))
     linked = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -127,17 +138,29 @@ def _normalized(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _tiles(distinct: DataFrame, tables: HashTables, block_size: int) -> DataFrame:
-    """The ``members`` of each bucket, or of each pair of blocks of a crowded one."""
+def _hashed(distinct: DataFrame, tables: HashTables) -> DataFrame:
+    """Each vector with its ``buckets``, one for each table."""
 
     def hash_vectors(vectors: pa.Array) -> list[pa.Array]:
         buckets = tables.buckets(Ragged.of_lists(vectors))
         return [Ragged(buckets.ravel(), np.arange(len(buckets) + 1) * tables.tables).to_lists()]
 
     hashed = with_derived(distinct, "vector", "buckets array<bigint>", hash_vectors, ["node", "vector", "copies"])
-    placed = materialize(hashed).select("*", F.posexplode("buckets").alias("table", "bucket"))
-    sizes = placed.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    sized = join_lookup(placed, materialize(sizes.where("blocks > 1")), "bucket", "left").fillna({"blocks": 1})
+    return materialize(hashed)
+
+
+def _crowded_buckets(hashed: DataFrame, block_size: int) -> DataFrame:
+    """Each ``bucket`` that is too large for a task, and into how many ``blocks`` it is cut."""
+    buckets = hashed.select(F.explode("buckets").alias("bucket"))
+    sizes = buckets.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    return write_bulky(sizes.where("blocks > 1")).rows
+
+
+def _tiles(hashed: DataFrame, crowded: DataFrame, first: int, tables: int) -> DataFrame:
+    """For so many ``tables`` from the ``first`` on: the ``members`` of each bucket, or of each pair of its blocks."""
+    placed = hashed.select("*", F.posexplode(F.slice("buckets", first + 1, tables)).alias("table", "bucket"))
+    placed = placed.withColumn("table", F.col("table") + first)
+    sized = join_lookup(placed, crowded, "bucket", "left").fillna({"blocks": 1})
 
     paired = sized.withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
     paired = paired.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -149,7 +172,7 @@ def _tiles(distinct: DataFrame, tables: HashTables, block_size: int) -> DataFram
         F.signum(F.col("own") - F.col("other")).cast("tinyint").alias("side"),
     )
     tile = F.struct("table", "bucket", F.size("vector"), F.least("own", "other"), F.greatest("own", "other"))
-    dealt = pick(paired, tile=tile, member=member).repartition(task_count(distinct.sparkSession), "tile")
+    dealt = pick(paired, tile=tile, member=member).repartition(task_count(hashed.sparkSession), "tile")
     return dealt.groupBy("tile").agg(F.collect_list("member").alias("members")).where(F.size("members") > 1)
 
 

@@ -63,6 +63,12 @@ def test_crowded_buckets_are_compared_in_blocks_and_lose_no_link(spark):
         assert rows_of(found) == [(key, degrees[key], groups[key]) for key in vectors]
 
 
+def test_a_pair_that_meets_in_several_passes_is_counted_once(spark):
+    vectors = frame(spark, "vec_id bigint, embedding array<double>", enumerate(odd_vectors()))
+    in_passes, at_once = (rows_of(embedding_groups(vectors, tables_per_pass=tables)) for tables in (2, 1000))
+    assert in_passes == at_once and any(links for _, links, _ in at_once)
+
+
 @pytest.mark.parametrize("corpus_size", [10**3, 10**6, 10**9])
 def test_pairs_at_the_threshold_meet_and_unrelated_ones_rarely_do(corpus_size):
     one, other = np.linalg.qr(np.random.default_rng(1).standard_normal((3000, 64, 2)))[0].transpose(2, 0, 1)
