@@ -30,14 +30,26 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
 # Dates are permuted within the years 1900 to 2099, which have 17 x 4297 days.
 _FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
-# Each layout of a date, and how to rearrange its three numbers as an ISO date. The first that fits wins.
+# The English month names. Their first three letters are their abbreviations.
+_MONTHS = "January February March April May June July August September October November December".split()
+_ABBREVIATIONS = [month[:3] for month in _MONTHS]
+_MONTH, _SHORT_MONTH, _YEAR = "|".join(_MONTHS), "|".join(_ABBREVIATIONS), r"(?:19|20)\d\d"
+# Each layout of a date, its shape, and where its year, month and day are. The first that fits wins.
 _DATE_LAYOUTS = (
-    ("yyyy-MM-dd", r"(\d{4})-(\d\d)-(\d\d)", "$1-$2-$3"),
-    ("yyyy/MM/dd", r"(\d{4})/(\d\d)/(\d\d)", "$1-$2-$3"),
-    ("dd.MM.yyyy", r"(\d\d)\.(\d\d)\.(\d{4})", "$3-$2-$1"),
-    ("MM/dd/yyyy", r"(\d\d)/(\d\d)/(\d{4})", "$3-$1-$2"),
-    ("dd/MM/yyyy", r"(\d\d)/(\d\d)/(\d{4})", "$3-$2-$1"),
+    ("yyyy-MM-dd", rf"({_YEAR})-(\d\d)-(\d\d)", "$1-$2-$3"),
+    ("yyyy/MM/dd", rf"({_YEAR})/(\d\d)/(\d\d)", "$1-$2-$3"),
+    ("dd.MM.yyyy", rf"(\d\d)\.(\d\d)\.({_YEAR})", "$3-$2-$1"),
+    ("MM/dd/yyyy", rf"(\d\d)/(\d\d)/({_YEAR})", "$3-$1-$2"),
+    ("dd/MM/yyyy", rf"(\d\d)/(\d\d)/({_YEAR})", "$3-$2-$1"),
+    ("d.M.yyyy", rf"{_NUMBER_START}(\d\d?)\.(\d\d?)\.({_YEAR})", "$3-$2-$1"),
+    ("M/d/yyyy", rf"(\d\d?)/(\d\d?)/({_YEAR})", "$3-$1-$2"),
+    ("d/M/yyyy", rf"(\d\d?)/(\d\d?)/({_YEAR})", "$3-$2-$1"),
+    ("MMMM d, yyyy", rf"({_MONTH}) (\d\d?), ({_YEAR})", "$3-$1-$2"),
+    ("MMM d, yyyy", rf"({_SHORT_MONTH}) (\d\d?), ({_YEAR})", "$3-$1-$2"),
+    ("d MMMM yyyy", rf"(\d\d?) ({_MONTH}) ({_YEAR})", "$3-$2-$1"),
+    ("d MMM yyyy", rf"(\d\d?) ({_SHORT_MONTH}) ({_YEAR})", "$3-$2-$1"),
 )
+_DATE_SHAPES = "|".join(dict.fromkeys(shape for _, shape, _ in _DATE_LAYOUTS))
 
 
 @dataclass(frozen=True)
@@ -116,9 +128,15 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
 
 
 def _date(value: Column, cipher: Feistel) -> Column:
+    """The layout stays. A date with slashes is read with the month first, unless only the day can be first."""
+
     def reading(layout: str, shape: str, as_iso: str) -> Column:
-        day = F.when(value.rlike(shape), F.regexp_replace(value, shape, as_iso).try_cast("date"))
-        return F.when(day.isNotNull(), F.struct(F.lit(layout).alias("layout"), day.alias("day")))
+        in_order = F.when(value.rlike(f"^{shape}$"), F.regexp_replace(value, shape, as_iso))
+        return F.struct(F.lit(layout).alias("layout"), in_order.alias("day"))
+
+    def dated(read: Column) -> Column:
+        month = F.array_position(F.lit(_ABBREVIATIONS), F.regexp_extract(read["day"], "[A-Za-z]{3}", 0))
+        return read.withField("day", F.regexp_replace(read["day"], "[A-Za-z]+", month.cast("string")).try_cast("date"))
 
     def moved(day: Column) -> Column:
         number, radix = F.date_diff(day, first), _DAY_RADICES[1]
@@ -129,8 +147,9 @@ def _date(value: Column, cipher: Feistel) -> Column:
         return F.coalesce(*[F.when(layout == name, F.date_format(day, name)) for name, _, _ in _DATE_LAYOUTS])
 
     first = F.lit(_FIRST_DAY).cast("date")
+    readings = F.transform(F.array(*[reading(*layout) for layout in _DATE_LAYOUTS]), dated)
     return let(
-        F.coalesce(*[reading(*layout) for layout in _DATE_LAYOUTS]),
+        F.get(F.filter(readings, lambda read: read["day"].isNotNull()), 0),
         lambda read: F.when(read.isNotNull(), let(moved(read["day"]), lambda day: written(day, read["layout"]))),
     )
 
@@ -163,17 +182,25 @@ FORMATS = (
         _phone,
     ),
     Format("ip_address", rf"{_NUMBER_START}{_OCTET}(?:\.{_OCTET}){{3}}{_NUMBER_END}", _ip_address),
-    Format("date", r"(?:(?:19|20)\d\d[-/]\d\d[-/]\d\d|\d\d[./]\d\d[./](?:19|20)\d\d)(?!\d)", _date),
+    Format("date", rf"(?=[\dA-Z])(?:{_DATE_SHAPES})(?!\d)", _date),
 )
 
 
 def pseudonymize(
-    docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS, *, text: str = "text", report: str | None = None
+    docs: DataFrame,
+    key: str,
+    formats: Sequence[Format] = FORMATS,
+    *,
+    text: str = "text",
+    length: str | None = None,
+    report: str | None = None,
 ) -> DataFrame:
     """Replace the personal data in each whole text by its pseudonyms under the secret ``key``.
 
     Everything else stays as it is: null and empty texts, values that fail their validation, repeated
     rows and all other columns. As in any permutation, a value may by chance be its own pseudonym.
+    Only a date with a month name or without leading zeros can change its length. If ``docs`` has a
+    column named ``length``, it is set to the new number of characters wherever that differs.
     ``report`` names a column, added or replaced, that lists each ``kind`` and ``pseudonym`` in order.
     The key is part of the query plan, so plans and event logs must be kept as safe as the key.
     """
@@ -201,9 +228,14 @@ def pseudonymize(
     old, found = F.col("row")[text], F.col("found")
     spellings = F.transform(found, lambda each: F.coalesce(each["pseudonym"], each["original"]))
     new = F.when(F.size(found) > 0, replace_matches(old, any_shape, spellings)).otherwise(old)
+    changed = {text.lower(): F.col("new")}
+    for field in docs.schema:
+        if length and field.name.lower() == length.lower():
+            resized = F.when(F.length("new") != F.length(old), F.length("new").cast(field.dataType))
+            changed[length.lower()] = resized.otherwise(F.col("row")[field.name])
     names = other_columns(docs, [report] if report else [])
-    columns = [(new if name.lower() == text.lower() else F.col("row")[name]).alias(name) for name in names]
+    columns = [changed.get(name.lower(), F.col("row")[name]).alias(name) for name in names]
     if report:
         replaced = F.filter(found, lambda each: each["pseudonym"].isNotNull())
         columns.append(F.transform(replaced, lambda each: each.dropFields("original")).alias(report))
-    return rows.select(*columns)
+    return rows.withColumn("new", new).select(*columns)

@@ -20,10 +20,21 @@ CARDS = ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"]
 IBANS = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"]
 PHONES = ["+1 (202) 555-0143", "202.555.0143", "+44 20 7946 0958"]
 DATES = {"2024-02-29": "%Y-%m-%d", "29.02.2024": "%d.%m.%Y", "02/29/2024": "%m/%d/%Y", "29/02/2024": "%d/%m/%Y"}
+# Dates whose width varies. With a day of 12 or less, the one with the day first would be read the other way.
+LOOSE_DATES = {
+    "February 29, 2024": "%B %d, %Y",
+    "Feb 29, 2024": "%b %d, %Y",
+    "29 February 2024": "%d %B %Y",
+    "29 Feb 2024": "%d %b %Y",
+    "29.2.2024": "%d.%m.%Y",
+    "2/29/2024": "%m/%d/%Y",
+    "29/2/2024": "%d/%m/%Y",
+}
 OTHERS = ["078-05-1120", "192.0.2.255", "Zoé.b+7@mail.example.org", "0123456789abcdef" * 2]
 HARMLESS = [
     *("4111111111111112", "DE00370400440532013000", "666-05-1120", "2023-02-29", "256.1.1.1", "1.2.3.4.5"),
     *("Version 2.0.", "0.4111111111111111", "x4111111111111111", "a@b", "in 1999, 12 of 300", "+", "a" * 99_999 + "1"),
+    *("February 30, 2024", "31 Apr 1999", "May 2024", "5 Mayors 2024", "13/13/2024", "7.1.2.2024", "March 5, 20245"),
 ]
 
 
@@ -33,7 +44,7 @@ def digits(text: str) -> str:
 
 @pytest.fixture(scope="module")
 def pseudonym_of(spark) -> dict[str, str]:
-    values = [*CARDS, *IBANS, *PHONES, *DATES, *OTHERS, *HARMLESS]
+    values = [*CARDS, *IBANS, *PHONES, *DATES, *LOOSE_DATES, *OTHERS, *HARMLESS]
     values += [str(date(1900, 1, 1) + timedelta(days)) for days in (*range(0, 73_049, 400), 73_048)]
     docs = frame(spark, "value string, text string", [(value, f"{value} <is> {value}.") for value in values])
     found = {value: text[:-1].split(" <is> ") for value, text in pseudonymize(docs, "key").collect()}
@@ -73,6 +84,20 @@ def test_one_value_stays_linked_across_its_spellings(pseudonym_of):
     assert len({datetime.strptime(pseudonym_of[value], layout) for value, layout in DATES.items()}) == 1
 
 
+def test_dates_with_month_names_or_without_zeros_move_to_the_same_day_in_their_own_layout(pseudonym_of):
+    days = {datetime.strptime(pseudonym_of[value], layout).date() for value, layout in LOOSE_DATES.items()}
+    assert days == {date.fromisoformat(pseudonym_of["2024-02-29"])}
+
+
+def test_the_length_column_follows_texts_whose_length_changes(spark):
+    texts = [f"née le {day} September 1980" for day in range(1, 20)]
+    docs = frame(spark, "text string, N_chars bigint", [*((text, len(text)) for text in texts), ("x 1", 7), (None, 7)])
+    hidden = pseudonymize(docs, "key", length="n_chars")
+    rows = hidden.collect()
+    assert hidden.dtypes == docs.dtypes and [size for _, size in rows[:-2]] != [len(text) for text in texts]
+    assert all(len(text) == size for text, size in rows[:-2]) and rows[-2:] == [("x 1", 7), (None, 7)]
+
+
 def test_each_key_gives_another_permutation_of_the_whole_domain(spark):
     symbols, radices = F.expr("array(id % 7, id DIV 7 % 10, id DIV 70)"), F.lit([7, 10, 3])
     plain = values_of(spark.range(210), symbols)
