@@ -30,8 +30,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal data. No text changes its length, and a null stays null."""
-    return pseudonymize(docs, corpus.pseudonym_key(spark))
+    """Put pseudonyms in place of personal data. ``n_chars`` follows the text, and a null stays null."""
+    return pseudonymize(docs, corpus.pseudonym_key(spark), length="n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
