@@ -18,6 +18,10 @@ from tallyhouse.warehouse import Tables
 
 REPORT_ORDER = ("observation", "metric", "measure_id")
 
+_KEYS = ("measure_id", "observation_id", "measurand_id", "metric_id")
+_NAMES = ("observation", "measurand", "metric")
+_TEXTS = ("value", "unit")
+
 
 def measures(tables: Tables) -> DataFrame:
     """The measure table with its id as ``measure_id``."""
@@ -44,26 +48,32 @@ def named_measures(tables: Tables, observations: Sequence[str] | None = None) ->
 
     ``observations`` narrows them down to the observations with these names.
     """
-    stored, chosen = measures(tables), names(tables, "observation", "observation_id", "observation")
+    named = _with_names(tables, measures(tables).select(*_KEYS, *_TEXTS), observations)
+    return named.select("measure_id", *_NAMES, *_TEXTS)
+
+
+def _with_names(tables: Tables, stored: DataFrame, observations: Sequence[str] | None = None) -> DataFrame:
+    chosen = names(tables, "observation", "observation_id", "observation")
     if observations is None:
         hot = HotKeys(stored, "observation_id", "measurand_id")
         observed = join_lookup(stored, chosen, "observation_id", keys_like=hot)
     else:
         # Written out, a few observations are known to be few, and the measures need no shuffle to find them.
         chosen = materialize(chosen.where(F.col("observation").isin(*observations)))
-        observed = hot = materialize(join_lookup(stored.drop("error", "uncertainty"), chosen, "observation_id"))
+        observed = hot = materialize(join_lookup(stored, chosen, "observation_id"))
     measurands = names(tables, "element", "measurand_id", "measurand")
-    return (
-        join_lookup(observed, measurands, "measurand_id", keys_like=hot)
-        .join(metric_names(tables, "metric"), "metric_id")
-        .select("measure_id", "observation", "measurand", "metric", "value", "unit")
-    )
+    measured = join_lookup(observed, measurands, "measurand_id", keys_like=hot)
+    return measured.join(metric_names(tables, "metric"), "metric_id")
 
 
 def full_report(tables: Tables) -> DataFrame:
-    """All of :func:`named_measures`, with a ``line_no`` in ``REPORT_ORDER``."""
-    report = named_measures(tables)
-    return number_rows(report, REPORT_ORDER, "line_no").rows.select("measure_id", "line_no", *report.columns[1:])
+    """All of :func:`named_measures`, with a ``line_no`` in ``REPORT_ORDER``.
+
+    Names and line numbers are found from the keys alone. Values, which can be long prose, join them last.
+    """
+    named = _with_names(tables, materialize(measures(tables).select(*_KEYS))).select("measure_id", *_NAMES)
+    lines = number_rows(named, REPORT_ORDER, "line_no").rows
+    return lines.join(measures(tables), "measure_id").select("measure_id", "line_no", *_NAMES, *_TEXTS)
 
 
 def preview(tables: Tables, observations: Sequence[str], lines: int = 30) -> DataFrame:

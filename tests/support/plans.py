@@ -20,12 +20,12 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
 
 
 @contextmanager
-def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+def executed_plans(spark: SparkSession, mode: str = "simple") -> Iterator[list[str]]:
     """Gather the plan of every DataFrame that is collected or written within the ``with`` block."""
     plans, frames = [], type(spark.range(0))
 
     def recorded(action):
-        return lambda rows: plans.append(plan_of(rows)) or action(rows)
+        return lambda rows: plans.append(plan_of(rows, mode)) or action(rows)
 
     with (
         settings_of(spark, {"spark.sql.maxMetadataStringLength": "1000"}),

@@ -85,6 +85,13 @@ def test_measures_are_scanned_at_most_twice_over_all_jobs(spark, awkward_dir, re
     assert 1 <= sum(plan.count("wh_measure.parquet") for plan in plans) <= 2
 
 
+def test_the_full_report_shuffles_its_values_once(spark, awkward_dir):
+    with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with executed_plans(spark, "formatted") as plans:
+            reports.report_all_measures(spark, awkward_dir).collect()
+    assert len(re.findall(r"\) Exchange\nInput.*\bvalue#", "".join(plans))) == 1
+
+
 def test_a_hot_key_is_split_when_rows_are_numbered(skewed):
     assert largest_share(number_rows(skewed, ["key", "id"]).rows, F.input_file_name()) < 0.1
 
