@@ -30,6 +30,8 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
 # Dates are permuted within the years 1900 to 2099, which have 17 x 4297 days.
 _FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
+# A step ends the walk of a date with a chance of 0.39 or more, so none of them needs this many.
+_WALK_STEPS = 128
 # The English month names. Their first three letters are their abbreviations.
 _MONTHS = "January February March April May June July August September October November December".split()
 _ABBREVIATIONS = [month[:3] for month in _MONTHS]
@@ -128,7 +130,11 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
 
 
 def _date(value: Column, cipher: Feistel) -> Column:
-    """The layout stays. A date with slashes is read with the month first, unless only the day can be first."""
+    """The layout stays. A date with slashes is read with the month first, unless only the day can be first.
+
+    The permutation is applied until a day above 12 is one again, or a lower day is (cycle walking). A
+    pseudonym is thus read in the same order as its original, and two dates never end up spelled alike.
+    """
 
     def reading(layout: str, shape: str, as_iso: str) -> Column:
         in_order = F.when(value.rlike(f"^{shape}$"), F.regexp_replace(value, shape, as_iso))
@@ -143,6 +149,13 @@ def _date(value: Column, cipher: Feistel) -> Column:
         permuted = cipher.permute(F.array(F.floor(number / radix), number % radix), F.lit(list(_DAY_RADICES)))
         return let(permuted, lambda new: F.date_add(first, (new[0] * radix + new[1]).cast("int")))
 
+    def walked(day: Column) -> Column:
+        def step(reached: Column, number: Column) -> Column:
+            arrived = (number > 1) & ((F.day(reached) > 12) == (F.day(day) > 12))
+            return F.when(arrived, reached).otherwise(moved(reached))
+
+        return F.aggregate(F.sequence(F.lit(1), F.lit(_WALK_STEPS)), day, step)
+
     def written(day: Column, layout: Column) -> Column:
         return F.coalesce(*[F.when(layout == name, F.date_format(day, name)) for name, _, _ in _DATE_LAYOUTS])
 
@@ -150,7 +163,7 @@ def _date(value: Column, cipher: Feistel) -> Column:
     readings = F.transform(F.array(*[reading(*layout) for layout in _DATE_LAYOUTS]), dated)
     return let(
         F.get(F.filter(readings, lambda read: read["day"].isNotNull()), 0),
-        lambda read: F.when(read.isNotNull(), let(moved(read["day"]), lambda day: written(day, read["layout"]))),
+        lambda read: F.when(read.isNotNull(), let(walked(read["day"]), lambda day: written(day, read["layout"]))),
     )
 
 

@@ -89,6 +89,14 @@ def test_dates_with_month_names_or_without_zeros_move_to_the_same_day_in_their_o
     assert days == {date.fromisoformat(pseudonym_of["2024-02-29"])}
 
 
+def test_pseudonyms_of_dates_with_slashes_are_read_in_the_order_of_their_originals(spark):
+    days = [date(2023, 1, 1) + timedelta(number) for number in range(120)]
+    texts = [f"{day:%m/%d/%Y}" for day in days] + [f"{day:%d/%m/%Y}" for day in days if day.day > 12]
+    found = dict(pseudonymize(frame(spark, "value string, text string", zip(texts, texts)), "key").collect())
+    assert len(set(found.values())) == len(texts) and all(old != new for old, new in found.items())
+    assert [old for old, new in found.items() if (int(old[:2]) > 12) != (int(new[:2]) > 12)] == []
+
+
 def test_the_length_column_follows_texts_whose_length_changes(spark):
     texts = [f"née le {day} September 1980" for day in range(1, 20)]
     docs = frame(spark, "text string, N_chars bigint", [*((text, len(text)) for text in texts), ("x 1", 7), (None, 7)])
