@@ -1,4 +1,4 @@
-"""Every corpus query against a brute-force version, on odd rows and on the test tables."""
+"""Every corpus query against a brute-force version and any SQL it has, on odd rows and on the test tables."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import queries, sql
 from tests.llm import brute_force
 from tests.llm.brute_force import column_by_id, sha256, words
 
@@ -26,12 +28,20 @@ def running(request, spark, corpus_dir):
 
 @pytest.fixture
 def result(request, running) -> dict[int, dict]:
-    table = running[request.node.originalname.removeprefix("test_")].result()
+    return rows_by_id(running[request.node.originalname.removeprefix("test_")].result())
+
+
+def rows_by_id(table) -> dict[int, dict]:
     by_id = {row.pop(table.column_names[0]): row for row in table.to_pylist()}
     assert len(by_id) == table.num_rows
     return by_id
 
 
+def run_sql(statement: str, corpus_dir: str, table: str) -> dict[int, dict]:
+    connection = duckdb.connect().register(table, pq.read_table(f"{corpus_dir}/{table}.parquet"))
+    return rows_by_id(connection.sql(statement).to_arrow_table())
+
+
 @pytest.fixture
 def texts(corpus_dir) -> dict[int, str]:
     return {doc_id: text or "" for doc_id, text in column_by_id(corpus_dir, "documents", "text").items()}
@@ -77,6 +87,7 @@ def test_near_duplicate_vectors(result, corpus_dir):
     assert result == {
         key: {"n_links": degrees[key], "component_id": groups[key], "kept": key == groups[key]} for key in vectors
     }
+    assert result == run_sql(sql.NEAR_DUPLICATE_VECTORS, corpus_dir, "embeddings")
 
 
 def test_quality_scores(result, texts, corpus_dir):
@@ -127,7 +138,7 @@ def test_byte_pair_round_trip(tokenizer_dir, result, texts):
     assert result == {doc_id: expected(text) for doc_id, text in texts.items()}
 
 
-def test_repeated_passages(result, texts):
+def test_repeated_passages(result, texts, corpus_dir):
     def expected(found: list[str], gone: set[int]) -> dict:
         starts, lasts = (sorted(at for at in gone if at + step not in gone) for step in (-1, 1))
         return {
@@ -140,3 +151,4 @@ def test_repeated_passages(result, texts):
     removed = brute_force.removed_positions(texts, 50)
     assert any(removed.values())
     assert result == {doc_id: expected(words(text), removed[doc_id]) for doc_id, text in texts.items()}
+    assert result == run_sql(sql.REPEATED_PASSAGES, corpus_dir, "documents")
