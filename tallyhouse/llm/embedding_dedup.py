@@ -7,7 +7,8 @@ such cells, and vectors that share a bucket are compared exactly, in double prec
 Equal vectors are collapsed first. A crowded bucket is cut into blocks, and each pair of its blocks
 is compared by a task of its own. A task emits link counts and a spanning forest, never the pairs.
 Every table needs a shuffled copy of the vectors, so the tables are worked off a few at a time, and each
-pass frees its shuffle files. The disk space for them does not grow with the number of tables.
+pass frees its shuffle files. The disk space for them does not grow with the number of tables. The
+vectors are stored once, and none is shuffled after the passes: rows find their group by a 128-bit digest.
 """
 
 from __future__ import annotations
@@ -30,7 +31,6 @@ from tallyhouse.llm.ragged import Ragged
 from tallyhouse.llm.texts import scramble, with_derived
 from tallyhouse.operators.frames import pick, union_all
 from tallyhouse.operators.joins import join_lookup
-from tallyhouse.runtime.scratch import materialize
 from tallyhouse.runtime.session import task_count
 
 BLOCK_SIZE = 768
@@ -109,18 +109,19 @@ def embedding_groups(
     usable = _has_direction(F.col("vector"))
 
     copies = rows.where(usable).groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-    distinct = write_bulky(copies.withColumn("node", F.monotonically_increasing_id()))
-    tables = HashTables.sized_for(distinct.count, threshold, recall, seed)
-    hashed = _hashed(distinct.rows, tables)
+    digest = {f"digest_{half}": F.xxhash64(F.lit(half), "vector") for half in (0, 1)}
+    tables = HashTables.sized_for(rows.count(), threshold, recall, seed)
+    hashed = _hashed(copies.withColumns({"node": F.monotonically_increasing_id(), **digest}), tables)
     crowded = _crowded_buckets(hashed, block_size)
     passes = (_tiles(hashed, crowded, first, tables_per_pass) for first in range(0, tables.tables, tables_per_pass))
     found = union_all([write_bulky(_compare(tiles, threshold)).rows for tiles in passes])
 
-    components = with_components(distinct.rows.select("node", "first_id"), pick(found, left="node", right="root"))
+    components = with_components(hashed.select("node", "first_id"), pick(found, left="node", right="root"))
     linked = found.groupBy("node").agg(F.sum("links").alias("links"))
-    classes = distinct.rows.drop("first_id").join(components, "node").join(linked, "node", "left")
+    classes = hashed.select("node", "copies", *digest).join(components, "node").join(linked, "node", "left")
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-    grouped = join_lookup(rows.where(usable), pick(classes, "vector", "component_id", n_links=n_links), "vector")
+    digested = pick(rows.where(usable), "vec_id", **digest)
+    grouped = join_lookup(digested, pick(classes, *digest, "component_id", n_links=n_links), list(digest))
     alone = pick(rows.where(~usable), "vec_id", n_links=F.lit(0).cast("bigint"), component_id="vec_id")
     return grouped.select(*alone.columns).unionByName(alone)
 
@@ -139,14 +140,13 @@ def _normalized(vectors: np.ndarray) -> np.ndarray:
 
 
 def _hashed(distinct: DataFrame, tables: HashTables) -> DataFrame:
-    """Each vector with its ``buckets``, one for each table."""
+    """The rows, written out with their vector's ``buckets``, one for each table."""
 
     def hash_vectors(vectors: pa.Array) -> list[pa.Array]:
         buckets = tables.buckets(Ragged.of_lists(vectors))
         return [Ragged(buckets.ravel(), np.arange(len(buckets) + 1) * tables.tables).to_lists()]
 
-    hashed = with_derived(distinct, "vector", "buckets array<bigint>", hash_vectors, ["node", "vector", "copies"])
-    return materialize(hashed)
+    return write_bulky(with_derived(distinct, "vector", "buckets array<bigint>", hash_vectors, None)).rows
 
 
 def _crowded_buckets(hashed: DataFrame, block_size: int) -> DataFrame:

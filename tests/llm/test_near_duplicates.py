@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from itertools import combinations, pairwise
 
@@ -17,6 +18,7 @@ from tallyhouse.runtime.session import settings_of
 from tests.llm import brute_force
 from tests.llm.odd_corpus import odd_vectors
 from tests.support.frames import frame, rows_of
+from tests.support.plans import plan_of
 
 
 def clustered_fingerprints(centres: int, each: int) -> np.ndarray:
@@ -69,6 +71,15 @@ def test_a_pair_that_meets_in_several_passes_is_counted_once(spark):
     assert in_passes == at_once and any(links for _, links, _ in at_once)
 
 
+def test_copies_find_their_group_without_a_shuffle_of_their_vectors(spark):
+    rows = [(1, [0.0, 1.0]), (2, [-0.0, 1.0]), (2, [0.0, 1.0]), (3, [0.1, 1.0]), (4, [1.0, 0.0]), (5, [0.0, 1.0, 0.0])]
+    with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = embedding_groups(frame(spark, "vec_id bigint, embedding array<float>", rows), tables_per_pass=1000)
+        shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(found, "formatted"))
+        assert rows_of(found) == [(1, 3, 1), (2, 3, 1), (2, 3, 1), (3, 3, 1), (4, 0, 4), (5, 0, 5)]
+    assert shuffled and not re.search("vector|embedding", "".join(shuffled))
+
+
 @pytest.mark.parametrize("corpus_size", [10**3, 10**6, 10**9])
 def test_pairs_at_the_threshold_meet_and_unrelated_ones_rarely_do(corpus_size):
     one, other = np.linalg.qr(np.random.default_rng(1).standard_normal((3000, 64, 2)))[0].transpose(2, 0, 1)
