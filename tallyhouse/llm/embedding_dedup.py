@@ -16,7 +16,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +38,9 @@ TABLES_PER_PASS = 3
 # A matrix product compares a vector with this many others in the time it takes to shuffle it once.
 _CHANCE_NEIGHBOURS = 256
 
+# What names a tile: the vectors of one length in a bucket, or in a low and a high block of it.
+_TILE = ("bucket", "table", "length", "low", "high")
+
 
 def collision_chance(distance: float, width: float) -> float:
     """How likely one quantised Gaussian projection is to agree on two points that far apart."""
@@ -111,10 +113,11 @@ def embedding_groups(
     copies = rows.where(usable).groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     digest = {f"digest_{half}": F.xxhash64(F.lit(half), "vector") for half in (0, 1)}
     tables = HashTables.sized_for(rows.count(), threshold, recall, seed)
-    hashed = _hashed(copies.withColumns({"node": F.monotonically_increasing_id(), **digest}), tables)
+    precision = np.float32 if dict(rows.dtypes)["vector"] == "array<float>" else np.float64
+    hashed = _hashed(copies.withColumns({"node": F.monotonically_increasing_id(), **digest}), tables, precision)
     crowded = _crowded_buckets(hashed, block_size)
     passes = (_tiles(hashed, crowded, first, tables_per_pass) for first in range(0, tables.tables, tables_per_pass))
-    found = union_all([write_bulky(_compare(tiles, threshold)).rows for tiles in passes])
+    found = union_all([write_bulky(_compare(tiles, threshold, precision)).rows for tiles in passes])
 
     components = with_components(hashed.select("node", "first_id"), pick(found, left="node", right="root"))
     linked = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -139,14 +142,22 @@ def _normalized(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _hashed(distinct: DataFrame, tables: HashTables) -> DataFrame:
-    """The rows, written out with their vector's ``buckets``, one for each table."""
+def _hashed(distinct: DataFrame, tables: HashTables, precision: type) -> DataFrame:
+    """The rows, written out with their vector's ``buckets``, one for each table.
+
+    ``vector`` becomes the bytes of its numbers, which Spark moves in one piece rather than one by one.
+    """
 
-    def hash_vectors(vectors: pa.Array) -> list[pa.Array]:
-        buckets = tables.buckets(Ragged.of_lists(vectors))
-        return [Ragged(buckets.ravel(), np.arange(len(buckets) + 1) * tables.tables).to_lists()]
+    def hash_vectors(lists: pa.Array) -> list[pa.Array]:
+        vectors = Ragged.of_lists(lists)
+        numbers, buckets = vectors.values.astype(precision), tables.buckets(vectors)
+        return [
+            Ragged(numbers.view(np.uint8), vectors.offsets * numbers.itemsize).to_binary(),
+            Ragged(buckets.ravel(), np.arange(len(buckets) + 1) * tables.tables).to_lists(),
+        ]
 
-    return write_bulky(with_derived(distinct, "vector", "buckets array<bigint>", hash_vectors, None)).rows
+    hashed = with_derived(distinct, "vector", "vector binary, buckets array<bigint>", hash_vectors, None)
+    return write_bulky(hashed).rows
 
 
 def _crowded_buckets(hashed: DataFrame, block_size: int) -> DataFrame:
@@ -157,43 +168,60 @@ def _crowded_buckets(hashed: DataFrame, block_size: int) -> DataFrame:
 
 
 def _tiles(hashed: DataFrame, crowded: DataFrame, first: int, tables: int) -> DataFrame:
-    """For so many ``tables`` from the ``first`` on: the ``members`` of each bucket, or of each pair of its blocks."""
+    """For so many ``tables`` from the ``first`` on: a row for each vector in each of its tiles, tile after tile."""
     placed = hashed.select("*", F.posexplode(F.slice("buckets", first + 1, tables)).alias("table", "bucket"))
     placed = placed.withColumn("table", F.col("table") + first)
     sized = join_lookup(placed, crowded, "bucket", "left").fillna({"blocks": 1})
 
     paired = sized.withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
     paired = paired.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    member = F.struct(
+    members = pick(
+        paired,
+        "bucket",
+        "table",
         "node",
         "vector",
         "copies",
-        F.slice("buckets", 1, F.col("table")).alias("earlier"),
-        F.signum(F.col("own") - F.col("other")).cast("tinyint").alias("side"),
+        length=F.length("vector"),
+        low=F.least("own", "other"),
+        high=F.greatest("own", "other"),
+        earlier=F.slice("buckets", 1, F.col("table")),
+        side=F.signum(F.col("own") - F.col("other")).cast("tinyint"),
     )
-    tile = F.struct("table", "bucket", F.size("vector"), F.least("own", "other"), F.greatest("own", "other"))
-    dealt = pick(paired, tile=tile, member=member).repartition(task_count(hashed.sparkSession), "tile")
-    return dealt.groupBy("tile").agg(F.collect_list("member").alias("members")).where(F.size("members") > 1)
+    return members.repartition(task_count(hashed.sparkSession), *_TILE).sortWithinPartitions(*_TILE)
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Each batch with the bounds of the tiles that end in it. The last tile waits for the next batch."""
+    unfinished = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*unfinished, batch])
+        keys = np.stack([rows[name].to_numpy() for name in _TILE])
+        bounds = np.append(0, 1 + np.flatnonzero(np.diff(keys).any(axis=0)))
+        yield rows, bounds
+        unfinished = rows.slice(bounds[-1]).to_batches()
+    if unfinished:
+        rows = pa.Table.from_batches(unfinished)
+        yield rows, np.array([0, len(rows)])
 
 
-def _compare(tiles: DataFrame, threshold: float) -> DataFrame:
+def _compare(tiles: DataFrame, threshold: float, precision: type) -> DataFrame:
     """For each linked ``node`` of each tile, its ``links`` there and the ``root`` that they lead to."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            members, bounds = batch["members"].flatten(), batch["members"].offsets.to_numpy()
-            nodes, copies, sides = (members.field(name).to_numpy() for name in ("node", "copies", "side"))
-            vectors, earlier = Ragged.of_lists(members.field("vector")), Ragged.of_lists(members.field("earlier"))
-            found = []
-            for start, stop in pairwise(bounds - bounds[0]):
-                units = _normalized(_matrix(vectors, start, stop))
+        for rows, bounds in _whole_tiles(batches):
+            nodes, copies, sides = (rows[name].to_numpy() for name in ("node", "copies", "side"))
+            vectors, earlier = Ragged.of_bytes(rows["vector"]), Ragged.of_lists(rows["earlier"])
+            found, shared = [], np.flatnonzero(np.diff(bounds) > 1)
+            for start, stop in zip(bounds[shared], bounds[shared + 1]):
+                units = _normalized(_matrix(vectors, start, stop).view(precision))
                 left, right = _new_links(units, sides[start:stop], _matrix(earlier, start, stop), threshold)
                 if len(left):
                     found.append(_summarize(nodes[start:stop], copies[start:stop], left, right))
             if found:
                 yield pa.record_batch(list(np.concatenate(found, axis=1)), names=["node", "root", "links"])
 
-    return tiles.select("members").mapInArrow(compare, "node bigint, root bigint, links bigint")
+    return tiles.mapInArrow(compare, "node bigint, root bigint, links bigint")
 
 
 def _matrix(rows: Ragged, start: int, stop: int) -> np.ndarray:

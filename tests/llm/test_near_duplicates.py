@@ -71,6 +71,15 @@ def test_a_pair_that_meets_in_several_passes_is_counted_once(spark):
     assert in_passes == at_once and any(links for _, links, _ in at_once)
 
 
+def test_tiles_that_span_several_batches_lose_no_link(spark):
+    vectors = dict(enumerate(odd_vectors()))
+    degrees = Counter(end for link in brute_force.cosine_links(vectors, 0.95) for end in link)
+    rows = frame(spark, "vec_id bigint, embedding array<double>", vectors.items())
+    with settings_of(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "1000"}):
+        found = rows_of(embedding_groups(rows, tables_per_pass=1000), "vec_id", "n_links")
+    assert found == [(key, degrees[key]) for key in vectors]
+
+
 def test_copies_find_their_group_without_a_shuffle_of_their_vectors(spark):
     rows = [(1, [0.0, 1.0]), (2, [-0.0, 1.0]), (2, [0.0, 1.0]), (3, [0.1, 1.0]), (4, [1.0, 0.0]), (5, [0.0, 1.0, 0.0])]
     with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
