@@ -39,7 +39,7 @@ WITH RECURSIVE usable AS MATERIALIZED (
 ), links AS MATERIALIZED (
     SELECT one.vec_id, other.vec_id AS partner
     FROM usable one JOIN usable other ON one.vec_id != other.vec_id
-    WHERE CASE WHEN len(one.vector) = len(other.vector) THEN list_cosine_similarity(one.vector, other.vector) END >= 0.95
+    WHERE if(len(one.vector) = len(other.vector), list_cosine_similarity(one.vector, other.vector), 0) >= 0.95
 ), reached AS (
     SELECT vec_id, vec_id AS target FROM embeddings
     UNION
