@@ -13,6 +13,7 @@ from tallyhouse.operators.frames import pick
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.numbering import with_rank
 from tallyhouse.reports.measures import metric_names, numeric_measures
+from tallyhouse.runtime.sizing import tasks_sized_to
 from tallyhouse.schema.results import LEVEL_TOTALS
 from tallyhouse.warehouse import Tables
 
@@ -24,9 +25,10 @@ def latest_scores(tables: Tables) -> DataFrame:
     """
     models = pick(tables["element"].where(F.lower("type_spec") == "model"), measurand_id="id", model_name="name")
     times = pick(tables["observation"], "when_observed", observation_id="id")
-    scored = join_lookup(numeric_measures(tables), times, "observation_id", keys_like=tables["measure"]).select(
-        "measurand_id", "metric_id", "when_observed", "measure_id", "value_num"
-    )
+    # Which observations are hot depends on how many tasks the join will have.
+    with tasks_sized_to(tables["measure"]):
+        timed = join_lookup(numeric_measures(tables), times, "observation_id", keys_like=tables["measure"])
+    scored = timed.select("measurand_id", "metric_id", "when_observed", "measure_id", "value_num")
     latest = (
         keep_last(scored, ["measurand_id", "metric_id"], ["when_observed", "measure_id"])
         .join(models, "measurand_id")

@@ -3,6 +3,8 @@
 These are aggregates rather than windows: each task reduces its own copies before the shuffle, so
 a key with a billion copies costs no more than any other. Null keys equal each other. The
 ``order_by`` columns must not be null.
+
+Where Spark has to sort for the aggregate, a large input is reduced at once, in tasks sized to it.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.runtime.sizing import in_sized_tasks
+
 _FIXED_WIDTH = {"boolean", "int", "bigint", "double", "timestamp_ntz"}
 
 
@@ -39,4 +43,4 @@ def _keep(
         chosen = [choose(name, order_by[0]).alias(name) for name in others]
         return rows.groupBy(*key).agg(*chosen, *figures).select(*rows.columns, *also)
     kept = rows.groupBy(*key).agg(choose(F.struct(*others), F.struct(*order_by)).alias("_kept"), *figures)
-    return kept.select(*key, "_kept.*", *also).select(*rows.columns, *also)
+    return in_sized_tasks(kept.select(*key, "_kept.*", *also).select(*rows.columns, *also))
