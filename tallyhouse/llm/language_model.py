@@ -146,13 +146,32 @@ def _grams_of(block: Block, order: int) -> np.ndarray:
 
     The end token also stands before the first word of a text.
     """
-    ids = block.ids[block.texts.values]
-    grams = np.column_stack([np.roll(ids, 1 - place) for place in range(order)])
-    for place in range(2, order):
-        grams[block.texts.remaining() < place - 1, place] = 0
+    return _windows(block.texts.holding(block.ids.take(block.texts.values)), order)
+
+
+def _windows(texts: Ragged, order: int) -> np.ndarray:
+    grams = np.column_stack([np.roll(texts.values, 1 - place) for place in range(order)])
+    for from_end in range(1, order - 1):
+        grams[texts.ends[texts.lengths >= from_end] - from_end, from_end + 1 :] = 0
     return grams
 
 
+def _counted_in(block: Block, chosen: np.ndarray, order: int) -> np.ndarray:
+    """Each distinct one of a block's ``chosen`` n-grams, followed by its count.
+
+    A block has few words however large the vocabulary is, so in the block's own numbering a short
+    n-gram fits one integer, and those are sorted much faster than rows are grouped.
+    """
+    ids = np.append(0, block.ids)
+    grams = _windows(block.texts.holding(block.texts.values + 1), order).compress(chosen, axis=0)
+    bits = len(block.ids).bit_length()
+    if bits * order > 63:
+        return _summed(ids[grams], np.ones(len(grams), np.int64))
+    shifts = range(bits * (order - 1), -1, -bits)
+    keys, counts = np.unique(sum(words << shift for words, shift in zip(grams.T, shifts)), return_counts=True)
+    return np.column_stack([*(ids.take(keys >> shift & (1 << bits) - 1) for shift in shifts), counts])
+
+
 def _summed(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Each distinct n-gram, followed by its total count."""
     names = [str(place) for place in range(grams.shape[1])]
@@ -172,11 +191,12 @@ def _count_grams(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     def from_blocks(crowded: bool) -> DataFrame:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in rows_of(batches):
-                grams = _grams_of(Block.of_row(row), model.order)
-                shards = model.shard_of(grams)
-                chosen = grams.compress(model.is_crowded(np.bincount(shards)[shards], len(grams)) == crowded, axis=0)
-                records = _summed(chosen, np.ones(len(chosen), np.int64))
-                yield _gram_parcels(records, model.shard_of(records, model.order if crowded else 2))
+                block = Block.of_row(row)
+                shards = model.shard_of(_grams_of(block, 2))
+                chosen = (model.is_crowded(np.bincount(shards), len(shards)) == crowded).take(shards)
+                if chosen.any():
+                    records = _counted_in(block, chosen, model.order)
+                    yield _gram_parcels(records, model.shard_of(records, model.order if crowded else 2))
 
         return encoded.drop("keys").mapInArrow(count, _GRAMS)
 
@@ -243,21 +263,22 @@ def _look_up_grams(encoded: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _score_block(block: Block, answers: np.ndarray, model: LanguageModel) -> dict[str, np.ndarray]:
     texts, before = block.texts, np.roll(block.texts.values, 1)
-    codes = np.empty((len(before), 2 * model.order - 3), np.uint8)
-    codes[Packing(model.shard_of(_grams_of(block, 2))).order] = answers.reshape(codes.shape)
+    answered_at = np.empty_like(before)
+    answered_at[Packing(model.shard_of(_grams_of(block, 2))).order] = np.arange(len(before))
+    codes = answers.reshape(len(before), 2 * model.order - 3).take(answered_at, axis=0)
 
     def stored(place: int, tokens_ago: int) -> np.ndarray:
         return model.smoothing.probabilities(np.roll(codes[:, place], tokens_ago))
 
     seen = np.maximum(block.counts, 1)
-    unigram = ((block.counts + 1) / (model.tokens + model.types + 1))[texts.values]
+    unigram = (block.counts + 1) / (model.tokens + model.types + 1)
     backoff = np.where(block.counts > 0, model.discount * block.successors / seen, 1.0)
-    chance = stored(0, 0) * (model.tokens / seen)[before] + backoff[before] * unigram
+    chance = stored(0, 0) * (model.tokens / seen)[before] + backoff[before] * unigram[texts.values]
     for ago in range(1, model.order - 1):
         chance = stored(2 * ago, ago) + stored(2 * ago - 1, ago) * chance
     return {
         "n_tokens": texts.lengths,
         "n_known": texts.holding((block.counts > 0)[texts.values]).sums(),
-        "base_score": texts.holding(np.log10(unigram)).sums(),
+        "base_score": texts.holding(np.log10(unigram)[texts.values]).sums(),
         "score": texts.holding(np.log10(np.minimum(chance, 1.0))).sums(),
     }

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
+from tallyhouse.llm.arrays import chunks, distinct_numbers
 from tallyhouse.llm.elias_fano import EliasFano
 from tallyhouse.llm.ragged import Ragged
 
@@ -39,7 +40,7 @@ class Smoothing:
         return np.rint(np.log(probabilities) / self._step).astype(np.uint8)
 
     def probabilities(self, codes: np.ndarray) -> np.ndarray:
-        return np.append(np.exp(self._step * np.arange(IMPOSSIBLE)), 0.0)[codes]
+        return np.append(np.exp(self._step * np.arange(IMPOSSIBLE)), 0.0).take(codes)
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,17 @@ class Level:
     backoffs: np.ndarray
 
     def find(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The position of each word among the successors of its context, or -1."""
+        """The position of each word among the successors of its context, or -1.
+
+        Each distinct question is searched for once, and in the order in which the level is stored.
+        """
+        distinct_contexts, distinct_words, which = _distinct_pairs(contexts, words)
+        found = np.empty_like(distinct_words)
+        for chunk in chunks(len(found)):
+            found[chunk] = self._search(distinct_contexts[chunk], distinct_words[chunk])
+        return found.take(which)
+
+    def _search(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         starts, stops = self.pointers[contexts], self.pointers[contexts + 1]
         targets = self.words[starts] + words
         found = self.words.successor(targets)
@@ -74,13 +85,13 @@ class NgramTrie:
     @classmethod
     def build(cls, grams: np.ndarray, counts: np.ndarray, smoothing: Smoothing) -> NgramTrie:
         """From rows of word ids, which may repeat and are padded with 0 at the end of a text."""
-        radix, unused = int(grams.max(initial=0)) + 1, np.empty(0, np.uint8)
+        unused = np.empty(0, np.uint8)
         nodes, totals, levels = np.zeros(len(grams), np.int64), np.ones(1), []
         for depth in range(grams.shape[1]):
             present = grams[:, depth] > 0
-            grams, counts = grams[present], counts[present]
-            keys, nodes = np.unique(nodes[present] * radix + grams[:, depth], return_inverse=True)
-            contexts, words = np.divmod(keys, radix)
+            if not present.all():
+                grams, counts, nodes = grams.compress(present, axis=0), counts[present], nodes[present]
+            contexts, words, nodes = _distinct_pairs(nodes, grams[:, depth])
             successors = Ragged.of_lengths(words, np.bincount(contexts, minlength=len(totals)))
             occurrences = np.bincount(nodes, counts)
 
@@ -110,11 +121,12 @@ class NgramTrie:
         rows, nodes = np.arange(len(grams)), np.zeros(len(grams), np.int64)
         for depth, level in enumerate(self.levels):
             if depth > 1:
-                codes[rows, 2 * depth - 3] = level.backoffs[nodes]
-            nodes = level.find(nodes, grams[rows, depth])
-            rows, nodes = rows[nodes >= 0], nodes[nodes >= 0]
+                codes[:, 2 * depth - 3][rows] = level.backoffs.take(nodes)
+            nodes = level.find(nodes, grams[:, depth][rows])
+            present = np.flatnonzero(nodes >= 0)
+            rows, nodes = rows.take(present), nodes.take(present)
             if depth > 0:
-                codes[rows, 2 * depth - 2] = level.shares[nodes]
+                codes[:, 2 * depth - 2][rows] = level.shares.take(nodes)
         return codes
 
     def save(self, uri: str) -> None:
@@ -158,6 +170,13 @@ class NgramTrie:
         return cls([level(depth) for depth in range(stored.num_rows)])
 
 
+def _distinct_pairs(contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The context and word of each distinct pair, ascending, and which of them each given pair is."""
+    word_bits = int(words.max(initial=0)).bit_length()
+    pairs, which = distinct_numbers(contexts << word_bits | words)
+    return pairs >> word_bits, pairs & (1 << word_bits) - 1, which
+
+
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a path as Hadoop spells it: unescaped, and with ``s3a`` for S3."""
     return fs.FileSystem.from_uri(quote(uri, safe=":/@").replace("s3a://", "s3://", 1))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,10 +11,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.errors import TallyhouseError
+from tallyhouse.llm.arrays import distinct_numbers
 from tallyhouse.llm.elias_fano import EliasFano
-from tallyhouse.llm.language_model import fit_language_model, load_language_model, score_texts
+from tallyhouse.llm.language_model import _counted_in, fit_language_model, load_language_model, score_texts
 from tallyhouse.llm.ngram_trie import CERTAIN, IMPOSSIBLE, NgramTrie, Smoothing
 from tallyhouse.llm.parcels import pack_varints, unpack_varints
+from tallyhouse.llm.ragged import Ragged
+from tallyhouse.llm.vocabulary import Block
 from tallyhouse.runtime.session import settings_of
 from tests.llm.brute_force import NgramModel
 from tests.support.frames import frame
@@ -41,6 +45,49 @@ def test_varints_come_back_unchanged(numbers):
     assert unpack_varints(pack_varints(np.array(numbers, np.int64)).to_binary()).tolist() == numbers
 
 
+def test_varints_of_mixed_widths_keep_their_bytes_across_chunks(monkeypatch):
+    monkeypatch.setattr("tallyhouse.llm.arrays.CHUNK_ITEMS", 2)
+    numbers = [300, 0, (1 << 63) - 1, 127, 128, 1 << 14, 1]
+    packed = pack_varints(np.array(numbers)).to_binary()
+    assert [each.hex() for each in packed.to_pylist()] == ["ac02", "00", "ff" * 8 + "7f", "7f", "8001", "808001", "01"]
+    assert unpack_varints(packed).tolist() == numbers
+
+
+@settings(deadline=None)
+@given(NUMBERS)
+def test_distinct_numbers_ascend_and_lead_back_to_the_given_ones(numbers):
+    distinct, which = distinct_numbers(np.array(numbers, np.int64))
+    assert distinct.tolist() == sorted(set(numbers))
+    assert distinct[which].tolist() == numbers
+
+
+@pytest.mark.parametrize("order", [2, 3, 7, 8])
+def test_a_block_counts_its_ngrams_whether_or_not_they_fit_one_integer(order):
+    chance, ids = random.Random(4), np.arange(300, 0, -1) << 32
+    texts = [[*chance.choices([1, 2, 299], k=chance.randint(0, 12)), 0] for _ in range(50)]
+    block = Block(Ragged.of_lengths(np.concatenate(texts), [len(text) for text in texts]), ids, ids, ids)
+    padded = [ids[[0, *text]].tolist() + [0] * order for text in texts]
+    grams = [tuple(row[at : at + order]) for row, text in zip(padded, texts) for at in range(len(text))]
+    counted = _counted_in(block, np.arange(len(grams)) % 2 == 0, order)
+    assert sorted(counted.tolist()) == sorted([*gram, n] for gram, n in Counter(grams[::2]).items())
+
+
+def test_a_trie_searches_each_distinct_prefix_once_and_in_stored_order(monkeypatch):
+    grams = np.array([[4, 2, 3], [1, 7, 5], [1, 2, 9], [1, 2, 3]])
+    trie = NgramTrie.build(grams, np.array([1, 2, 3, 4]), Smoothing(0.5, 20))
+    one_by_one = [trie.look_up(gram[None])[0].tolist() for gram in grams]
+    searched, successor = [], EliasFano.successor
+
+    def recorded(sequence, targets):
+        searched.append(targets.tolist())
+        return successor(sequence, targets)
+
+    monkeypatch.setattr(EliasFano, "successor", recorded)
+    assert trie.look_up(np.tile(grams, (500, 1))).tolist() == one_by_one * 500
+    assert [len(targets) for targets in searched] == [2, 3, 4]
+    assert all(targets == sorted(targets) for targets in searched)
+
+
 def test_a_mapped_trie_holds_discounted_shares_and_backoffs(tmp_path):
     smoothing, path = Smoothing(0.5, 20), f"file:{tmp_path}/with space 5%/trie"
     grams = np.array([[1, 2, 3], [1, 2, 9], [1, 2, 3], [1, 7, 0], [4, 2, 3]])
